@@ -1,0 +1 @@
+SELECT * FROM {{parsed_candles}}
