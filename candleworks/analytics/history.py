@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions import dates
-from candleworks.functions.core import record
 from candleworks.functions.fiscal import FiscalCalendar
 from candleworks.operators.candles import roll_up
 from candleworks.operators.smoothing import with_exponential_averages

@@ -81,9 +81,8 @@ def build_models(landing: Table, staging: Table, fact: Table) -> int:
     """
     landed = landing.snapshot()
     staging.replace(stage(landing.read_folders(landed.folders)))
-    merged = set(landing.snapshot(int(fact.snapshot().token or 0)).folders)
-    new_rows = landing.read_folders(folder for folder in landed.folders if folder not in merged)
-    return merge_fact(fact, stage(new_rows), token=str(landed.version))
+    merged = landing.snapshot(int(fact.snapshot().token or 0))
+    return merge_fact(fact, stage(landing.read_between(merged, landed)), token=str(landed.version))
 
 
 def check_models(staging: Table, fact: Table, results: Table) -> Outcome:

@@ -49,12 +49,12 @@ class SlicedOrder:
 
     def with_slice(self, df: DataFrame) -> DataFrame:
         """Add ``_slice``: the number of fences below the row's key, found by binary search."""
-        sliced = df.withColumn(SLICE, F.lit(0))
+        sliced = df.withColumns({SLICE: F.lit(0), "_key": self._key})
         for bit in reversed(range(self.fence_count.bit_length())):
             step = 1 << bit
-            beyond = F.get(self._fences, F.col(SLICE) + (step - 1)) < self._key
+            beyond = F.get(self._fences, F.col(SLICE) + (step - 1)) < F.col("_key")
             sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(beyond, step).otherwise(0))
-        return sliced
+        return sliced.drop("_key")
 
     def with_previous(self, df: DataFrame, columns: Mapping[str, Expression]) -> DataFrame:
         """Add values of the row before, under new names; null for the first row of a group."""

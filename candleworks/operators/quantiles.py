@@ -33,6 +33,16 @@ def exact_quantiles(
     )
 
 
+def small_group_quantiles(
+    df: DataFrame, column: Expression, quantiles: Mapping[str, float], group_by: Sequence[str]
+) -> DataFrame:
+    """``exact_quantiles`` in a single pass, for groups with a known bound such as one row per day."""
+    value = as_column(column)
+    found = F.percentile(value, [float(q) for q in quantiles.values()])
+    columns = [found[position].alias(name) for position, name in enumerate(quantiles)]
+    return df.where(value.isNotNull()).groupBy(*group_by).agg(F.count("*").alias("n"), *columns)
+
+
 def with_quantiles(
     df: DataFrame, column: Expression, quantiles: Mapping[str, float], group_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -19,8 +19,8 @@ REPORTED_QUANTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75, "p99": 0.99}
 def percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of daily traded value, per symbol and for the whole market."""
     candles = read_candles(spark, data_dir, "quote_asset_volume")
-    values = materialize(candles.select("symbol", "quote_asset_volume"))
-    per_symbol = quantiles.exact_quantiles(values, "quote_asset_volume", REPORTED_QUANTILES, ["symbol"])
+    values = materialize(candles.select("symbol", "quote_asset_volume").where("quote_asset_volume IS NOT NULL"))
+    per_symbol = quantiles.small_group_quantiles(values, "quote_asset_volume", REPORTED_QUANTILES, ["symbol"])
     market = quantiles.exact_quantiles(values, "quote_asset_volume", REPORTED_QUANTILES)
     return labelled("scope", {"symbol": per_symbol, "market": market.withColumn("symbol", F.lit(None))})
 

@@ -93,6 +93,11 @@ class Table:
         """The current rows, or those at a pin. Later writes do not change what is returned."""
         return self.read_folders((self.pinned(pin) if pin else self.snapshot()).folders)
 
+    def read_between(self, earlier: Snapshot, later: Snapshot) -> DataFrame:
+        """The rows that were written after one snapshot and are part of another."""
+        known = set(earlier.folders)
+        return self.read_folders(folder for folder in later.folders if folder not in known)
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of those partitions that ``rows`` fall into."""
         return self.read_folders(self._folders_touched(self.snapshot(), rows))
@@ -217,3 +222,12 @@ class Table:
         if not self.partition_by:
             return [version_folder]
         return [f"{version_folder}/{name}" for name in self._files.names(version_folder)]
+
+
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a stored Parquet table, or else the plain Parquet data, at a path."""
+    current = Table(spark, path, StructType()).snapshot()
+    if not current.version:
+        return spark.read.parquet(path)
+    paths = [f"{path}/{folder}" for folder in current.folders]
+    return spark.read.option("basePath", path).parquet(*paths).drop("version")

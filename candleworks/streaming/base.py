@@ -18,6 +18,8 @@ from candleworks import schemas
 from candleworks.scratch import materialize
 from candleworks.sources.tables import Table
 
+FILES_PER_INCREMENT = 1000
+
 
 class StreamJob(ABC):
     """A job that keeps ``table`` current. Its tables and its checkpoint live under ``root``."""
@@ -30,7 +32,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
-    def read_inbox(self, inbox: str, files_per_increment: int = 1000) -> DataFrame:
+    def read_inbox(self, inbox: str, files_per_increment: int = FILES_PER_INCREMENT) -> DataFrame:
         """The stream of the Parquet files that arrive in a folder or below it."""
         reader = self.spark.readStream.schema(self.source_schema)
         return reader.options(maxFilesPerTrigger=files_per_increment, recursiveFileLookup=True).parquet(inbox)
@@ -41,7 +43,7 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.foreachBatch(self._on_increment).start(checkpointLocation=f"{self.root}/checkpoint")
 
-    def catch_up(self, inbox: str, files_per_increment: int = 1000) -> None:
+    def catch_up(self, inbox: str, files_per_increment: int = FILES_PER_INCREMENT) -> None:
         """Process all files that have arrived since the last run, then stop."""
         self.start(self.read_inbox(inbox, files_per_increment)).awaitTermination()
 

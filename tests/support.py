@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
 import duckdb
 import pyarrow as pa
@@ -31,10 +32,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
 
 
+@lru_cache(maxsize=1)
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create(name)
+            if name in sql:
+                connection.read_parquet(f"{data_dir}/{name}.parquet").create(name)
         return pa.table(connection.sql(sql))
 
 
