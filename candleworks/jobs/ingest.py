@@ -20,7 +20,7 @@ from candleworks.operators.candles import with_event_date
 from candleworks.operators.ranking import deduplicate
 from candleworks.scratch import materialize
 from candleworks.sources import payloads
-from candleworks.sources.csv_files import csv_table
+from candleworks.sources.csv_files import CsvTable
 from candleworks.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def ingest_market(
 
 def export_table(spark: SparkSession, path: str) -> Table:
     """The CSV data set: each candle's twelve elements and its symbol."""
-    return csv_table(spark, path, EXPORT)
+    return CsvTable(spark, path, EXPORT)
 
 
 def export_candles(

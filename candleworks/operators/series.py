@@ -24,12 +24,12 @@ def repeat_rows(df: DataFrame, count: Column, index: str) -> DataFrame:
 
     Repeats are dealt out to the cluster in chunks, so one row can grow to any number of rows.
     """
-    wanted = df.withColumn("_count", count.cast("long")).where(F.col("_count") > 0)
-    last = F.col("_count") - 1
+    wanted = df.withColumn("_last", F.when(count > 0, count.cast("long") - 1))
+    last = F.col("_last")
     chunks = wanted.withColumn("_from", F.explode(F.sequence(F.lit(0), last, F.lit(CHUNK_ROWS))))
     numbers = F.sequence("_from", F.least(F.col("_from") + (CHUNK_ROWS - 1), last))
     spread = chunks.repartition(shuffle_partitions(df.sparkSession))
-    return spread.withColumn(index, F.explode(numbers)).drop("_count", "_from")
+    return spread.withColumn(index, F.explode(numbers)).drop("_last", "_from")
 
 
 def expand_periods(df: DataFrame, start: Expression, end: Expression, datepart: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV data sets with a header that read back exactly as they were written."""
+"""CSV with a header: exports that read back exactly as they were written, and hand-kept seeds."""
 
 from __future__ import annotations
 
@@ -20,14 +20,18 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV file or folder whose header names the columns of ``schema``."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+class CsvTable(Table):
+    """A stored table whose files are CSV. A null is an empty field and an empty text is ``""``."""
+
+    file_format = "csv"
+    write_options = CSV_OPTIONS
+    # With its default null marker, the empty text, Spark would read both forms as null.
+    read_options = {**CSV_OPTIONS, "nullValue": "\0"}
 
 
-def csv_table(spark: SparkSession, path: str, schema: StructType) -> Table:
-    """A stored table whose files are CSV."""
-    return Table(spark, path, schema, file_format="csv", options=CSV_OPTIONS)
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a CSV file or folder whose header names the columns of ``schema``. Empty fields are null."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def load_seed(csv_path: str, lookup: Table) -> int:

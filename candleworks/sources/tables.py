@@ -59,6 +59,10 @@ class Table:
     The first write creates it. A write that has a null in a ``required`` column fails as a whole.
     """
 
+    file_format = "parquet"
+    read_options: Mapping[str, str] = {}
+    write_options: Mapping[str, str] = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -66,16 +70,12 @@ class Table:
         schema: StructType,
         partition_by: str | None = None,
         required: Iterable[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
         self.required = frozenset(required)
-        self.file_format = file_format
-        self.options = dict(options or {})
         self._files = Files(spark, self.path)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -107,7 +107,7 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema).options(**self.options)
+        reader = self.spark.read.format(self.file_format).schema(self.schema).options(**self.read_options)
         # By default Spark starts one task for each folder that it lists.
         cores = self.spark.sparkContext.defaultParallelism
         with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
@@ -158,7 +158,7 @@ class Table:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**self.options)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**self.write_options)
         # A task's time depends on how many files it opens, so even few rows are worth spreading.
         with setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
             writer.save(f"{self.path}/{folder}", self.file_format, partitionBy=self.partition_by)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from candleworks.plans.catalog import all_queries
 from candleworks.plans.common import equivalent_sql
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, physical_plan, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -30,7 +32,9 @@ def test_only_random_estimated_and_learned_results_lack_sql():
 def test_matches_sql_on_dirty_tables(spark, dirty_dir, small_slices, name):
     sql = equivalent_sql(QUERIES[name])
     assert run_sql(dirty_dir, sql).num_rows > 0
-    assert_matches_sql(QUERIES[name](spark, dirty_dir), dirty_dir, sql)
+    result = QUERIES[name](spark, dirty_dir)
+    assert_matches_sql(result, dirty_dir, sql)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in SLOW_ON_SAMPLE])
