@@ -37,18 +37,17 @@ class Comparison:
     def outcome(self, value: Column, other_value: Column) -> Column:
         """A struct of both values, how far they are apart and whether that is acceptable."""
         difference = F.abs(zero_if_null(value) - zero_if_null(other_value))
-        relative = F.try_divide(difference, F.abs(value))
         if self.tolerance_percent is None:
-            passed = difference <= self.tolerance
+            allowed = F.lit(self.tolerance)
         else:
-            passed = F.coalesce(relative <= self.tolerance_percent, difference == 0)
+            allowed = self.tolerance_percent * F.abs(zero_if_null(value))
         return record(
             check_name=self.name,
             value=value,
             other_value=other_value,
             difference=difference,
-            relative_difference=relative,
-            passed=passed,
+            relative_difference=F.try_divide(difference, F.abs(value)),
+            passed=difference <= allowed,
         )
 
 
