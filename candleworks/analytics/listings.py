@@ -30,8 +30,9 @@ def activity_by_listing(candles: DataFrame, listings: DataFrame) -> DataFrame:
         end=F.least("valid_to", "_until"),
         entry=F.struct("valid_from", "listing_id", "status"),
     ).select("symbol", F.col("day").alias("event_date"), "entry.listing_id", "entry.status")
+    # Spark would size the days by the few periods they came from, and might broadcast them.
     return (
-        candles.join(in_force.hint("shuffle_hash"), ["symbol", "event_date"], "left")
+        candles.join(in_force.hint("merge"), ["symbol", "event_date"], "left")
         .groupBy("symbol", "listing_id", "status")
         .agg(F.count("*").alias("candles"), F.sum("number_of_trades").alias("total_trades"))
     )

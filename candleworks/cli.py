@@ -62,7 +62,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(spark: SparkSession, args: Arguments) -> dict:
     """Append the candles of each new batch's top pairs to a raw table."""
-    tables = batches.raw_table(spark, args.table), quarantine_table(spark, args.quarantine)
+    tables = batches.raw_table(spark, args.table, args.raw_grain), quarantine_table(spark, args.quarantine)
     return {"rows_appended": ingest.ingest_market(*read_responses(spark, args.input), *tables, args.pairs)}
 
 
@@ -81,8 +81,10 @@ def _validate(spark: SparkSession, args: Arguments) -> dict:
 
 def _load(spark: SparkSession, args: Arguments) -> dict:
     """Load the batches that a landing table lacks from a raw table or Parquet data."""
-    landing = batches.landing_table(spark, args.table)
-    return {"rows_loaded": load.load_batches(read_path(spark, args.source), landing)}
+    source = read_path(spark, args.source)
+    if args.in_catalog:
+        return {"rows_loaded": load.load_into_catalog(source, args.table)}
+    return {"rows_loaded": load.load_batches(source, batches.landing_table(spark, args.table))}
 
 
 def _seed(spark: SparkSession, args: Arguments) -> dict:
@@ -105,7 +107,7 @@ def _test(spark: SparkSession, args: Arguments) -> dict:
 def _refresh(spark: SparkSession, args: Arguments) -> dict:
     """Run the daily job: ingest, load, build and test."""
     results = refresh.refresh(
-        refresh.Warehouse(spark, args.warehouse),
+        refresh.Warehouse(spark, args.warehouse, args.raw_grain),
         *read_responses(spark, args.input),
         run_id=args.run_id,
         pairs=args.pairs,
@@ -123,7 +125,7 @@ def _publish(spark: SparkSession, args: Arguments) -> dict:
 
 def _drift(spark: SparkSession, args: Arguments) -> dict:
     """Store the candles of a raw table that were added or restated since its audit pin."""
-    raw = batches.raw_table(spark, args.table)
+    raw = batches.raw_table(spark, args.table, args.raw_grain)
     changes = drift(raw.read(ingest.AUDIT_PIN), raw.read_between(raw.pinned(ingest.AUDIT_PIN), raw.snapshot()))
     return {"candles_changed": Table(spark, args.output, changes.schema).replace(changes)}
 
@@ -180,7 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_validate, "input", "quarantine")
     ingesting = command(_ingest, "input", "table", "quarantine")
     exporting = command(_export, "input", "output", "quarantine")
-    command(_load, "source", "table")
+    loading = command(_load, "source", "table")
+    loading.add_argument("--in-catalog", action="store_true", help="--table names a catalog table")
     command(_build, "warehouse")
     command(_test, "warehouse")
 
@@ -190,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
     for options in (ingesting, exporting, daily):
         options.add_argument("--pairs", type=int, default=ingest.DEFAULT_PAIRS, help="pairs to take per batch")
+    for options in (ingesting, daily, command(_drift, "table", "output")):
+        options.add_argument("--raw-grain", choices=batches.RAW_LAYOUTS, default="day", help="raw partition size")
 
     dashboard = command(_dashboard, "warehouse", "output")
     for slicer, kind in (("--year", int), ("--month", int), ("--symbol", str)):
@@ -209,6 +214,5 @@ def _parser() -> argparse.ArgumentParser:
     command(_seed, "source", "table").add_argument("--schema", required=True, help="such as 'name string'")
     command(_query, "input", "output").add_argument("name", choices=all_queries(), metavar="name")
     command(_publish, "warehouse", "output")
-    command(_drift, "table", "output")
     command(_unused, "table")
     return parser

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks import schemas
 from candleworks.operators.joins import lookup_join
 from candleworks.sources.tables import Draft, Table, empty_frame
 
+RAW_LAYOUTS = {
+    "day": {"schema": schemas.HISTORY, "partition_by": "event_date"},
+    "month": {
+        "schema": schemas.struct(**schemas.HISTORY_TYPES, event_month=schemas.DATE),
+        "partition_by": "event_month",
+        "partition_value": schemas.EVENT_MONTH,
+    },
+}
+
 _INDEX = schemas.struct(batch_id=schemas.LONG, version=schemas.INT)
 
 
@@ -19,9 +26,6 @@ class HistoryTable(Table):
     So a job learns which batches are stored, and where, without opening years of history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, **layout: object):
-        super().__init__(spark, path, schemas.HISTORY, **layout)
-
     def draft(self, rows: DataFrame) -> Draft:
         """Write the rows and their batch list, which are committed together."""
         draft = super().draft(rows)
@@ -52,14 +56,18 @@ class HistoryTable(Table):
         return self.read_folders(f for f in self.snapshot().folders if _version_folder(f) in wanted)
 
 
-def raw_table(spark: SparkSession, path: str) -> HistoryTable:
-    """The lake's history: partitioned by day, and every row has a symbol and a date."""
-    return HistoryTable(spark, path, partition_by="event_date", required=schemas.CANDLE_KEY)
+def raw_table(spark: SparkSession, path: str, grain: str = "day") -> HistoryTable:
+    """The lake's history, in which every row has a symbol and a date.
+
+    It is partitioned by ``day``, or by ``month`` where few collectors would leave tiny daily files.
+    Always open a table with the grain that it was created with.
+    """
+    return HistoryTable(spark, path, required=schemas.CANDLE_KEY, **RAW_LAYOUTS[grain])
 
 
 def landing_table(spark: SparkSession, path: str) -> HistoryTable:
     """The warehouse's copy of the history. It accepts any row."""
-    return HistoryTable(spark, path)
+    return HistoryTable(spark, path, schemas.HISTORY)
 
 
 def _version_folder(folder: str) -> str:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from candleworks import schemas
 from candleworks.jobs.batches import HistoryTable
 from candleworks.operators.candles import with_event_date
+from candleworks.operators.joins import lookup_join
 from candleworks.quality.structure import has_columns
 
 log = logging.getLogger(__name__)
@@ -34,3 +36,17 @@ def load_batches(source: DataFrame, landing: HistoryTable) -> int:
 def load_from_raw(raw: HistoryTable, landing: HistoryTable) -> int:
     """``load_batches`` from the raw table, reading only its writes that bring something new."""
     return load_batches(raw.read_ahead_of(landing), landing)
+
+
+def load_into_catalog(source: DataFrame, table_name: str) -> int:
+    """``load_batches`` for a table of the session's catalog, which is created if it is absent.
+
+    Whether a stopped load leaves part of a batch behind depends on that table's format.
+    """
+    spark, rows = source.sparkSession, to_landing_columns(source)
+    if spark.catalog.tableExists(table_name):
+        rows = lookup_join(rows, spark.table(table_name).select("batch_id").distinct(), ["batch_id"], "anti")
+    loaded = Observation()
+    rows.observe(loaded, F.count("*").alias("rows")).write.saveAsTable(table_name, mode="append")
+    log.info("Loaded %d rows into %s", loaded.get["rows"], table_name)
+    return loaded.get["rows"]

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks import schemas
-from candleworks.functions.dates import month_start
 from candleworks.operators.candles import VERSION_ORDER
 from candleworks.quality.suite import Outcome, run_suite
 from candleworks.sources.tables import Table
@@ -32,8 +31,8 @@ def staging_table(spark: SparkSession, path: str) -> Table:
 
 
 def fact_table(spark: SparkSession, path: str) -> Table:
-    """One candle per symbol and date, partitioned by month."""
-    return Table(spark, path, FACT, partition_by="event_month")
+    """One candle per symbol and date, laid out so that a reader can skip other months and symbols."""
+    return Table(spark, path, FACT, "event_month", schemas.EVENT_MONTH, sort_by=schemas.CANDLE_KEY)
 
 
 def stage(landed: DataFrame) -> DataFrame:
@@ -50,18 +49,18 @@ def merge_fact(fact: Table, staged: DataFrame, force: bool = False, token: str |
     """
     merge_number = F.lit(fact.snapshot().version + 1)
     precedence = ("updated_in", *VERSION_ORDER) if force else (*VERSION_ORDER, "updated_in")
-    derived = {"row_num": F.lit(1), "event_month": month_start("event_date")}
 
     def keep_winners(stored: DataFrame, offered: DataFrame) -> DataFrame:
         # One aggregation both deduplicates the offer and merges it.
         winners = (
-            stored.unionByName(offered)
+            stored.drop("row_num", "event_month")
+            .unionByName(offered)
             .groupBy(*schemas.CANDLE_KEY)
             .agg(F.max(F.struct(*precedence)).alias("winner"), F.min("created_in").alias("created_in"))
         )
-        return winners.select(*schemas.CANDLE_KEY, "winner.*", "created_in").withColumns(derived)
+        return winners.select(*schemas.CANDLE_KEY, "winner.*", "created_in", F.lit(1).alias("row_num"))
 
-    offer = staged.withColumns({"created_in": merge_number, "updated_in": merge_number, **derived})
+    offer = staged.withColumns({"created_in": merge_number, "updated_in": merge_number})
     return fact.merge(offer, keep_winners, token)
 
 

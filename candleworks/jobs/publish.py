@@ -12,9 +12,7 @@ from candleworks.quality import rules
 from candleworks.quality.suite import Check, report_table, run_suite
 from candleworks.sources.tables import Table
 
-FAULTY_ROWS = schemas.struct(
-    **schemas.CANDLE_TYPES, batch_id=schemas.LONG, loaded_at=schemas.TIMESTAMP, reason=schemas.STRING
-)
+FAULTY_ROWS = schemas.struct(**schemas.HISTORY_TYPES, reason=schemas.STRING)
 CANDIDATE_TESTS = (*NOT_NULL_TESTS, {"check": "unique_combination", "columns": schemas.CANDLE_KEY})
 
 

@@ -26,8 +26,8 @@ STEPS = ("ingest", "load", "build", "test")
 class Warehouse:
     """The tables of the daily refresh. All state is in the folder, none in this object."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.raw = batches.raw_table(spark, f"{root}/raw")
+    def __init__(self, spark: SparkSession, root: str, raw_grain: str = "day"):
+        self.raw = batches.raw_table(spark, f"{root}/raw", raw_grain)
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
         self.landing = batches.landing_table(spark, f"{root}/landing")
         self.staging = models.staging_table(spark, f"{root}/staging")

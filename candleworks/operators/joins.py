@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candleworks.functions.core import all_of, named
@@ -35,8 +35,8 @@ def lookup_join(
     are not shuffled at all. Otherwise only the entries of the most frequent keys are broadcast, and
     the rows of all other keys, which spread evenly, take a shuffle join.
     """
-    lookup = materialize(lookup)
-    if _approximate_bytes(lookup) <= broadcast_bytes:
+    lookup, size = _materialize_and_measure(lookup)
+    if size <= broadcast_bytes:
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
     hot = F.broadcast(_most_frequent_keys(rows, keys))
     hot_entries = F.broadcast(null_safe_join(lookup, hot, keys, "semi"))
@@ -50,9 +50,12 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return null_safe_join(stored, changes.select(*keys), keys, "anti").unionByName(changes)
 
 
-def _approximate_bytes(df: DataFrame) -> int:
-    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+def _materialize_and_measure(df: DataFrame) -> tuple[DataFrame, int]:
+    """The computed rows and their size as JSON, which is close to what they take in memory."""
+    size = Observation()
+    text = F.to_json(F.struct(*map(named, df.columns)), {"ignoreNullFields": "false"})
+    computed = materialize(df.observe(size, F.sum(F.octet_length(text)).alias("bytes")))
+    return computed, size.get["bytes"] or 0
 
 
 def _most_frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,6 @@ from candleworks.jobs.batches import raw_table
 from candleworks.jobs.ingest import AUDIT_PIN
 from candleworks.scratch import scratch_folder
 from candleworks.sources.inputs import read_input
-from candleworks.sources.tables import Table
 
 
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,11 +22,11 @@ def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as read through its audit pin, which was set after the first day's loads."""
-    history = Table(spark, scratch_folder(spark, "history"), schemas.HISTORY, required=schemas.CANDLE_KEY)
+    history = raw_table(spark, scratch_folder(spark, "raw"), grain="month")
     for loads in _first_and_later_loads(read_input(spark, data_dir, "raw_ohlcv")):
         history.append(loads)
         history.pin(AUDIT_PIN)
-    return history.read(AUDIT_PIN)
+    return history.read(AUDIT_PIN).select(schemas.HISTORY.names)
 
 
 def audit_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.jobs.models import FACT_COLUMNS
@@ -26,13 +28,13 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last refresh is stopped after its raw append, and resumed from the stored state alone.
     """
-    root = scratch_folder(spark, "warehouse")
+    open_warehouse = partial(Warehouse, spark, scratch_folder(spark, "warehouse"), raw_grain="month")
     days = list(responses_by_day(*read_responses(spark, data_dir)))
     report = []
     for day, tickers, candles in days:
         if day == days[-1][0]:
-            refresh(Warehouse(spark, root), tickers, candles, run_id=str(day), last_step="ingest")
-        warehouse = Warehouse(spark, root)
+            refresh(open_warehouse(), tickers, candles, run_id=str(day), last_step="ingest")
+        warehouse = open_warehouse()
         results = refresh(warehouse, tickers, candles, run_id=str(day))
         stored = [table.read().count() for table in (warehouse.raw, warehouse.landing, warehouse.fact)]
         report.append((day, results["ingest"], *stored))

@@ -30,11 +30,13 @@ MEASURE_TYPES = {
     "taker_buy_quote": DOUBLE,
 }
 CANDLE_TYPES = {"symbol": STRING, "event_date": DATE, **MEASURE_TYPES}
+HISTORY_TYPES = {**CANDLE_TYPES, "batch_id": LONG, "loaded_at": TIMESTAMP}
 
 MEASURES = tuple(MEASURE_TYPES)
 CANDLE_KEY = ("symbol", "event_date")
 VERSION_KEY = (*CANDLE_KEY, "batch_id")
 CANDLE_COLUMNS = tuple(CANDLE_TYPES)
+EVENT_MONTH = "trunc(event_date, 'month')"
 
 # The twelve positions of one candle in the exchange's payload.
 PAYLOAD_CANDLE_TYPES = {
@@ -52,7 +54,7 @@ PAYLOAD_CANDLE_TYPES = {
     "ignore": STRING,
 }
 
-HISTORY = struct(**CANDLE_TYPES, batch_id=LONG, loaded_at=TIMESTAMP)
+HISTORY = struct(**HISTORY_TYPES)
 STAGING = struct(**CANDLE_TYPES, batch_id=LONG)
 
 TICKER_RESPONSES = struct(

@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from candleworks.session import setting
 from candleworks.sources.files import Files
@@ -50,13 +50,19 @@ class Draft:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows that the optimizer knows to be empty."""
-    return spark.range(1).limit(0).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
+    return spark.range(1).limit(0).selectExpr([_typed("NULL", column) for column in schema])
+
+
+def _typed(value: str, column: StructField) -> str:
+    return f"CAST({value} AS {column.dataType.simpleString()}) AS `{column.name}`"
 
 
 class Table:
-    """A table at ``path``, optionally partitioned by one date or integer column.
+    """A table at ``path``. The first write creates it.
 
-    The first write creates it. A write that has a null in a ``required`` column fails as a whole.
+    It can be partitioned by one date or integer column, which writers either supply or leave to the
+    SQL expression ``partition_value``. Within a partition's files, rows are ordered by ``sort_by``.
+    A write that has a null in a ``required`` column fails as a whole.
     """
 
     file_format = "parquet"
@@ -69,12 +75,16 @@ class Table:
         path: str,
         schema: StructType,
         partition_by: str | None = None,
+        partition_value: str | None = None,
+        sort_by: Iterable[str] = (),
         required: Iterable[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
+        self.schema = schema.toNullable()
         self.partition_by = partition_by
+        self.partition_value = partition_value or partition_by
+        self.sort_by = tuple(sort_by)
         self.required = frozenset(required)
         self._files = Files(spark, self.path)
 
@@ -111,7 +121,7 @@ class Table:
         # By default Spark starts one task for each folder that it lists.
         cores = self.spark.sparkContext.defaultParallelism
         with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            return reader.option("basePath", self.path).load(paths).select(self.schema.names)
+            return reader.option("basePath", self.path).load(paths).to(self.schema)
 
     def append(self, rows: DataFrame, token: str | None = None) -> int:
         """Add rows and return their number. No rows, or a repeat of the last token, add nothing."""
@@ -153,16 +163,9 @@ class Table:
         taken = [int(name.removeprefix("version=")) for name in self._version_folders()]
         version = max([self.snapshot().version, *taken]) + 1
         folder = f"version={version}"
-        rows = self._conform(rows)
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**self.write_options)
-        # A task's time depends on how many files it opens, so even few rows are worth spreading.
-        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
-            writer.save(f"{self.path}/{folder}", self.file_format, partitionBy=self.partition_by)
-        return Draft(version, self._data_folders(folder), written.get["rows"])
+        write = self._write_partitioned if self.partition_by else self._write
+        row_count = write(self._conform(rows), folder)
+        return Draft(version, self._data_folders(folder), row_count)
 
     def commit(self, draft: Draft, keep: Iterable[str] = (), token: str | None = None) -> None:
         """Make the draft, together with the folders in ``keep``, the current state."""
@@ -201,17 +204,30 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = []
         for column in self.schema:
-            value = F.col(column.name).cast(column.dataType)
+            value = self.partition_value if column.name == self.partition_by else f"`{column.name}`"
             if column.name in self.required:
-                value = F.coalesce(value, F.raise_error(F.lit(f"{column.name} must not be null")))
-            columns.append(value.alias(column.name))
+                value = f"coalesce({value}, raise_error('{column.name} must not be null'))"
+            columns.append(_typed(value, column))
         # The union moves the rows into this table's session; a stream hands them over in its own.
-        return empty_frame(self.spark, self.schema).union(rows.select(columns))
+        return empty_frame(self.spark, self.schema).union(rows.selectExpr(columns))
+
+    def _write(self, rows: DataFrame, folder: str) -> int:
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**self.write_options)
+        writer.save(f"{self.path}/{folder}", self.file_format, partitionBy=self.partition_by)
+        return written.get["rows"]
+
+    def _write_partitioned(self, rows: DataFrame, folder: str) -> int:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
+        # A task's time depends on how many files it opens, so even few rows are worth spreading.
+        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
+            return self._write(arranged, folder)
 
     def _folders_touched(self, state: Snapshot, rows: DataFrame) -> list[str]:
         if not self.partition_by or not state.folders:
             return state.folders
-        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        value = F.coalesce(F.expr(self.partition_value).cast("string"), F.lit(NULL_PARTITION))
         touched = {row[0] for row in rows.select(value).distinct().collect()}
         return [folder for folder in state.folders if folder.rpartition("=")[2] in touched]
 

@@ -69,21 +69,20 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, path: str, id_column: str, time_column: str):
-        self._id, self._time = id_column, time_column
+        self._id = id_column
         schema = schemas.struct(**{id_column: schemas.LONG}, seen_on=schemas.DATE)
-        self._table = Table(spark, path, schema, partition_by="seen_on")
+        self._table = Table(spark, path, schema, partition_by="seen_on", partition_value=f"date({time_column})")
 
     def look_up(self, increment: DataFrame) -> DataFrame:
         """One row per message, with its ``copies`` in the increment and whether it ``is_new``."""
         rest = [F.any_value(name).alias(name) for name in increment.columns if name != self._id]
-        day = F.col(self._time).cast("date")
-        known = self._table.read_partitions_of(increment.select(day.alias("seen_on")))
+        known = self._table.read_partitions_of(increment)
         messages = (
             increment.groupBy(self._id)
             .agg(F.count("*").alias("copies"), *rest)
             .join(known.select(self._id, F.lit(False).alias("is_new")), self._id, "left")
         )
-        return materialize(messages.fillna({"is_new": True}).withColumn("seen_on", day))
+        return materialize(messages.fillna({"is_new": True}))
 
     def record(self, messages: DataFrame, token: str) -> None:
         """Enter looked-up messages. Do this last, so that a replay finds the same ones new."""

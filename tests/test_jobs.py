@@ -17,7 +17,7 @@ from candleworks.jobs.publish import AuditedFact, AuditFailed
 from candleworks.jobs.refresh import Warehouse, refresh
 from candleworks.sources.files import Files
 from tests.dirty_tables import payload_candle
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 JAN, FEB = dt.date(2024, 1, 31), dt.date(2024, 2, 1)
 CLOSES = ("symbol", "event_date", "close")
@@ -76,6 +76,13 @@ def test_load_leaves_a_partly_loaded_batch_alone(spark, warehouse):
     assert [load.load_batches(source, warehouse.landing) for _ in range(2)] == [2, 0]
 
 
+def test_load_into_a_catalog_table(spark):
+    source = landed(spark, ("A", JAN, 1, 1), ("A", FEB, 2, 2), ("A", FEB, 2, 2))
+    parts = (source.where("batch_id = 1"), source, source)
+    assert [load.load_into_catalog(part, "landed_candles") for part in parts] == [1, 2, 0]
+    assert_rows(spark.table("landed_candles"), rows_of(source))
+
+
 def test_load_dates_a_source_by_open_time_and_refuses_missing_columns(spark):
     source = landed(spark, ("A", JAN, 1, 1)).drop("event_date")
     timed = source.selectExpr("*", "TIMESTAMP_NTZ '2024-02-01 00:30:00' AS open_time")
@@ -144,7 +151,8 @@ def test_a_candidate_that_fails_its_tests_is_not_published(spark, tmp_path):
 def test_dashboard_refresh_replaces_the_last_one(spark, warehouse, tmp_path):
     rows = landed(spark, ("A", JAN, 1, 1), ("A", FEB, 2, 1), ("B", FEB, 4, 1), (None, FEB, 9, 1))
     models.merge_fact(warehouse.fact, models.stage(rows))
-    for slicer, expected in ((Slicer(end=JAN, start=JAN), (JAN, 1, 1.0, 1.0)), (Slicer(months=[2]), (FEB, 2, 2.0, 3.0))):
+    days = {Slicer(start=JAN, end=JAN): (JAN, 1, 1.0, 1.0), Slicer(months=(2,)): (FEB, 2, 2.0, 3.0)}
+    for slicer, expected in days.items():
         stored = refresh_dashboard(warehouse.fact.read(), f"{tmp_path}/dashboard", slicer)
         assert_rows(stored["volume_vs_price"], [expected])
     assert_rows(stored["market_share"], [("A", 1, 1.0, 0.5, 0.5), ("B", 2, 1.0, 0.5, 0.5)])

@@ -24,7 +24,9 @@ MONDAY, TUESDAY = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 # All payloads are made up for the tests, and most are corrupted on purpose.
 ENTRY = '{"symbol": "AUSDT", "quoteVolume": "1.5"}'
 CANDLE = json.dumps(payload_candle(MONDAY))
-BAD_ARRAYS = [None, "", " ", "null", "X", "[X", "[X]]", "[X] x", "[X]}", "[X][X]", "[X,]", "[X,null]", '[X,""]', "[[X]]"]
+# X stands for a sound element.
+BAD_ARRAYS = [None, "", " ", "null", "X", "[X", "[X]]", "[X] x", "[X]}", "[X][X]"]
+BAD_ARRAYS += ["[X,]", "[X,null]", '[X,""]', "[[X]]"]
 
 
 def assert_verdicts(spark, judge, expected):
