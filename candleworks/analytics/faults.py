@@ -32,6 +32,7 @@ SIGNALS = (
 IMPOSSIBLE_LOG_RATIO = 20.0
 # Differences below half a percent come from rounding, however regular a signal is otherwise.
 MIN_SCALE = 0.005
+RESOLUTION = MIN_SCALE / 10
 # The quantiles one standard deviation either side of a normal distribution's centre.
 ONE_SIGMA_QUANTILES = (0.1587, 0.5, 0.8413)
 # Candles with a signal this many scales from its centre are not learned from.
@@ -51,8 +52,8 @@ class FaultModel:
     @classmethod
     def fit(cls, signals: DataFrame) -> FaultModel:
         """Learn from ``candle_signals`` in two scans; only the summary statistics are fetched."""
-        quantiles = signals.agg(*[F.percentile_approx(name, ONE_SIGMA_QUANTILES, 1000) for name in SIGNALS]).first()
-        lows, centres, highs = zip(*[found or (0.0, 0.0, 0.0) for found in quantiles], strict=True)
+        quantiles = _one_sigma_quantiles(signals)
+        lows, centres, highs = zip(*[quantiles.get(name) or (0.0, 0.0, 0.0) for name in SIGNALS], strict=True)
         scales = tuple(max((high - low) / 2, MIN_SCALE) for low, high in zip(lows, highs, strict=True))
 
         scaled = _scale(signals, centres, scales)
@@ -117,6 +118,14 @@ def _log_ratio(top: Column, bottom: Column) -> Column:
     return F.when(is_finite(ratio), ratio).when(~says_nothing, IMPOSSIBLE_LOG_RATIO)
 
 
+def _one_sigma_quantiles(signals: DataFrame) -> dict[str, list[float] | None]:
+    """Rounded logarithms have few distinct values, so each signal shrinks to a small histogram."""
+    values = signals.unpivot([], list(SIGNALS), "signal", "value")
+    histograms = values.groupBy("signal", F.rint(F.col("value") / RESOLUTION).alias("steps")).count()
+    quantiles = F.percentile(F.col("steps") * RESOLUTION, ONE_SIGMA_QUANTILES, F.col("count"))
+    return dict(histograms.groupBy("signal").agg(quantiles).collect())
+
+
 def _scale(signals: DataFrame, centres: tuple[float, ...], scales: tuple[float, ...]) -> DataFrame:
     """Missing signals are put at the centre: nulls are for the fixed checks to report."""
     return signals.withColumns(

@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.core import Expression, as_column
+from candleworks.session import shuffle_partitions
 
 SLICE = "_slice"
-ROWS_PER_SLICE = 25_000
-MAX_FENCES = 65_535
+# Slices have about ROWS_PER_SLICE rows, and grow once a table would have more of them than allowed.
+ROWS_PER_SLICE = 2_000
+SLICES_PER_PARTITION = 32
+MAX_FENCES = 32_767
+DRAWS_PER_FENCE = 8
 
 
 class SlicedOrder:
@@ -40,9 +44,8 @@ class SlicedOrder:
         parts = [*map(F.col, group_by), *self._order_by]
         self._key = F.struct(*[part.alias(f"part_{position}") for position, part in enumerate(parts)])
 
-        drawn = df.select(self._key.alias("key")).sample(1 / (rows_per_slice or ROWS_PER_SLICE), seed=0)
-        bounded = drawn.orderBy(F.rand(seed=1)).limit(MAX_FENCES)
-        fences = bounded.agg(F.sort_array(F.collect_set("key")).alias("fences"))
+        fences = _draw_fences(df.select(self._key.alias("key")), rows_per_slice or ROWS_PER_SLICE)
+        # The round trip through Arrow fixes the random draw without converting any value.
         fetched = fences.toArrow()
         self.fence_count = len(fetched["fences"][0])
         self._fences = df.sparkSession.createDataFrame(fetched, fences.schema).scalar()
@@ -87,3 +90,20 @@ class SlicedOrder:
             .where(~F.col("_on_fence") | (F.col("_copy") == speaking_copy))
             .drop(SLICE, "_on_fence", "_copy")
         )
+
+
+def _draw_fences(keys: DataFrame, rows_per_slice: int) -> DataFrame:
+    """One row with a sorted array of at most ``MAX_FENCES`` keys.
+
+    Sampled keys compete for a fixed number of seats, which bounds the draw without counting the
+    table first. Only every few of them become fences, which evens out the sizes of the slices.
+    """
+    seats = DRAWS_PER_FENCE * min(MAX_FENCES, SLICES_PER_PARTITION * shuffle_partitions(keys.sparkSession))
+    drawn = (
+        keys.sample(min(1.0, DRAWS_PER_FENCE / rows_per_slice), seed=0)
+        .withColumn("ticket", F.rand() * seats)
+        .groupBy(F.floor("ticket"))
+        .agg(F.max_by("key", "ticket").alias("key"))
+    )
+    in_order = F.sort_array(F.collect_set("key"))
+    return drawn.agg(F.filter(in_order, lambda _, rank: (rank + 1) % DRAWS_PER_FENCE == 0).alias("fences"))

@@ -21,26 +21,34 @@ def exact_quantiles(
     what Spark's ``percentile`` returns, but that holds all values of a group in one task's memory.
     Here a large group is narrowed down to the few slices that contain the wanted positions.
     """
-    if not all(0 <= q <= 1 for q in quantiles.values()):
-        raise ValueError("Quantiles must be from 0 to 1")
     values = df.select(*group_by, as_column(column).cast("double").alias("_value"))
     values = _flatten_idle_slices(values.where(F.col("_value").isNotNull()), group_by, quantiles.values())
     counted = values.groupBy(*group_by, "_value").agg(F.count("*").alias("_rows"))
-    return (
-        _with_positions(counted, group_by, "_value")
-        .groupBy(*group_by, "n")
-        .agg(*[_interpolate(q).alias(name) for name, q in quantiles.items()])
-    )
+    return _summarize(_with_positions(counted, group_by, "_value"), quantiles, group_by)
 
 
 def small_group_quantiles(
     df: DataFrame, column: Expression, quantiles: Mapping[str, float], group_by: Sequence[str]
 ) -> DataFrame:
     """``exact_quantiles`` in a single pass, for groups with a known bound such as one row per day."""
-    value = as_column(column)
-    found = F.percentile(value, [float(q) for q in quantiles.values()])
-    columns = [found[position].alias(name) for position, name in enumerate(quantiles)]
-    return df.where(value.isNotNull()).groupBy(*group_by).agg(F.count("*").alias("n"), *columns)
+    return _summarize(rank_values(df, column, group_by), quantiles, group_by).where(F.col("n") > 0)
+
+
+def rank_values(df: DataFrame, column: Expression, group_by: Sequence[str]) -> DataFrame:
+    """Sort each group, which must have a known bound, so that ``ranked_quantile`` can aggregate it."""
+    value = as_column(column).cast("double")
+    weighted = df.withColumns({"_value": value, "_rows": value.isNotNull().cast("int")})
+    return _with_positions(weighted, group_by, "_value")
+
+
+def ranked_quantile(q: float) -> Column:
+    """The exact quantile of ``rank_values``, as an aggregate that can stand beside any others."""
+    if not 0 <= q <= 1:
+        raise ValueError(f"A quantile must be from 0 to 1, not {q}")
+    position = _position(q)
+    below, above = F.floor(position), F.ceil(position)
+    lower, upper = (F.max(F.when(_holds(side), F.col("_value"))) for side in (below, above))
+    return F.when(lower == upper, lower).otherwise((above - position) * lower + (position - below) * upper)
 
 
 def with_quantiles(
@@ -107,8 +115,5 @@ def _holds(position: Column) -> Column:
     return position.between(F.col("_first"), F.col("_last"))
 
 
-def _interpolate(q: float) -> Column:
-    position = _position(q)
-    below, above = F.floor(position), F.ceil(position)
-    lower, upper = (F.max(F.when(_holds(side), F.col("_value"))) for side in (below, above))
-    return F.when(lower == upper, lower).otherwise((above - position) * lower + (position - below) * upper)
+def _summarize(positioned: DataFrame, quantiles: Mapping[str, float], group_by: Sequence[str]) -> DataFrame:
+    return positioned.groupBy(*group_by, "n").agg(*[ranked_quantile(q).alias(name) for name, q in quantiles.items()])

@@ -9,6 +9,7 @@ from candleworks.functions.dates import month_start
 from candleworks.functions.numbers import safe_divide
 from candleworks.functions.times import Moment
 from candleworks.operators.candles import HOUR_KEY, with_event_date
+from candleworks.operators.quantiles import rank_values, ranked_quantile
 from candleworks.plans.common import labelled, read_candles
 from candleworks.quality import aggregates, rules
 from candleworks.quality.aggregates import failing_groups
@@ -75,19 +76,17 @@ def statistic_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of a symbol's daily trade counts that miss their bounds."""
     trades = "number_of_trades"
     on_idle_days = [F.when(F.col(trades) == 0, F.col(name)) for name in ("volume", "quote_asset_volume")]
-    # The calendar bounds a symbol's current candles, so Spark's in-memory percentile is safe here.
-    quantiles = F.percentile(trades, [0.5, 0.95])
     checks = [
         aggregates.statistic(trades, "mean", min_value=100, max_value=200_000),
-        rules.between(quantiles[0], 100, 200_000).named("median"),
-        rules.between(quantiles[1], max_value=300_000).named("quantile"),
+        rules.between(ranked_quantile(0.5), 100, 200_000).named("median"),
+        rules.between(ranked_quantile(0.95), max_value=300_000).named("quantile"),
         aggregates.statistic(trades, "stdev", min_value=1, max_value=100_000),
         aggregates.statistic(trades, "min", min_value=1),
         aggregates.statistic(trades, "max", max_value=1_000_000),
         aggregates.statistic(trades, "sum", min_value=10_000),
         aggregates.multicolumn_sum(on_idle_days, equals=0),
     ]
-    candles = read_candles(spark, data_dir, "volume", "quote_asset_volume", trades)
+    candles = rank_values(read_candles(spark, data_dir, "volume", "quote_asset_volume", trades), trades, ["symbol"])
     return failing_groups(candles, checks, ["symbol"]).select("symbol", "check_name", "observed")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candleworks.functions import times
 from candleworks.functions.core import record
 from candleworks.operators.quantiles import exact_quantiles
+from candleworks.operators.ranking import top_per_group
 from candleworks.quality.rules import between
 
 
@@ -63,6 +64,10 @@ def moving_anomalies(
         .agg(level.alias("_level"))
         .where(F.col("_level").isNotNull())
     )
+    # No test reaches further back than this, so the rest of a long history need not be windowed.
+    reach = test_periods + trend_periods + lookback_periods
+    levels = top_per_group(levels, group_by, [F.desc(date_column)], reach, place="_age")
+
     series = Window.partitionBy(*group_by).orderBy(date_column)
     trend = series.rowsBetween(-trend_periods, -1)
     baseline = F.lag("_level", lookback_periods).over(series) if take_diffs else 0
@@ -78,7 +83,7 @@ def moving_anomalies(
         .withColumn("sigma", F.try_divide(F.col("change") - F.col("moving_mean"), "moving_stdev"))
         .where(times.periods_between(date_column, current, datepart) <= test_periods)
         .where(between("sigma", sigma_lower, sigma_upper).broken)
-        .drop("_level")
+        .drop("_level", "_age")
     )
 
 

@@ -42,7 +42,7 @@ def test_neighbours_do_not_depend_on_the_slicing(spark, rows_per_slice):
 def test_a_dominant_group_is_cut_into_small_slices(spark):
     table = spark.range(100_000).selectExpr("if(id % 2 = 0, -1, id) AS key", "exp(id / 1000) AS value")
     sliced = SlicedOrder(table, ["key"], ["value"], rows_per_slice=200).with_slice(table)
-    assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 3000
+    assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 2000
 
 
 def test_exact_quantiles_agree_with_numpy(spark, small_slices):
