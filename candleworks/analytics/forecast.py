@@ -80,10 +80,9 @@ def _examples(candles: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def _fit_change(training: DataFrame, features: list[str]) -> Column:
     """The fitted model as a column expression. With nothing to learn from, it predicts no change."""
+    if training.isEmpty():
+        return F.lit(0.0)
     labelled = training.withColumn("label", F.col("actual") - F.col("anchor"))
-    least, greatest = labelled.agg(F.min("label"), F.max("label")).first()
-    if least == greatest:
-        return F.lit(least or 0.0)
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
     model = LinearRegression(solver="normal", regParam=RIDGE).fit(vectors)
     terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True)]

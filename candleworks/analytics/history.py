@@ -46,7 +46,9 @@ def period_candles(candles: DataFrame, calendar: FiscalCalendar) -> DataFrame:
         "month": dates.month_start("event_date"),
         "fiscal_period": calendar.period_start("event_date"),
     }
-    periods = candles.withColumns(starts).unpivot(candles.columns, list(starts), "grain", "period_start")
+    # Each candle is shuffled once, before it is tripled.
+    periods = candles.repartition("symbol").withColumns(starts)
+    periods = periods.unpivot(candles.columns, list(starts), "grain", "period_start")
     return periods.groupBy("symbol", "grain", "period_start").agg(
         F.count("*").alias("days"), *roll_up("event_date", "volume", "number_of_trades")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from candleworks.functions.numbers import is_finite, zero_if_null
 from candleworks.scratch import materialize
 
 FEATURES = ("log_turnover", "log_range", "log_trade_value")
+MAX_STARTS = 3
 MAX_ITERATIONS = 200
 # The fit ends once no centre moves by this many standard deviations.
 CENTRE_TOLERANCE = 1e-3
@@ -42,12 +43,16 @@ def segment_symbols(candles: DataFrame, segments: int = 4, seed: int = 0) -> Dat
     if not standardized:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
+    return _fit(points, segments, seed).transform(points).drop("features")
+
+
+def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """An unlucky start can leave a segment empty; then another one is tried."""
     clustering = KMeans(
-        k=segments,
-        predictionCol="segment",
-        maxIter=MAX_ITERATIONS,
-        tol=CENTRE_TOLERANCE,
-        initSteps=SEEDING_STEPS,
-        seed=seed,
+        k=segments, predictionCol="segment", maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, initSteps=SEEDING_STEPS
     )
-    return clustering.fit(points).transform(points).drop("features")
+    for start in range(MAX_STARTS):
+        model = clustering.setSeed(seed + start).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+            break
+    return model

@@ -31,7 +31,7 @@ def small_group_quantiles(
     df: DataFrame, column: Expression, quantiles: Mapping[str, float], group_by: Sequence[str]
 ) -> DataFrame:
     """``exact_quantiles`` in a single pass, for groups with a known bound such as one row per day."""
-    return _summarize(rank_values(df, column, group_by), quantiles, group_by).where(F.col("n") > 0)
+    return _summarize(rank_values(df, column, group_by), quantiles, group_by)
 
 
 def rank_values(df: DataFrame, column: Expression, group_by: Sequence[str]) -> DataFrame:
@@ -45,10 +45,9 @@ def ranked_quantile(q: float) -> Column:
     """The exact quantile of ``rank_values``, as an aggregate that can stand beside any others."""
     if not 0 <= q <= 1:
         raise ValueError(f"A quantile must be from 0 to 1, not {q}")
-    position = _position(q)
-    below, above = F.floor(position), F.ceil(position)
-    lower, upper = (F.max(F.when(_holds(side), F.col("_value"))) for side in (below, above))
-    return F.when(lower == upper, lower).otherwise((above - position) * lower + (position - below) * upper)
+    lower, upper = (F.max(F.when(_holds(side), F.col("_value"))) for side in _neighbours(q))
+    weight = F.max(_position(q)) % 1
+    return F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper)
 
 
 def with_quantiles(
@@ -90,8 +89,8 @@ def _flatten_idle_slices(values: DataFrame, group_by: Sequence[str], quantiles:
         return values
     sliced = order.with_slice(values)
     sizes = sliced.groupBy(*group_by, SLICE).agg(F.count("*").alias("_rows"), F.min("_value").alias("_floor"))
-    inside_group = (F.col("_first") > 0) & (F.col("_last") < F.col("n") - 1)
-    wanted = any_of(_holds(rounded(_position(q))) for q in quantiles for rounded in (F.floor, F.ceil))
+    inside_group = (F.col("_first") > 0) & (F.col("_last") < F.col("_total") - 1)
+    wanted = any_of(_holds(side) for q in quantiles for side in _neighbours(q))
     idle = _with_positions(sizes, group_by, SLICE).where(inside_group & ~wanted).select(SLICE, "_floor")
     # A slice inside a group belongs to that group alone, so there are at most MAX_FENCES of them.
     flattened = sliced.join(F.broadcast(idle), SLICE, "left")
@@ -99,16 +98,20 @@ def _flatten_idle_slices(values: DataFrame, group_by: Sequence[str], quantiles:
 
 
 def _with_positions(counted: DataFrame, group_by: Sequence[str], order_by: str) -> DataFrame:
-    """Add the ``_first`` and ``_last`` position that each entry's ``_rows`` take in a group of ``n``."""
+    """Add the ``_first`` and ``_last`` position that each entry's ``_rows`` take in the group's ``_total``."""
     group = Window.partitionBy(*group_by).orderBy(order_by)
     so_far = F.sum("_rows").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("_rows").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    positioned = counted.withColumns({"_last": so_far - 1, "n": total})
+    positioned = counted.withColumns({"_last": so_far - 1, "_total": total})
     return positioned.withColumn("_first", F.col("_last") - F.col("_rows") + 1)
 
 
 def _position(q: float) -> Column:
-    return (F.col("n") - 1) * float(q)
+    return (F.col("_total") - 1) * float(q)
+
+
+def _neighbours(q: float) -> tuple[Column, Column]:
+    return F.floor(_position(q)), F.ceil(_position(q))
 
 
 def _holds(position: Column) -> Column:
@@ -116,4 +119,5 @@ def _holds(position: Column) -> Column:
 
 
 def _summarize(positioned: DataFrame, quantiles: Mapping[str, float], group_by: Sequence[str]) -> DataFrame:
-    return positioned.groupBy(*group_by, "n").agg(*[ranked_quantile(q).alias(name) for name, q in quantiles.items()])
+    found = [ranked_quantile(q).alias(name) for name, q in quantiles.items()]
+    return positioned.groupBy(*group_by).agg(F.sum("_rows").alias("n"), *found).where(F.col("n") > 0)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions import times
@@ -94,51 +96,31 @@ def clipped_outliers(df: DataFrame, column: str, group_by: Sequence[str], thresh
     ``removed_in_round`` counts the repetitions from 1. They all run after a single shuffle, on an
     array of the series' values, so a series must be bounded, as one row per calendar day is.
     """
-    if threshold < 1:
-        raise ValueError("A threshold below 1 could remove every value")
-
-    def clip(state: Column, _: Column) -> Column:
-        kept = state["kept"]
-        band = record(low=F.array_min(kept), high=F.array_max(kept))
-        following = record(
-            kept=_within(kept, threshold), size_before=F.size(kept), bands=F.array_append(state["bands"], band)
-        )
-        return F.when(F.size(kept) == state["size_before"], state).otherwise(following)
-
-    def covers(band: Column, value: Column) -> Column:
-        return value.between(band["low"], band["high"])
 
-    values = F.transform("_rows", lambda row: row[column].cast("double"))
-    no_bands = F.array().cast("array<struct<low: double, high: double>>")
-    # Each repetition but the last removes a value, so one turn per value is always enough.
-    bands = F.aggregate("_rows", record(kept=values, size_before=0, bands=no_bands), clip)["bands"]
-    removed = F.filter("_rows", lambda row: ~covers(F.element_at("_bands", -1), row[column]))
+    # Defined here so that it is sent to the executors by value; it clips thousands of series at once.
+    @F.arrow_udf("array<int>")
+    def removal_turns(series: pa.Array) -> pa.Array:
+        values, owners = series.flatten().to_numpy(), series.value_parent_indices().to_numpy()
+        turns, unsettled, turn = np.zeros(len(values), np.int32), np.arange(len(values)), 0
+        while unsettled.size:
+            turn += 1
+            x, owner = values[unsettled], owners[unsettled]
+            n = np.bincount(owner)[owner]
+            # Multiplied out, without roots or divisions, so that a whole number on the limit is kept.
+            squares = (n * x - np.bincount(owner, x)[owner]) ** 2
+            far = squares * (n - 1) > threshold**2 * np.bincount(owner, squares)[owner]
+            turns[unsettled[far]] = turn
+            unsettled = unsettled[~far & np.isin(owner, owner[far])]
+        return pa.ListArray.from_arrays(series.offsets, turns)
+
+    others = [name for name in df.columns if name not in group_by]
+    turns = removal_turns(F.col("_rows")[column].cast("array<double>"))
     return (
         df.where(F.col(column).isNotNull())
         .repartition(*group_by)
         .groupBy(*group_by)
-        .agg(F.collect_list(F.struct(*[name for name in df.columns if name not in group_by])).alias("_rows"))
-        .withColumn("_bands", bands)
-        .select(*group_by, "_bands", F.inline(removed))
-        .withColumn("removed_in_round", F.size(F.filter("_bands", lambda band: covers(band, F.col(column)))))
-        .drop("_bands")
+        .agg(F.collect_list(F.struct(*others)).alias("_rows"))
+        .select(*group_by, F.inline(F.arrays_zip("_rows", turns)).alias("_row", "removed_in_round"))
+        .where(F.col("removed_in_round") > 0)
+        .select(*group_by, "_row.*", "removed_in_round")
     )
-
-
-def _within(values: Column, threshold: float) -> Column:
-    """The values at most ``threshold`` deviations from their mean.
-
-    The test is multiplied out and measured from the first value. That avoids roots, divisions and
-    cancellation, so a whole number exactly on the limit is kept.
-    """
-    n, anchor = F.size(values).cast("double"), values[0]
-
-    def add(sums: Column, value: Column) -> Column:
-        offset = value - anchor
-        return record(plain=sums["plain"] + offset, squares=sums["squares"] + offset * offset)
-
-    def select(sums: Column) -> Column:
-        limit = threshold**2 * n * (n * sums["squares"] - sums["plain"] * sums["plain"])
-        return F.filter(values, lambda value: F.pow(n * (value - anchor) - sums["plain"], 2) * (n - 1) <= limit)
-
-    return F.aggregate(values, record(plain=0.0, squares=0.0), add, select)

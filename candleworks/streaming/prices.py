@@ -6,11 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from candleworks import schemas
 from candleworks.operators import candles
 from candleworks.operators.joins import upsert
 from candleworks.scratch import materialize
+from candleworks.session import setting, shuffle_partitions
 from candleworks.sources.tables import Table
 from candleworks.streaming.base import StreamJob
 
@@ -43,15 +45,22 @@ class LatestPrices(StreamJob):
     """Keeps each symbol's latest price and its extremes.
 
     The state is one row per symbol however long the feed runs, so Spark's state store holds it.
+    Each of its partitions costs a file per increment, so it has only ``state_partitions`` of them;
+    the first run fixes that number.
     """
 
     source_schema = schemas.HOURLY_UPDATES
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int = 32):
         super().__init__(spark, root)
+        self.state_partitions = min(state_partitions, shuffle_partitions(spark))
         self.table = Table(spark, f"{root}/board", BOARD)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         priced = stream.where("symbol IS NOT NULL AND event_ms IS NOT NULL AND close IS NOT NULL")
         board = priced.groupBy("symbol").agg(

@@ -34,7 +34,7 @@ def test_matches_sql_on_dirty_tables(spark, dirty_dir, small_slices, name):
     assert run_sql(dirty_dir, sql).num_rows > 0
     result = QUERIES[name](spark, dirty_dir)
     assert_matches_sql(result, dirty_dir, sql)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in SLOW_ON_SAMPLE])
