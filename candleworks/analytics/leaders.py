@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.dates import month_start
+from candleworks.functions.numbers import stable_sum
 from candleworks.operators.ranking import top_per_group
 from candleworks.scratch import materialize
 
@@ -21,7 +22,7 @@ def monthly_dominance(candles: DataFrame, n: int = 10) -> DataFrame:
         raise ValueError(f"The report is for at most {MAX_MONTHLY_LEADERS} leaders a month")
     volume = F.col("quote_volume")
     monthly = candles.groupBy(month_start("event_date").alias("month_start"), "symbol")
-    totals = materialize(monthly.agg(F.sum("quote_asset_volume").alias("quote_volume")).where(volume.isNotNull()))
+    totals = materialize(monthly.agg(stable_sum("quote_asset_volume").alias("quote_volume")).where(volume.isNotNull()))
 
     # All that is broadcast from here on has at most n rows for each calendar month.
     leaders = materialize(top_per_group(totals, ["month_start"], [volume.desc(), "symbol"], n))

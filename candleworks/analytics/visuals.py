@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.core import all_of, any_of
+from candleworks.functions.numbers import stable_sum
 from candleworks.operators.ranking import top_rows
 from candleworks.scratch import materialize
 
@@ -88,9 +89,9 @@ def all_visuals(candles: DataFrame) -> dict[str, DataFrame]:
 def _totals(candles: DataFrame) -> list[Column]:
     """The aggregates of all visuals whose measures are present. Spark drops the unused ones."""
     per_measure = [
-        ("volume", F.sum, "total_volume"),
+        ("volume", stable_sum, "total_volume"),
         ("close", F.avg, "mean_close"),
-        ("quote_asset_volume", F.sum, "quote_volume"),
+        ("quote_asset_volume", stable_sum, "quote_volume"),
         ("number_of_trades", F.sum, "total_trades"),
         ("number_of_trades", F.count, "reporting_symbols"),
     ]

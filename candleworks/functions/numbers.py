@@ -31,6 +31,19 @@ def safe_divide(numerator: Expression, denominator: Expression) -> Column:
     return F.try_divide(as_column(numerator), as_column(denominator))
 
 
+def stable_sum(value: Expression) -> Column:
+    """The sum of a double column, free of the rounding noise that depends on the order of the rows.
+
+    With a plain sum, that noise would decide the ranking of equal totals. Here each value is split
+    into a whole part, 32 binary places and a remainder; parts of one kind add up without rounding
+    for millions of rows, with totals up to 2^53.
+    """
+    whole = F.rint(as_column(value))
+    fraction = F.nanvl(as_column(value) - whole, F.lit(0.0))
+    places = F.rint(fraction * 2.0**32) / 2.0**32
+    return F.sum(whole) + (F.sum(places) + F.sum(fraction - places))
+
+
 def zero_if_null(value: Expression) -> Column:
     """The value, with 0 in place of null."""
     return F.coalesce(as_column(value), F.lit(0))

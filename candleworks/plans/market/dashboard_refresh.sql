@@ -4,7 +4,10 @@ days AS (
         sum(number_of_trades)::DOUBLE AS trades
     FROM sliced GROUP BY event_date
 ),
-symbols AS (SELECT symbol, sum(quote_asset_volume) AS value, sum(volume) AS units FROM sliced GROUP BY symbol),
+symbols AS (
+    SELECT symbol, sum(quote_asset_volume ORDER BY quote_asset_volume) AS value, sum(volume ORDER BY volume) AS units
+    FROM sliced GROUP BY symbol
+),
 by_value AS (SELECT * FROM symbols WHERE value IS NOT NULL ORDER BY value DESC, symbol LIMIT 10),
 by_units AS (SELECT * FROM symbols WHERE units IS NOT NULL ORDER BY units DESC, symbol LIMIT 50)
 SELECT 'volume_vs_price' AS visual, label, 'total_volume' AS metric, volume AS value FROM days

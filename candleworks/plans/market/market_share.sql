@@ -1,5 +1,5 @@
 WITH ranked AS (
-    SELECT symbol, sum(quote_asset_volume) AS quote_volume,
+    SELECT symbol, sum(quote_asset_volume ORDER BY quote_asset_volume) AS quote_volume,
         row_number() OVER (ORDER BY quote_volume DESC, symbol)::INTEGER AS place,
         sum(quote_volume) OVER () AS market
     FROM {{current_candles}}

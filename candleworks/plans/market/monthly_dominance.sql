@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT date_trunc('month', event_date)::DATE AS month_start, symbol, sum(quote_asset_volume) AS quote_volume,
+    SELECT date_trunc('month', event_date)::DATE AS month_start, symbol,
+        sum(quote_asset_volume ORDER BY quote_asset_volume) AS quote_volume,
         row_number() OVER (PARTITION BY month_start ORDER BY quote_volume DESC, symbol)::INTEGER AS place,
         quote_volume / nullif(sum(quote_volume) OVER (PARTITION BY month_start), 0) AS share
     FROM {{current_candles}}

@@ -40,6 +40,17 @@ def test_safe_arithmetic(spark):
     ) == (12, -6, None, None, 1.5, None, -9.29)
 
 
+def test_stable_sum_does_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(0)
+    values = [rng.uniform(-1, 1) * 10 ** rng.randint(-3, 10) for _ in range(500)]
+    groups = {order: rng.sample(values, len(values)) for order in range(20)}
+    groups |= {-1: [1e-30, None], -2: [None], -3: [math.inf, 0.5], -4: [math.nan, 0.5]}
+    table = frame(spark, "key int, x double", [(key, x) for key, xs in groups.items() for x in xs])
+    sums = dict(rows_of(table.groupBy("key").agg(numbers.stable_sum("x"))))
+    assert {sums[order] for order in range(20)} == {math.fsum(values)}
+    assert [sums[-1], sums[-2], sums[-3]] == [1e-30, None, math.inf] and math.isnan(sums[-4])
+
+
 def test_floor_divide_is_exact_for_large_and_negative_numbers(spark):
     large = 2**62 + 1
     quotients = [numbers.floor_divide(F.col(name), 7) for name in "ab"]
