@@ -74,7 +74,7 @@ def _export(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _validate(spark: SparkSession, args: Arguments) -> dict:
-    """Judge all landed responses and quarantine the rejected ones."""
+    """Classify all landed responses and quarantine the rejected ones."""
     verdicts = validate_responses(*read_responses(spark, args.input), quarantine_table(spark, args.quarantine))
     return dict(sorted(verdicts.groupBy("verdict").count().collect()))
 
@@ -95,7 +95,8 @@ def _seed(spark: SparkSession, args: Arguments) -> dict:
 def _build(spark: SparkSession, args: Arguments) -> dict:
     """Rebuild the staging table and merge new loads into the fact table."""
     warehouse = refresh.Warehouse(spark, args.warehouse)
-    return {"fact_rows_written": models.build_models(warehouse.landing, warehouse.staging, warehouse.fact)}
+    written = models.build_models(warehouse.landing.existing(), warehouse.staging, warehouse.fact)
+    return {"fact_rows_written": written}
 
 
 def _test(spark: SparkSession, args: Arguments) -> dict:
@@ -119,7 +120,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> dict:
 
 def _publish(spark: SparkSession, args: Arguments) -> dict:
     """Publish each candle's latest sound version, if the candidate passes its tests."""
-    landed = refresh.Warehouse(spark, args.warehouse).landing.read()
+    landed = refresh.Warehouse(spark, args.warehouse).landing.existing().read()
     return {"rows_published": AuditedFact(spark, args.output).publish(landed)}
 
 
@@ -133,7 +134,8 @@ def _drift(spark: SparkSession, args: Arguments) -> dict:
 def _dashboard(spark: SparkSession, args: Arguments) -> dict:
     """Store the data of the four dashboard visuals."""
     slicer = Slicer(args.year, args.month, args.symbol, args.start, args.end)
-    stored = refresh_dashboard(refresh.Warehouse(spark, args.warehouse).fact.read(), args.output, slicer)
+    candles = refresh.Warehouse(spark, args.warehouse).fact.existing().read()
+    stored = refresh_dashboard(candles, args.output, slicer)
     return {name: rows.count() for name, rows in stored.items()}
 
 
@@ -160,7 +162,7 @@ def _query(spark: SparkSession, args: Arguments) -> dict:
 
 def _unused(spark: SparkSession, args: Arguments) -> dict:
     """List the folders of a table that a retention policy may remove."""
-    return {"unused_folders": Table(spark, args.table, StructType()).unused_folders()}
+    return {"unused_folders": Table(spark, args.table, StructType()).existing().unused_folders()}
 
 
 def _check_summary(outcome: Outcome) -> dict:
@@ -168,6 +170,10 @@ def _check_summary(outcome: Outcome) -> dict:
     return {"failed_checks": outcome.failures, "failed": [row.asDict() for row in failed]}
 
 
+def _location(text: str) -> str:
+    return text.rstrip("/")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candleworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -176,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for path in paths:
-            options.add_argument(f"--{path}", required=True, help=PATH_OPTIONS[path])
+            options.add_argument(f"--{path}", required=True, type=_location, help=PATH_OPTIONS[path])
         return options
 
     command(_validate, "input", "quarantine")
@@ -211,8 +217,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
     stream.add_argument("--files-per-increment", type=int, default=FILES_PER_INCREMENT)
 
+    query = command(_query, "input", "output")
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:26}{run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
+
     command(_seed, "source", "table").add_argument("--schema", required=True, help="such as 'name string'")
-    command(_query, "input", "output").add_argument("name", choices=all_queries(), metavar="name")
     command(_publish, "warehouse", "output")
     command(_unused, "table")
     return parser

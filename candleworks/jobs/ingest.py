@@ -64,7 +64,7 @@ def export_candles(
 def choose_candles(tickers: DataFrame, candles: DataFrame, quarantine: Table, pairs: int) -> DataFrame:
     """The parsed candles of each batch's top pairs. Rejected responses go to the quarantine."""
     tickers = materialize(_sift_tickers(tickers))
-    candles = materialize(_sift(payloads.judge_candles(candles), "batch_id", "symbol"))
+    candles = materialize(_sift(payloads.classify_candles(candles), "batch_id", "symbol"))
     set_aside(quarantine, tickers, candles)
     chosen = candles.where(payloads.accepted()).join(_rank(tickers, pairs), ["batch_id", "symbol"], "semi")
     return payloads.parse_candles(chosen, "symbol", "batch_id")
@@ -81,16 +81,16 @@ def run_dates(tickers: DataFrame) -> DataFrame:
     return latest.select("batch_id", F.col("fetched_at").cast("date").alias("run_date"))
 
 
-def _sift(judged: DataFrame, *keys: str) -> DataFrame:
+def _sift(classified: DataFrame, *keys: str) -> DataFrame:
     """The last accepted response of each key, and one copy of every rejected response."""
     rejected_id = F.when(~payloads.accepted(), F.col("response_id"))
-    return deduplicate(judged, [*keys, rejected_id], [F.desc("response_id")])
+    return deduplicate(classified, [*keys, rejected_id], [F.desc("response_id")])
 
 
 def _sift_tickers(tickers: DataFrame) -> DataFrame:
     # An accepted ticker is already parsed, so its far larger text need not be shuffled.
     evidence = F.when(~payloads.accepted(), F.col("payload"))
-    return _sift(payloads.judge_tickers(tickers).withColumn("payload", evidence), "batch_id")
+    return _sift(payloads.classify_tickers(tickers).withColumn("payload", evidence), "batch_id")
 
 
 def _rank(tickers: DataFrame, pairs: int) -> DataFrame:

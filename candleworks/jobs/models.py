@@ -86,4 +86,4 @@ def build_models(landing: Table, staging: Table, fact: Table) -> int:
 
 def check_models(staging: Table, fact: Table, results: Table) -> Outcome:
     """Run ``MODEL_TESTS`` on the stored models and store the report."""
-    return run_suite({"staging": staging.read(), "fact": fact.read()}, MODEL_TESTS, results)
+    return run_suite({"staging": staging.existing().read(), "fact": fact.existing().read()}, MODEL_TESTS, results)

@@ -34,9 +34,9 @@ class AuditedFact:
         Faulty rows are quarantined with the first rule they break, so an older sound version takes
         the place of a newer faulty one.
         """
-        judged = landed.withColumn("reason", rules.first_violation(soundness_rules()))
-        self.faulty_rows.replace(judged.where(F.col("reason").isNotNull()))
-        sound = judged.where(F.col("reason").isNull())
+        classified = landed.withColumn("reason", rules.first_violation(soundness_rules()))
+        self.faulty_rows.replace(classified.where(F.col("reason").isNotNull()))
+        sound = classified.where(F.col("reason").isNull())
         candidate = self.published.draft(current_candles(sound, *schemas.MEASURES, "batch_id"))
 
         written = self.published.read_folders(candidate.folders)

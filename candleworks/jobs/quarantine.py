@@ -21,27 +21,27 @@ def quarantine_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.REJECTED_RESPONSES)
 
 
-def set_aside(quarantine: Table, *judged: DataFrame) -> int:
-    """Store the rejected ones of judged, distinct responses, unless they are stored already."""
-    rejected = [responses.where(~payloads.accepted()).select(quarantine.schema.names) for responses in judged]
+def set_aside(quarantine: Table, *classified: DataFrame) -> int:
+    """Store the rejected ones of classified, distinct responses, unless they are stored already."""
+    rejected = [responses.where(~payloads.accepted()).select(quarantine.schema.names) for responses in classified]
     count = quarantine.append(union_all(rejected).join(quarantine.read(), ["feed", "response_id"], "anti"))
     log.info("Set aside %d responses in %s", count, quarantine.path)
     return count
 
 
 def validate_responses(tickers: DataFrame, candles: DataFrame, quarantine: Table) -> DataFrame:
-    """Judge every response and quarantine the rejected ones.
+    """Classify every response and quarantine the rejected ones.
 
     Returns one row per feed and response, with its ``copies``, ``verdict`` and ``elements``.
     """
     details = ["batch_id", "http_status", "verdict", "elements"]
     evidence = F.when(~payloads.accepted(), F.col("payload")).alias("payload")
-    judged = union_all(
+    classified = union_all(
         [
             responses.select("feed", "response_id", *details, evidence)
-            for responses in (payloads.judge_tickers(tickers), payloads.judge_candles(candles))
+            for responses in (payloads.classify_tickers(tickers), payloads.classify_candles(candles))
         ]
     )
-    verdicts = materialize(judged.groupBy(*judged.columns).agg(F.count("*").alias("copies")))
+    verdicts = materialize(classified.groupBy(*classified.columns).agg(F.count("*").alias("copies")))
     set_aside(quarantine, verdicts)
     return verdicts.select("feed", "response_id", "batch_id", "copies", "verdict", "elements")

@@ -3,5 +3,5 @@ SELECT *, open_time::DATE AS event_date
 FROM {{parsed_candles}}
 SEMI JOIN {{top_pairs}} USING (batch_id, symbol)
 WHERE response_id IN (
-    SELECT max(response_id) FROM {{judged_candles}} WHERE entries IS NOT NULL GROUP BY batch_id, symbol
+    SELECT max(response_id) FROM {{classified_candles}} WHERE entries IS NOT NULL GROUP BY batch_id, symbol
 )

@@ -6,4 +6,4 @@ SELECT response_id, batch_id, symbol,
     (c ->> 7)::DOUBLE AS quote_asset_volume, (c ->> 8)::BIGINT AS number_of_trades,
     (c ->> 9)::DOUBLE AS taker_buy_base, (c ->> 10)::DOUBLE AS taker_buy_quote,
     c ->> 11 AS "ignore"
-FROM (SELECT response_id, batch_id, symbol, unnest(entries) AS c FROM {{judged_candles}} WHERE symbol IS NOT NULL)
+FROM (SELECT response_id, batch_id, symbol, unnest(entries) AS c FROM {{classified_candles}} WHERE symbol IS NOT NULL)

@@ -3,5 +3,5 @@ SELECT response_id, entry_number::INTEGER AS entry_number, batch_id, fetched_at,
 FROM (
     SELECT response_id, batch_id, fetched_at,
         unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_number
-    FROM {{judged_tickers}}
+    FROM {{classified_tickers}}
 )

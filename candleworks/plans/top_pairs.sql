@@ -3,5 +3,5 @@ SELECT batch_id,
     symbol, quote_volume
 FROM {{ticker_entries}}
 WHERE ends_with(symbol, 'USDT')
-    AND response_id IN (SELECT max(response_id) FROM {{judged_tickers}} WHERE entries IS NOT NULL GROUP BY batch_id)
+    AND response_id IN (SELECT max(response_id) FROM {{classified_tickers}} WHERE entries IS NOT NULL GROUP BY batch_id)
 QUALIFY place <= 50

@@ -1,6 +1,6 @@
 WITH batches AS (
     SELECT batch_id, arg_max(fetched_at, response_id)::DATE AS run_date
-    FROM {{judged_tickers}}
+    FROM {{classified_tickers}}
     WHERE entries IS NOT NULL
     GROUP BY batch_id
 ),

@@ -8,7 +8,7 @@ SELECT feed, response_id, batch_id, copies,
     END AS verdict,
     len(entries)::INTEGER AS elements
 FROM (
-    SELECT 'ticker' AS feed, * FROM {{judged_tickers}}
+    SELECT 'ticker' AS feed, * FROM {{classified_tickers}}
     UNION ALL BY NAME
-    SELECT 'candle' AS feed, * FROM {{judged_candles}}
+    SELECT 'candle' AS feed, * FROM {{classified_candles}}
 )

@@ -1,4 +1,4 @@
-"""Rules that judge a group of rows, or a whole table, by its aggregates.
+"""Rules about the aggregates of a group of rows, or of a whole table.
 
 All rules for one grouping share one aggregation. The builders in ``rules`` work here as well when
 given an aggregate, as in ``rules.between("sum(a) / sum(b)", 0, 1)``.

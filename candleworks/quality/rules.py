@@ -1,4 +1,4 @@
-"""Rules that judge one row at a time.
+"""Rules about single rows.
 
 A rule is only an expression, so any number of them are checked in one scan without a shuffle.
 A rule whose outcome is null, as it usually is for a null value, is not broken.

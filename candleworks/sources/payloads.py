@@ -53,11 +53,11 @@ _STRICT_JSON = {
 
 
 def accepted() -> Column:
-    """True for a judged response that can be ingested."""
+    """True for a classified response that can be ingested."""
     return F.col("verdict").isin(*ACCEPTED_VERDICTS)
 
 
-def judge_tickers(responses: DataFrame) -> DataFrame:
+def classify_tickers(responses: DataFrame) -> DataFrame:
     """Add ``feed``, ``verdict``, ``elements`` and ``entries``, an array of ``(symbol, quote_volume)``."""
     # The parser stops at the end of the first value; the envelope makes it see what follows.
     envelope = F.concat(F.lit('{"entries":'), F.col("payload"), F.lit(',"complete":true}'))
@@ -88,7 +88,7 @@ def judge_tickers(responses: DataFrame) -> DataFrame:
     )
 
 
-def judge_candles(responses: DataFrame) -> DataFrame:
+def classify_candles(responses: DataFrame) -> DataFrame:
     """Add ``feed``, ``verdict`` and ``elements``, the number of candles in a well-formed payload."""
     well_formed = _delivered() & F.col("payload").rlike(_CANDLE_PAYLOAD)
     counted = responses.withColumn("elements", _once(F.when(well_formed, F.json_array_length("payload"))))
@@ -110,7 +110,7 @@ def parse_candles(responses: DataFrame, *keep: str) -> DataFrame:
 
 def ticker_history(responses: DataFrame) -> DataFrame:
     """One row per entry of every accepted ticker response, numbered in payload order."""
-    good = judge_tickers(responses).where(accepted()).dropDuplicates(["response_id"])
+    good = classify_tickers(responses).where(accepted()).dropDuplicates(["response_id"])
     entries = good.select("*", F.posexplode("entries").alias("_position", "_entry"))
     entry_number = (F.col("_position") + 1).alias("entry_number")
     return entries.select("response_id", entry_number, "batch_id", "fetched_at", "_entry.*")
@@ -118,7 +118,7 @@ def ticker_history(responses: DataFrame) -> DataFrame:
 
 def candle_history(responses: DataFrame) -> DataFrame:
     """One row per candle of every accepted candle response."""
-    good = judge_candles(responses).where(accepted()).dropDuplicates(["response_id"])
+    good = classify_candles(responses).where(accepted()).dropDuplicates(["response_id"])
     return parse_candles(good, "response_id", "batch_id", "symbol")
 
 

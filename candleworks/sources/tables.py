@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +100,12 @@ class Table:
             raise LookupError(f"{self.path} has no version {version}")
         return Snapshot(**note)
 
+    def existing(self) -> Self:
+        """This table, for callers that must not take a mistyped path for an empty table."""
+        if not self.snapshot().version:
+            raise LookupError(f"{self.path} has never been written")
+        return self
+
     def read(self, pin: str | None = None) -> DataFrame:
         """The current rows, or those at a pin. Later writes do not change what is returned."""
         return self.read_folders((self.pinned(pin) if pin else self.snapshot()).folders)
@@ -170,15 +177,14 @@ class Table:
     def commit(self, draft: Draft, keep: Iterable[str] = (), token: str | None = None) -> None:
         """Make the draft, together with the folders in ``keep``, the current state."""
         snapshot = Snapshot(draft.version, [*keep, *draft.folders], token)
+        if len({folder.partition("/")[2].partition("=")[0] for folder in snapshot.folders}) > 1:
+            raise ValueError(f"{self.path} was not created with the partitioning {self.partition_by}")
         self._files.write_note(f"_commits/{draft.version}", asdict(snapshot))
 
     def pin(self, name: str) -> Snapshot:
         """Name the current state, unless the name is taken: a pin never moves."""
         if name not in self._files.names("_pins"):
-            version = self.snapshot().version
-            if version == 0:
-                raise LookupError(f"{self.path} has no snapshot to pin")
-            self._files.write_note(f"_pins/{name}", {"version": version})
+            self._files.write_note(f"_pins/{name}", {"version": self.existing().snapshot().version})
         return self.pinned(name)
 
     def pinned(self, name: str) -> Snapshot:

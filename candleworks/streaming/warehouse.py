@@ -33,7 +33,7 @@ class CandleIngest(StreamJob):
         return stream.drop("request_url")
 
     def absorb(self, increment: DataFrame, token: str) -> None:
-        responses = self.ledger.look_up(payloads.judge_candles(increment))
+        responses = self.ledger.look_up(payloads.classify_candles(increment))
         new = responses.where("is_new")
         candles = payloads.parse_candles(new.where(payloads.accepted()), "response_id", "batch_id", "symbol")
         self.table.append(with_event_date(candles), token)

@@ -47,6 +47,11 @@ def test_a_suite_from_a_file_on_a_seed(run, tmp_path):
     assert summary == {"failed_checks": 0, "failed": []}
 
 
+def test_a_mistyped_warehouse_does_not_pass_its_tests(run, tmp_path):
+    with pytest.raises(LookupError, match="never been written"):
+        run("test", warehouse=tmp_path / "mistyped")
+
+
 def test_a_query_and_a_stream(run, dirty_dir, tmp_path):
     assert run("query", "market_share", input=dirty_dir, output=tmp_path / "shares") == {"rows": 10}
     (tmp_path / "inbox").mkdir()

@@ -1,4 +1,4 @@
-"""The learned models, judged on data that they did not learn from."""
+"""The learned models, scored on data that they did not learn from."""
 
 from __future__ import annotations
 

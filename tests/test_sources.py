@@ -29,9 +29,9 @@ BAD_ARRAYS = [None, "", " ", "null", "X", "[X", "[X]]", "[X] x", "[X]}", "[X][X]
 BAD_ARRAYS += ["[X,]", "[X,null]", '[X,""]', "[[X]]"]
 
 
-def assert_verdicts(spark, judge, expected):
+def assert_verdicts(spark, classify, expected):
     responses = frame(spark, "payload string", zip(expected)).selectExpr("*", "200 AS http_status", "'A' AS symbol")
-    assert_rows(judge(responses).select("payload", "verdict"), expected.items())
+    assert_rows(classify(responses).select("payload", "verdict"), expected.items())
 
 
 def test_ticker_verdicts(spark):
@@ -42,7 +42,7 @@ def test_ticker_verdicts(spark):
     expected = {" [ ]\n": "empty", **{f" [{entry}]\n": "ok" for entry in good}}
     expected |= {f"[{ENTRY},{entry}]": "bad_payload" for entry in bad}
     expected |= {form and form.replace("X", ENTRY): "bad_payload" for form in BAD_ARRAYS}
-    assert_verdicts(spark, payloads.judge_tickers, expected)
+    assert_verdicts(spark, payloads.classify_tickers, expected)
 
 
 def test_candle_verdicts(spark):
@@ -55,14 +55,14 @@ def test_candle_verdicts(spark):
     expected = {" [ ]\n": "empty", **{f" [\t{candle} ]\n": "ok" for candle in good}}
     expected |= {f"[{CANDLE},{candle}]": "bad_payload" for candle in bad}
     expected |= {form and form.replace("X", CANDLE): "bad_payload" for form in BAD_ARRAYS}
-    assert_verdicts(spark, payloads.judge_candles, expected)
+    assert_verdicts(spark, payloads.classify_candles, expected)
 
 
 def test_a_fault_at_the_end_of_a_very_long_payload_is_found(spark):
     candles = ",".join([CANDLE] * 30_000)
     rows = [{"http_status": 200, "symbol": "A", "payload": f"[{candles}{tail}]"} for tail in ("", ",[]")]
-    judged = payloads.judge_candles(frame(spark, schemas.CANDLE_RESPONSES, rows))
-    assert_rows(judged.select("verdict", "elements"), [("ok", 30_000), ("bad_payload", None)])
+    classified = payloads.classify_candles(frame(spark, schemas.CANDLE_RESPONSES, rows))
+    assert_rows(classified.select("verdict", "elements"), [("ok", 30_000), ("bad_payload", None)])
 
 
 @pytest.fixture
@@ -96,6 +96,14 @@ def test_unfinished_writes_stay_invisible(spark, table):
     assert_rows(table.read(), [("kept", None, 1)])
 
 
+def test_a_table_keeps_its_partitioning(spark, table):
+    rows = frame(spark, DAYS, [("a", MONDAY, 1)])
+    table.append(rows)
+    with pytest.raises(ValueError, match="partitioning"):
+        Table(spark, table.path, DAYS, partition_by="n").append(rows)
+    assert table.read().count() == 1
+
+
 def test_a_repeated_token_writes_nothing(spark, table):
     rows = frame(spark, DAYS, [("a", MONDAY, 1)])
     assert [table.append(rows, token) for token in "xxy"] == [1, 0, 1]
