@@ -19,14 +19,14 @@ def ticker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.ticker_history(read_input(spark, data_dir, "ticker_responses"))
 
 
-def candle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candle of every accepted candle response, with its twelve elements typed."""
+def kline_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candle (kline) of every accepted candle response, with its twelve elements typed."""
     return payloads.candle_history(read_input(spark, data_dir, "candle_responses"))
 
 
 def daily_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candles of ``candle_ingest`` as daily rows: dated, and without the payload's extras."""
-    return with_event_date(candle_ingest(spark, data_dir)).select(schemas.STAGING.names)
+    """The candles of ``kline_ingest`` as daily rows: dated, and without the payload's extras."""
+    return with_event_date(kline_ingest(spark, data_dir)).select(schemas.STAGING.names)
 
 
 def top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,11 +174,13 @@ def suite_report(tables: Mapping[str, DataFrame], declaration: Declaration) -> D
 
 def _count_failures(tables: Mapping[str, DataFrame], model: str, checks: Sequence[Check]) -> Iterator[DataFrame]:
     df = tables[model]
-    row_checks, group_checks = [], defaultdict(list)
+    single_scan, group_checks = [], defaultdict(list)
     for check in checks:
         kind = check["check"]
         if kind in ROW_RULES:
-            row_checks.append(check)
+            single_scan.append((check, F.count_if(_row_rule(check).broken)))
+        elif kind in GROUP_RULES and not check.keys() & {"group_by", "where"}:
+            single_scan.append((check, F.when(_group_rule(check).broken, 1).otherwise(0)))
         elif kind in GROUP_RULES:
             group_checks[tuple(check.get("group_by", ())), check.get("where")].append(check)
         elif kind in TABLE_CHECKS:
@@ -189,8 +191,8 @@ def _count_failures(tables: Mapping[str, DataFrame], model: str, checks: Sequenc
             yield _tally(df.limit(0), [(check, F.lit(len(complaints)))])
         else:
             raise ValueError(f"Unknown check {kind!r} on {model}")
-    if row_checks:
-        yield _tally(df, [(check, F.count_if(_row_rule(check).broken)) for check in row_checks])
+    if single_scan:
+        yield _tally(df, single_scan)
     for (group_by, where), shared in group_checks.items():
         yield _tally_groups(_filtered(df, where), group_by, shared)
 
@@ -200,9 +202,13 @@ def _row_rule(check: Check) -> rules.Rule:
     return rule.where(check["where"]) if "where" in check else rule
 
 
+def _group_rule(check: Check) -> rules.Rule:
+    return GROUP_RULES[check["check"]](**_arguments(check, "group_by"))
+
+
 def _tally_groups(df: DataFrame, group_by: Sequence[str], checks: Sequence[Check]) -> DataFrame:
-    built = [GROUP_RULES[check["check"]](**_arguments(check, "group_by")) for check in checks]
-    groups = df.groupBy(*group_by).agg(*[rule.broken.alias(f"_broken_{i}") for i, rule in enumerate(built)])
+    flags = [_group_rule(check).broken.alias(f"_broken_{i}") for i, check in enumerate(checks)]
+    groups = df.groupBy(*group_by).agg(*flags)
     return _tally(groups, [(check, F.count_if(f"_broken_{i}")) for i, check in enumerate(checks)])
 
 

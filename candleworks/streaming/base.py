@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from candleworks import schemas
-from candleworks.scratch import materialize
 from candleworks.sources.tables import Table
 
 FILES_PER_INCREMENT = 1000
@@ -77,12 +76,12 @@ class Ledger:
         """One row per message, with its ``copies`` in the increment and whether it ``is_new``."""
         rest = [F.any_value(name).alias(name) for name in increment.columns if name != self._id]
         known = self._table.read_partitions_of(increment)
-        messages = (
+        return (
             increment.groupBy(self._id)
             .agg(F.count("*").alias("copies"), *rest)
             .join(known.select(self._id, F.lit(False).alias("is_new")), self._id, "left")
+            .fillna({"is_new": True})
         )
-        return materialize(messages.fillna({"is_new": True}))
 
     def record(self, messages: DataFrame, token: str) -> None:
         """Enter looked-up messages. Do this last, so that a replay finds the same ones new."""

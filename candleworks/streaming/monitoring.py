@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candleworks import schemas
 from candleworks.functions import times
 from candleworks.functions.numbers import floor_divide
+from candleworks.scratch import materialize
 from candleworks.sources.tables import Table
 from candleworks.streaming.base import Ledger, StreamJob
 
@@ -42,7 +43,7 @@ class QualityMonitor(StreamJob):
         )
 
     def absorb(self, increment: DataFrame, token: str) -> None:
-        messages = self.ledger.look_up(increment)
+        messages = materialize(self.ledger.look_up(increment))
         additions = messages.groupBy(times.period_of("received_at", "hour").alias("hour_start")).agg(
             F.sum("copies").alias("row_count"),
             F.count_if("is_new").alias("messages"),
@@ -70,7 +71,7 @@ class FeedSessions(StreamJob):
         return stream.select("update_id", "received_at", "symbol", "event_ms").dropna()
 
     def absorb(self, increment: DataFrame, token: str) -> None:
-        messages = self.ledger.look_up(increment)
+        messages = materialize(self.ledger.look_up(increment))
         # Updates within one gap's length always share a session, so a busy symbol's messages
         # collapse to one stretch per such slot before they are put in order.
         slot = floor_divide(F.col("event_ms"), self.gap_minutes * 60_000)

@@ -8,6 +8,7 @@ from candleworks import schemas
 from candleworks.jobs import models
 from candleworks.jobs.quarantine import quarantine_table
 from candleworks.operators.candles import with_event_date
+from candleworks.scratch import materialize
 from candleworks.sources import payloads
 from candleworks.sources.tables import Table
 from candleworks.streaming.base import Ledger, StreamJob
@@ -33,12 +34,11 @@ class CandleIngest(StreamJob):
         return stream.drop("request_url")
 
     def absorb(self, increment: DataFrame, token: str) -> None:
-        responses = self.ledger.look_up(payloads.classify_candles(increment))
-        new = responses.where("is_new")
+        new = materialize(payloads.classify_candles(self.ledger.look_up(increment).where("is_new")))
         candles = payloads.parse_candles(new.where(payloads.accepted()), "response_id", "batch_id", "symbol")
         self.table.append(with_event_date(candles), token)
         self.quarantine.append(new.where(~payloads.accepted()), token)
-        self.ledger.record(responses, token)
+        self.ledger.record(new, token)
 
 
 class FactUpsert(StreamJob):

@@ -54,7 +54,7 @@ def test_versions_are_pruned_filtered_and_reduced_before_the_shuffle(spark, dirt
 
 def test_a_payload_is_parsed_and_validated_once(spark, dirty_dir):
     assert physical_plan(QUERIES["ticker_ingest"](spark, dirty_dir)).count("from_json") == 1
-    assert physical_plan(QUERIES["candle_ingest"](spark, dirty_dir)).count("RLIKE") == 1
+    assert physical_plan(QUERIES["kline_ingest"](spark, dirty_dir)).count("RLIKE") == 1
 
 
 def test_row_rules_of_a_suite_share_one_scan(spark, dirty_dir):
