@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candleworks.functions.core import named, record
@@ -14,6 +14,7 @@ from candleworks.functions.core import named, record
 DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch with k counters is off by less than this many times rows / k.
 FREQUENT_SKETCH_ERROR = 3.5
+MERGE_FAN_IN = 1000
 
 
 def estimate_percentiles(
@@ -46,7 +47,7 @@ def estimate_distinct(
         F.hll_sketch_agg(F.xxhash64(*columns, *map(F.isnull, columns)), DISTINCT_SKETCH_BITS).alias(name)
         for name, columns in counts.items()
     ]
-    per_group = df.groupBy(*group_by).agg(F.count("*").alias("row_count"), *sketches)
+    per_group = _in_merge_groups(df, group_by).agg(F.count("*").alias("row_count"), *sketches)
     return per_group.groupingSets([list(group_by), []], *group_by).agg(
         (F.grouping_id() > 0).alias("is_total"),
         F.sum("row_count").alias("row_count"),
@@ -66,18 +67,23 @@ def estimate_frequent_values(df: DataFrame, columns: Sequence[str], share: float
     cut = share - error
     candidates, counters = math.ceil(1 / (cut - error)) + 1, math.ceil(FREQUENT_SKETCH_ERROR / error)
     sketches = [
-        record(
-            column_name=name,
-            leaders=F.call_function(
-                "approx_top_k", named(name).cast("string"), F.lit(candidates), F.lit(counters)
-            ),
-        )
+        F.call_function("approx_top_k_accumulate", named(name).cast("string"), F.lit(counters)).alias(name)
         for name in columns
     ]
+    merged = F.call_function("approx_top_k_combine", F.col("_sketch"), F.lit(counters))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
-        df.agg(F.count("*").alias("_rows"), F.array(*sketches).alias("_sketches"))
-        .select("_rows", F.inline("_sketches"))
+        _in_merge_groups(df, [])
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .unpivot("_rows", [named(name) for name in columns], "column_name", "_sketch")
+        .groupBy("column_name")
+        .agg(F.sum("_rows").alias("_rows"), leaders.alias("leaders"))
         .select("_rows", "column_name", F.inline("leaders").alias("value", "count_estimate"))
         .where(F.col("value").isNotNull() & (F.col("count_estimate") >= cut * F.col("_rows")))
         .drop("_rows")
     )
+
+
+def _in_merge_groups(df: DataFrame, group_by: Sequence[str]) -> GroupedData:
+    """The first of two levels of merging, so that no task receives a sketch from every input split."""
+    return df.withColumn("_splits", F.floor(F.spark_partition_id() / MERGE_FAN_IN)).groupBy(*group_by, "_splits")

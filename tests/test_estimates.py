@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from candleworks.operators import sketches
 from candleworks.plans.transforms import enrichment, summaries
 from tests.support import assert_rows, rows_of, run_sql
 
@@ -61,6 +62,17 @@ def test_frequent_values_are_all_found_and_counted_closely(spark, data_dir):
         assert abs(estimate - counts[key]) <= 0.001 * len(rows)
 
 
+def test_sketches_keep_their_accuracy_over_two_levels_of_merging(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_FAN_IN", 4)
+    # Far more distinct values than the sketches have room for, and some splits without any row.
+    value = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 200 = 1 THEN -2 WHEN id % 10 <> 5 THEN id END AS x"
+    table = spark.range(400_000, numPartitions=20).where("id < 300000").selectExpr("0 AS key", value)
+    ((_, frequent, count),) = rows_of(sketches.estimate_frequent_values(table, ["x"], share=0.01))
+    assert frequent == "-1" and abs(count - 3000) <= 300
+    estimates = sketches.estimate_distinct(table, {"n": ["x"]}, ["key"])
+    assert [row.n for row in estimates.collect()] == pytest.approx([265_503] * 2, rel=0.03)
+
+
 def test_measure_transforms(spark, data_dir):
     transformed = enrichment.measure_transforms(spark, data_dir).toArrow()
     exact = """
