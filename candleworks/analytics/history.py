@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions import dates
+from candleworks.functions.core import record
 from candleworks.functions.fiscal import FiscalCalendar
 from candleworks.operators.candles import roll_up
 from candleworks.operators.smoothing import with_exponential_averages
@@ -46,9 +47,9 @@ def period_candles(candles: DataFrame, calendar: FiscalCalendar) -> DataFrame:
         "month": dates.month_start("event_date"),
         "fiscal_period": calendar.period_start("event_date"),
     }
+    grains = F.array(*[record(grain=grain, period_start=F.col(grain)) for grain in starts])
     # Each candle is shuffled once, before it is tripled.
-    periods = candles.repartition("symbol").withColumns(starts)
-    periods = periods.unpivot(candles.columns, list(starts), "grain", "period_start")
+    periods = candles.repartition("symbol").withColumns(starts).select("*", F.inline(grains))
     return periods.groupBy("symbol", "grain", "period_start").agg(
         F.count("*").alias("days"), *roll_up("event_date", "volume", "number_of_trades")
     )

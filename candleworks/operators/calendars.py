@@ -130,8 +130,8 @@ def fiscal_year_dates(days: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     closes the fiscal year before.
     """
     day = F.col("date_day")
-    years = days.agg(record(first=F.year(F.min(day)), last=F.year(F.max(day)))).scalar()
-    covered = calendar.closing_year(day).between(years["first"] + 1, years["last"])
+    first_year, last_year = map(F.lit, days.agg(F.year(F.min(day)), F.year(F.max(day))).first())
+    covered = calendar.closing_year(day).between(first_year + 1, last_year)
     return days.where(covered).select(
         day,
         calendar.year_number(day).alias("fiscal_year_number"),

@@ -35,13 +35,13 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fiscal_year_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fiscal years that end with December and cover the history."""
-    days = _history_days(spark, data_dir, margin_years=1)
+    days = materialize(_history_days(spark, data_dir, margin_years=1))
     return calendars.fiscal_year_dates(days, FiscalCalendar(year_end_month=12))
 
 
 def fiscal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 4-5-4 calendar, with years that end with January, that covers the history."""
-    days = _history_days(spark, data_dir, margin_years=1)
+    days = materialize(_history_days(spark, data_dir, margin_years=1))
     return calendars.fiscal_periods(days, FiscalCalendar(year_end_month=1))
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions import times
-from candleworks.functions.core import record
 from candleworks.operators.quantiles import exact_quantiles
 from candleworks.operators.ranking import top_per_group
 from candleworks.quality.rules import between
+from candleworks.scratch import materialize
 
 
 def quantile_outside(
@@ -30,10 +30,9 @@ def sigma_outliers(df: DataFrame, column: str, group_by: Sequence[str] = (), thr
     With ``group_by``, the values are the sums of the groups.
     """
     value = F.col(column)
-    values = df.groupBy(*group_by).agg(F.sum(value).alias(column)) if group_by else df
-    spread = values.agg(record(mean=F.avg(value), deviation=F.stddev_samp(value))).scalar()
-    scored = values.withColumn("sigma", F.try_divide(value - spread["mean"], spread["deviation"]))
-    return scored.where(F.abs("sigma") > threshold)
+    values = materialize(df.groupBy(*group_by).agg(F.sum(value).alias(column))) if group_by else df
+    mean, deviation = map(F.lit, values.agg(F.avg(value), F.stddev_samp(value)).first())
+    return values.withColumn("sigma", F.try_divide(value - mean, deviation)).where(F.abs("sigma") > threshold)
 
 
 def moving_anomalies(
