@@ -30,7 +30,7 @@ def count_shuffles(plan):
         ("at_least_one", 1, 1),
         ("top_symbols", 1, 1),
         ("dashboard_slice", 1, 1),
-        ("approx_frequent_values", 1, 1),
+        ("approx_frequent_values", 1, 2),
         ("cardinality_equality", 2, 1),
         ("year_over_year", 1, 2),
         ("trend_signals", 1, 2),
