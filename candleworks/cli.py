@@ -16,7 +16,7 @@ from candleworks.analytics.audits import drift
 from candleworks.analytics.visuals import Slicer
 from candleworks.jobs import batches, ingest, load, models, refresh
 from candleworks.jobs.dashboard import refresh_dashboard
-from candleworks.jobs.publish import AuditedFact
+from candleworks.jobs.publish import AuditedFact, AuditFailed
 from candleworks.jobs.quarantine import quarantine_table, validate_responses
 from candleworks.plans.catalog import all_queries
 from candleworks.quality.suite import Outcome, report_table, run_suite
@@ -121,7 +121,10 @@ def _refresh(spark: SparkSession, args: Arguments) -> dict:
 def _publish(spark: SparkSession, args: Arguments) -> dict:
     """Publish each candle's latest sound version, if the candidate passes its tests."""
     landed = refresh.Warehouse(spark, args.warehouse).landing.existing().read()
-    return {"rows_published": AuditedFact(spark, args.output).publish(landed)}
+    try:
+        return {"rows_published": AuditedFact(spark, args.output).publish(landed)}
+    except AuditFailed as failure:
+        return _check_summary(failure.audit)
 
 
 def _drift(spark: SparkSession, args: Arguments) -> dict:

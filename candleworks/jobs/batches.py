@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks import schemas
 from candleworks.operators.joins import lookup_join
-from candleworks.sources.tables import Draft, Table, empty_frame
+from candleworks.sources.tables import Draft, Snapshot, Table, empty_frame
 
 RAW_LAYOUTS = {
     "day": {"schema": schemas.HISTORY, "partition_by": "event_date"},
@@ -17,6 +19,7 @@ RAW_LAYOUTS = {
     },
 }
 
+_INDEX_FOLDER = "_index/batches"
 _INDEX = schemas.struct(batch_id=schemas.LONG, version=schemas.INT)
 
 
@@ -26,18 +29,18 @@ class HistoryTable(Table):
     So a job learns which batches are stored, and where, without opening years of history.
     """
 
-    def draft(self, rows: DataFrame) -> Draft:
+    def draft(self, rows: DataFrame, base: Snapshot | None = None) -> Draft:
         """Write the rows and their batch list, which are committed together."""
-        draft = super().draft(rows)
-        if draft.row_count:
-            batches = self.read_folders(draft.folders).select("batch_id").distinct()
-            batches.write.parquet(f"{self.path}/_index/batches/version={draft.version}")
-            return draft
-        return Draft(draft.version, [], 0)
+        draft = super().draft(rows, base)
+        if not draft.row_count:
+            return dataclasses.replace(draft, folders=[])
+        batches = self.read_folders(draft.folders).select("batch_id").distinct()
+        batches.write.parquet(f"{self.path}/{_INDEX_FOLDER}/version={draft.version}")
+        return draft
 
     def batches(self) -> DataFrame:
         """Each stored ``batch_id`` with the ``version`` of the table that added it."""
-        index = f"{self.path}/_index/batches"
+        index = f"{self.path}/{_INDEX_FOLDER}"
         paths = {f"{index}/{_version_folder(folder)}" for folder in self.snapshot().folders}
         if not paths:
             return empty_frame(self.spark, _INDEX)

@@ -9,7 +9,7 @@ from candleworks import schemas
 from candleworks.jobs.models import NOT_NULL_TESTS
 from candleworks.operators.candles import current_candles
 from candleworks.quality import rules
-from candleworks.quality.suite import Check, report_table, run_suite
+from candleworks.quality.suite import Check, Outcome, report_table, run_suite
 from candleworks.sources.tables import Table
 
 FAULTY_ROWS = schemas.struct(**schemas.HISTORY_TYPES, reason=schemas.STRING)
@@ -19,6 +19,10 @@ CANDIDATE_TESTS = (*NOT_NULL_TESTS, {"check": "unique_combination", "columns": s
 class AuditFailed(RuntimeError):
     """The candidate failed a test, so the published table was left as it was."""
 
+    def __init__(self, audit: Outcome):
+        super().__init__(f"The candidate failed {audit.failures} tests")
+        self.audit = audit
+
 
 class AuditedFact:
     """The published table, with its quarantine and its latest test report, in one folder."""
@@ -42,7 +46,7 @@ class AuditedFact:
         written = self.published.read_folders(candidate.folders)
         audit = run_suite({"candidate": written}, {"candidate": tests}, self.audit_results)
         if not audit.passed:
-            raise AuditFailed(f"{audit.failures} tests failed; see {self.audit_results.path}")
+            raise AuditFailed(audit)
         self.published.commit(candidate)
         return candidate.row_count
 

@@ -45,7 +45,7 @@ class SlicedOrder:
         self._key = F.struct(*[part.alias(f"part_{position}") for position, part in enumerate(parts)])
 
         fences = _draw_fences(df.select(self._key.alias("key")), rows_per_slice or ROWS_PER_SLICE)
-        # The round trip through Arrow fixes the random draw without converting any value.
+        # Fetching the fences fixes them for all later stages; Arrow does so without converting any value.
         fetched = fences.toArrow()
         self.fence_count = len(fetched["fences"][0])
         self._fences = df.sparkSession.createDataFrame(fetched, fences.schema).scalar()
@@ -101,8 +101,8 @@ def _draw_fences(keys: DataFrame, rows_per_slice: int) -> DataFrame:
     seats = DRAWS_PER_FENCE * min(MAX_FENCES, SLICES_PER_PARTITION * shuffle_partitions(keys.sparkSession))
     drawn = (
         keys.sample(min(1.0, DRAWS_PER_FENCE / rows_per_slice), seed=0)
-        .withColumn("ticket", F.rand() * seats)
-        .groupBy(F.floor("ticket"))
+        .withColumn("ticket", F.xxhash64("key"))
+        .groupBy(F.pmod("ticket", F.lit(seats)))
         .agg(F.max_by("key", "ticket").alias("key"))
     )
     in_order = F.sort_array(F.collect_set("key"))

@@ -42,8 +42,9 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet part of the table."""
+    """Rows that are written but not yet committed. They can only follow the version ``based_on``."""
 
+    based_on: int
     version: int
     folders: list[str]
     row_count: int
@@ -135,7 +136,7 @@ class Table:
         current = self.snapshot()
         if token is not None and token == current.token:
             return 0
-        draft = self.draft(rows)
+        draft = self.draft(rows, current)
         if draft.row_count:
             self.commit(draft, keep=current.folders, token=token)
         return draft.row_count
@@ -161,21 +162,24 @@ class Table:
         if token is not None and token == current.token:
             return 0
         touched = self._folders_touched(current, changes)
-        draft = self.draft(combine(self.read_folders(touched), changes))
+        draft = self.draft(combine(self.read_folders(touched), changes), current)
         self.commit(draft, keep=sorted(set(current.folders) - set(touched)), token=token)
         return draft.row_count
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write rows to a new folder that no reader of the table sees yet."""
+    def draft(self, rows: DataFrame, base: Snapshot | None = None) -> Draft:
+        """Write rows, meant to follow ``base`` or the current state, to a folder that no reader sees yet."""
+        based_on = (base or self.snapshot()).version
         taken = [int(name.removeprefix("version=")) for name in self._version_folders()]
-        version = max([self.snapshot().version, *taken]) + 1
+        version = max([based_on, *taken]) + 1
         folder = f"version={version}"
         write = self._write_partitioned if self.partition_by else self._write
         row_count = write(self._conform(rows), folder)
-        return Draft(version, self._data_folders(folder), row_count)
+        return Draft(based_on, version, self._data_folders(folder), row_count)
 
     def commit(self, draft: Draft, keep: Iterable[str] = (), token: str | None = None) -> None:
         """Make the draft, together with the folders in ``keep``, the current state."""
+        if self.snapshot().version != draft.based_on:
+            raise RuntimeError(f"Another writer changed {self.path} during this write")
         snapshot = Snapshot(draft.version, [*keep, *draft.folders], token)
         if len({folder.partition("/")[2].partition("=")[0] for folder in snapshot.folders}) > 1:
             raise ValueError(f"{self.path} was not created with the partitioning {self.partition_by}")

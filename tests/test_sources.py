@@ -96,6 +96,16 @@ def test_unfinished_writes_stay_invisible(spark, table):
     assert_rows(table.read(), [("kept", None, 1)])
 
 
+def test_a_write_that_was_overtaken_does_not_undo_the_other(spark, table):
+    def combine_while_another_writes(stored, changes):
+        table.append(frame(spark, DAYS, [("faster", TUESDAY, 1)]))
+        return changes
+
+    with pytest.raises(RuntimeError, match="Another writer"):
+        table.merge(frame(spark, DAYS, [("slower", MONDAY, 1)]), combine_while_another_writes)
+    assert_rows(table.read(), [("faster", TUESDAY, 1)])
+
+
 def test_a_table_keeps_its_partitioning(spark, table):
     rows = frame(spark, DAYS, [("a", MONDAY, 1)])
     table.append(rows)
