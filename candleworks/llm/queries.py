@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.llm.columns import fold
+from candleworks.llm.decontamination import BenchmarkIndex
 from candleworks.llm.inputs import read_table
 from candleworks.llm.language import train_language_model
+from candleworks.llm.license_templates import BASE_PHRASES, NOTICES
+from candleworks.llm.licenses import LicenseIndex
+from candleworks.llm.markov import labelled_samples, train_randomness_model
 from candleworks.llm.packing import pack_best_fit
 from candleworks.llm.quality import MIN_SCORE, train_quality_model
+from candleworks.llm.secret_scan import PATTERN_KINDS, SecretScanner
+from candleworks.llm.sentence_spans import SentenceSpans
+from candleworks.llm.simhash import SimHash
+from candleworks.llm.spotsigs import SpotSigs
 from candleworks.llm.tokens import token_pieces
+from candleworks.llm.urls import ALLOW, BLOCK, UrlRule, content_outcomes, judge_urls
+
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +49,75 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away benchmark items, and which."""
+    documents = read_table(spark, data_dir, "documents")
+    return BenchmarkIndex(documents, read_table(spark, data_dir, "benchmark")).report(documents)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"))
     return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares; those named by a base phrase are also counted and located."""
+    documents = read_table(spark, data_dir, "documents")
+    scanned = LicenseIndex(documents, BASE_PHRASES + NOTICES).scan(documents)
+
+    def listed(labels: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scanned.withColumn("base", F.filter("matches", lambda match: match["template"] < len(BASE_PHRASES))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        listed("base.label").alias("base_labels"),
+        listed("matches.label").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by a similarity of 0.8 between sets of spot signatures."""
+    return SpotSigs().near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that have occurred before, and how much was removed."""
+    return SentenceSpans().remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page: by rule, or else by how the content of its host's pages has turned out."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, content_outcomes(pages), URL_RULES)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the least id among its near copies."""
+    groups = SimHash().groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets; those found by pattern are also counted and digested."""
+    documents = read_table(spark, data_dir, "documents")
+    scanner = SecretScanner(train_randomness_model(labelled_samples(documents)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    return scanner.scan(documents).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
