@@ -73,6 +73,31 @@ def year_over_year(candles: DataFrame) -> DataFrame:
     return compared.withColumn("weekday_ratio", F.try_divide("quote_asset_volume", "same_weekday_volume"))
 
 
+def price_movements(candles: DataFrame, volatility_days: int = 30) -> DataFrame:
+    """For each candle with a plausible close: its return, recent volatility and fall from the peak so far.
+
+    A close is plausible if it is above 0 and not above the high. ``daily_return`` needs such a close
+    on the very day before. ``volatility`` is the sample deviation of the returns in the last
+    ``volatility_days`` calendar days, and ``drawdown`` the loss against ``peak_close``.
+    """
+    series = Window.partitionBy("symbol").orderBy("_day")
+    close = F.col("close")
+    close_yesterday = F.when(F.lag("_day").over(series) == F.col("_day") - 1, F.lag(close).over(series))
+    moves = (
+        candles.where((close > 0) & (close <= F.col("high")))
+        .withColumn("_day", F.unix_date("event_date"))
+        .withColumns({"daily_return": close / close_yesterday - 1, "peak_close": F.max(close).over(series)})
+    )
+    return moves.select(
+        "symbol",
+        "event_date",
+        "daily_return",
+        F.stddev_samp("daily_return").over(series.rangeBetween(1 - volatility_days, 0)).alias("volatility"),
+        "peak_close",
+        (close / F.col("peak_close") - 1).alias("drawdown"),
+    )
+
+
 def trend_signals(
     candles: DataFrame, fast_span: int = 12, slow_span: int = 26, dead_band: float = 0.001
 ) -> DataFrame:

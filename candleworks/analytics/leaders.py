@@ -7,29 +7,33 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.dates import month_start
 from candleworks.functions.numbers import stable_sum
+from candleworks.operators.joins import lookup_join
+from candleworks.operators.ordering import SlicedOrder
 from candleworks.operators.ranking import top_per_group
 from candleworks.scratch import materialize
 
-MAX_MONTHLY_LEADERS = 100
-
 
 def monthly_dominance(candles: DataFrame, n: int = 10) -> DataFrame:
     """Each month's ``n`` leaders by traded value, with their ``share`` of the month.
 
     ``previous_place`` is a leader's place among all symbols in the month before, however low.
     """
-    if n > MAX_MONTHLY_LEADERS:
-        raise ValueError(f"The report is for at most {MAX_MONTHLY_LEADERS} leaders a month")
     volume = F.col("quote_volume")
     monthly = candles.groupBy(month_start("event_date").alias("month_start"), "symbol")
     totals = materialize(monthly.agg(stable_sum("quote_asset_volume").alias("quote_volume")).where(volume.isNotNull()))
 
-    # All that is broadcast from here on has at most n rows for each calendar month.
-    leaders = materialize(top_per_group(totals, ["month_start"], [volume.desc(), "symbol"], n))
+    # Every symbol gets its place, slice by slice, so no month is sorted in one task. NaN is the greatest.
+    placed = SlicedOrder(totals, ["month_start"], [~F.isnan(volume), -volume, "symbol"]).with_position(totals, "place")
+    months = Window.partitionBy("symbol").orderBy("month_start")
+    follows_on = F.add_months(F.lag("month_start").over(months), 1) == F.col("month_start")
+    leaders = (
+        placed.withColumn("place", F.col("place").cast("int"))
+        .withColumn("previous_place", F.when(follows_on, F.lag("place").over(months)))
+        .where(F.col("place") <= n)
+    )
     markets = totals.groupBy("month_start").agg(F.sum(volume).alias("market"))
     return (
-        leaders.join(F.broadcast(markets), "month_start")
-        .join(F.broadcast(_previous_places(leaders, totals)), ["month_start", "symbol"], "left")
+        lookup_join(leaders, markets, ["month_start"])
         .withColumn("share", F.try_divide(volume, "market"))
         .select("month_start", "symbol", "place", "quote_volume", "share", "previous_place")
     )
@@ -53,23 +57,3 @@ def leader_spells(candles: DataFrame, n: int = 50, quote_asset: str = "USDT") ->
         )
         .drop("_spell")
     )
-
-
-def _previous_places(leaders: DataFrame, totals: DataFrame) -> DataFrame:
-    """Count the symbols that did at least as well, which spares sorting a whole month in one task."""
-    before = totals.select(
-        F.add_months("month_start", 1).alias("month_start"),
-        F.col("symbol").alias("rival"),
-        F.col("quote_volume").alias("rival_volume"),
-    )
-    own = before.toDF("month_start", "symbol", "own_volume").join(
-        F.broadcast(leaders), ["month_start", "symbol"], "semi"
-    )
-    rival, mine = F.col("rival_volume"), F.col("own_volume")
-    not_behind = (rival > mine) | ((rival == mine) & (F.col("rival") <= F.col("symbol")))
-    return (
-        before.join(F.broadcast(own), "month_start")
-        .where(not_behind)
-        .groupBy("month_start", "symbol")
-        .agg(F.count("*").cast("int").alias("previous_place"))
-    )

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.functions.core import all_of
+from candleworks.functions.core import all_of, record
 from candleworks.functions.numbers import is_finite, zero_if_null
 from candleworks.scratch import materialize
 
 FEATURES = ("log_turnover", "log_range", "log_trade_value")
-MAX_STARTS = 3
-MAX_ITERATIONS = 200
-# The fit ends once no centre moves by this many standard deviations.
-CENTRE_TOLERANCE = 1e-3
+# The share of symbols that must be nearest to the mean of their own segment.
+SETTLED_SHARE = 0.995
+# MLlib's k-means gives the first centres, after this many iterations at most.
+WARM_UP_ITERATIONS = 20
 SEEDING_STEPS = 5
 # A smaller deviation is rounding noise on a constant feature.
 MIN_DEVIATION = 1e-12
@@ -31,7 +31,11 @@ def symbol_profiles(candles: DataFrame) -> DataFrame:
 
 
 def segment_symbols(candles: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
-    """The ``symbol_profiles`` with a ``segment`` from 0, by k-means on the standardized features."""
+    """The ``symbol_profiles`` with a ``segment`` from 0, by k-means on the standardized features.
+
+    All segments occur if there are that many distinct profiles, and ``SETTLED_SHARE`` of the symbols
+    are nearest to their own segment's mean. The fit goes on until both hold.
+    """
     profiles = materialize(symbol_profiles(candles))
     finite = [F.when(is_finite(name), F.col(name)) for name in FEATURES]
     spreads = profiles.agg(*[F.struct(F.avg(value), F.stddev_samp(value)) for value in finite]).first()
@@ -42,17 +46,38 @@ def segment_symbols(candles: DataFrame, segments: int = 4, seed: int = 0) -> Dat
     ]
     if not standardized:
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-    return _fit(points, segments, seed).transform(points).drop("features")
-
-
-def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """An unlucky start can leave a segment empty; then another one is tried."""
-    clustering = KMeans(
-        k=segments, predictionCol="segment", maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, initSteps=SEEDING_STEPS
-    )
-    for start in range(MAX_STARTS):
-        model = clustering.setSeed(seed + start).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model
+    points = profiles.withColumn("_point", F.array(*standardized))
+    clustering = KMeans(k=segments, seed=seed, maxIter=WARM_UP_ITERATIONS, initSteps=SEEDING_STEPS)
+    model = clustering.fit(points.select(array_to_vector("_point").alias("features")))
+    centres = _settle(points, [centre.tolist() for centre in model.clusterCenters()], segments)
+    return points.withColumn("segment", _nearest(centres)["segment"]).drop("_point")
+
+
+def _settle(points: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
+    """Move centres to their means, and give an empty segment the worst served point, until all is well.
+
+    Each step lowers the sum of squared distances, so the steps come to an end.
+    """
+    mean = F.array(*(F.avg(F.col("_point")[axis]) for axis in range(len(centres[0]))))
+    possible = points.select("_point").distinct().limit(segments).count()
+    tried = []
+    while centres not in tried:
+        tried.append(centres)
+        own = _nearest(centres)["segment"]
+        means = [centre for _, centre in sorted(points.groupBy(own).agg(mean).collect())]
+        if len(means) < possible:
+            means.append(points.agg(F.max_by("_point", _nearest(means)["distance"])).first()[0])
+        elif points.agg(F.avg((own == _nearest(means)["segment"]).cast("int"))).first()[0] >= SETTLED_SHARE:
+            return centres
+        centres = means
+    raise RuntimeError(f"The profiles are too close together to settle into {segments} segments")
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` to the nearest centre and its number, ``segment``. Ties go to the first."""
+
+    def option(number: int, centre: list[float]) -> Column:
+        distance = sum((F.col("_point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+        return record(distance=distance, segment=number)
+
+    return F.array_min(F.array(*(option(*numbered) for numbered in enumerate(centres))))

@@ -32,20 +32,19 @@ class Slicer:
         """True for the chosen candles. Candles without a symbol or a date are never chosen."""
         day, symbol = F.col("event_date"), F.col("symbol")
         chosen_symbol = symbol.isin(*self.symbols) if self.symbols else symbol.isNotNull()
-        return chosen_symbol & day.isNotNull() & self._overlaps(day, day)
+        chosen_month = F.month(day).isin(*self.months) if self.months else day.isNotNull()
+        return chosen_symbol & chosen_month & self._overlaps(day, day)
 
     def apply(self, candles: DataFrame) -> DataFrame:
-        """The chosen candles. From the stored fact table, only the chosen months are read."""
-        if "event_month" in candles.columns:
-            candles = candles.where(self._overlaps(F.col("event_month"), F.last_day("event_month")))
+        """The chosen candles. From the stored fact table, only the chosen years are read."""
+        if "event_year" in candles.columns:
+            candles = candles.where(self._overlaps(F.col("event_year"), F.last_day(F.add_months("event_year", 11))))
         return candles.where(self.condition())
 
     def _overlaps(self, first: Column, last: Column) -> Column:
         # Years become date ranges, which Parquet statistics can answer.
         years = [(last >= dt.date(year, 1, 1)) & (first <= dt.date(year, 12, 31)) for year in self.years]
         conditions = [any_of(years)] if years else []
-        if self.months:
-            conditions.append(F.month(first).isin(*self.months))
         if self.start:
             conditions.append(last >= self.start)
         if self.end:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import datetime as dt
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -14,26 +16,29 @@ from pyspark.sql.types import StructType
 
 from candleworks.analytics.audits import drift
 from candleworks.analytics.visuals import Slicer
-from candleworks.jobs import batches, ingest, load, models, refresh
+from candleworks.jobs import batches, ingest, load, models, refresh, versions
 from candleworks.jobs.dashboard import refresh_dashboard
 from candleworks.jobs.publish import AuditedFact, AuditFailed
 from candleworks.jobs.quarantine import quarantine_table, validate_responses
+from candleworks.jobs.repair import repair_warehouse
 from candleworks.plans.catalog import all_queries
-from candleworks.quality.suite import Outcome, report_table, run_suite
+from candleworks.quality.suite import Declaration, Outcome, grade_groups, report_table, run_suite
+from candleworks.schemas import SYMBOL_BUCKETS
 from candleworks.session import build_session
 from candleworks.sources.csv_files import load_seed
 from candleworks.sources.inputs import read_responses
 from candleworks.sources.tables import Table, read_path
 from candleworks.streaming.base import FILES_PER_INCREMENT
 from candleworks.streaming.monitoring import FeedSessions, QualityMonitor
-from candleworks.streaming.prices import DailyCandles, LatestPrices
-from candleworks.streaming.warehouse import CandleIngest, FactUpsert
+from candleworks.streaming.prices import STATE_PARTITIONS, DailyCandles, LatestPrices
+from candleworks.streaming.warehouse import CandleIngest, FactUpsert, WarehouseRefresh
 
 Arguments = argparse.Namespace
 
 STREAM_JOBS = {
     "candle-ingest": CandleIngest,
     "fact-upsert": FactUpsert,
+    "warehouse-refresh": WarehouseRefresh,
     "latest-prices": LatestPrices,
     "daily-candles": DailyCandles,
     "quality-monitor": QualityMonitor,
@@ -70,7 +75,7 @@ def _export(spark: SparkSession, args: Arguments) -> dict:
     """Export the candles of each batch's top pairs as CSV."""
     export, quarantine = ingest.export_table(spark, args.output), quarantine_table(spark, args.quarantine)
     saved = ingest.export_candles(*read_responses(spark, args.input), export, quarantine, args.pairs)
-    return {"rows_saved": saved, "folder": f"{export.path}/{export.snapshot().folders[0]}"}
+    return {"rows_saved": saved, "folder": export.folder}
 
 
 def _validate(spark: SparkSession, args: Arguments) -> dict:
@@ -81,10 +86,12 @@ def _validate(spark: SparkSession, args: Arguments) -> dict:
 
 def _load(spark: SparkSession, args: Arguments) -> dict:
     """Load the batches that a landing table lacks from a raw table or Parquet data."""
-    source = read_path(spark, args.source)
     if args.in_catalog:
-        return {"rows_loaded": load.load_into_catalog(source, args.table)}
-    return {"rows_loaded": load.load_batches(source, batches.landing_table(spark, args.table))}
+        return {"rows_loaded": load.load_into_catalog(read_path(spark, args.source), args.table)}
+    raw, landing = batches.raw_table(spark, args.source), batches.landing_table(spark, args.table)
+    if raw.snapshot().layout == raw.partition_by:
+        return {"rows_loaded": load.load_from_raw(raw, landing)}
+    return {"rows_loaded": load.load_batches(read_path(spark, args.source), landing)}
 
 
 def _seed(spark: SparkSession, args: Arguments) -> dict:
@@ -94,30 +101,50 @@ def _seed(spark: SparkSession, args: Arguments) -> dict:
 
 def _build(spark: SparkSession, args: Arguments) -> dict:
     """Rebuild the staging table and merge new loads into the fact table."""
-    warehouse = refresh.Warehouse(spark, args.warehouse)
+    warehouse = refresh.Warehouse(spark, args.warehouse, buckets=args.buckets)
     written = models.build_models(warehouse.landing.existing(), warehouse.staging, warehouse.fact)
     return {"fact_rows_written": written}
 
 
 def _test(spark: SparkSession, args: Arguments) -> dict:
-    """Run the not-null tests on the staging and fact tables."""
+    """Run the tests on the staging and fact tables."""
     warehouse = refresh.Warehouse(spark, args.warehouse)
-    return _check_summary(models.check_models(warehouse.staging, warehouse.fact, warehouse.test_results))
+    return _check_summary(models.check_models(warehouse.staging, warehouse.fact, warehouse.test_results, args.tests))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> dict:
     """Run the daily job: ingest, load, build and test."""
     results = refresh.refresh(
-        refresh.Warehouse(spark, args.warehouse, args.raw_grain),
+        refresh.Warehouse(spark, args.warehouse, args.raw_grain, args.buckets),
         *read_responses(spark, args.input),
         run_id=args.run_id,
         pairs=args.pairs,
         last_step=args.last_step,
         retry_delay=args.retry_delay,
+        tests=args.tests,
     )
     return {"failed_checks": results.pop("test", 0), "rows_written": results}
 
 
+def _repair(spark: SparkSession, args: Arguments) -> dict:
+    """Reload the batches whose warehouse copy differs from the raw table, and correct the fact table."""
+    warehouse = refresh.Warehouse(spark, args.warehouse)
+    warehouse.raw.existing()
+    return {"batches": dict(sorted(repair_warehouse(warehouse).groupBy("action").count().collect()))}
+
+
+def _compact(spark: SparkSession, args: Arguments) -> dict:
+    """Store each date of a raw table together, and list the folders that are then unused."""
+    raw = batches.raw_table(spark, args.table).existing()
+    return {**dataclasses.asdict(raw.compact()), "unused_folders": raw.unused_folders()}
+
+
+def _versions(spark: SparkSession, args: Arguments) -> dict:
+    """Bring the history of all candle versions up to date with a raw table."""
+    raw = batches.raw_table(spark, args.table).existing()
+    return {"rows_written": versions.follow_raw(raw, versions.versions_table(spark, args.output, args.buckets))}
+
+
 def _publish(spark: SparkSession, args: Arguments) -> dict:
     """Publish each candle's latest sound version, if the candidate passes its tests."""
     landed = refresh.Warehouse(spark, args.warehouse).landing.existing().read()
@@ -129,7 +156,7 @@ def _publish(spark: SparkSession, args: Arguments) -> dict:
 
 def _drift(spark: SparkSession, args: Arguments) -> dict:
     """Store the candles of a raw table that were added or restated since its audit pin."""
-    raw = batches.raw_table(spark, args.table, args.raw_grain)
+    raw = batches.raw_table(spark, args.table)
     changes = drift(raw.read(ingest.AUDIT_PIN), raw.read_between(raw.pinned(ingest.AUDIT_PIN), raw.snapshot()))
     return {"candles_changed": Table(spark, args.output, changes.schema).replace(changes)}
 
@@ -146,13 +173,18 @@ def _check(spark: SparkSession, args: Arguments) -> dict:
     """Run the suite of checks that a JSON file declares."""
     locations = (entry.split("=", 1) for entry in args.tables)
     tables = {name: read_path(spark, path) for name, path in locations}
-    declaration = json.loads(args.suite.read_text(encoding="utf-8"))
-    return _check_summary(run_suite(tables, declaration, report_table(spark, args.output)))
+    return _check_summary(run_suite(tables, args.suite, report_table(spark, args.output)))
+
+
+def _grade(spark: SparkSession, args: Arguments) -> dict:
+    """Run the list of checks that a JSON file declares on each batch, or other group, of a table."""
+    return {"failed_checks": grade_groups(read_path(spark, args.table), args.by, args.checks, args.output).failures}
 
 
 def _stream(spark: SparkSession, args: Arguments) -> dict:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    job = STREAM_JOBS[args.job](spark, args.output)
+    kind, sizes = STREAM_JOBS[args.job], {"buckets": args.buckets, "state_partitions": args.state_partitions}
+    job = kind(spark, args.output, **{name: sizes[name] for name in sizes.keys() & inspect.signature(kind).parameters})
     job.start(job.read_inbox(args.source, args.files_per_increment), args.every).awaitTermination()
     return {"table": job.table.path, "version": job.table.snapshot().version}
 
@@ -169,8 +201,13 @@ def _unused(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _check_summary(outcome: Outcome) -> dict:
-    failed = outcome.rows.where("NOT passed").drop("passed").collect()
-    return {"failed_checks": outcome.failures, "failed": [row.asDict() for row in failed]}
+    found = [row.asDict() for row in outcome.rows.drop("passed").collect()]
+    failed, warned = ([check for check in found if check["status"] == status] for status in ("error", "warn"))
+    return {"failed_checks": outcome.failures, "failed": failed, **({"warned": warned} if warned else {})}
+
+
+def _json_file(path: str) -> Declaration:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
 def _location(text: str) -> str:
@@ -193,8 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     exporting = command(_export, "input", "output", "quarantine")
     loading = command(_load, "source", "table")
     loading.add_argument("--in-catalog", action="store_true", help="--table names a catalog table")
-    command(_build, "warehouse")
-    command(_test, "warehouse")
+    building, testing = command(_build, "warehouse"), command(_test, "warehouse")
 
     daily = command(_refresh, "input", "warehouse")
     daily.add_argument("--run-id", help="give the same id again to resume a stopped run")
@@ -202,8 +238,13 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
     for options in (ingesting, exporting, daily):
         options.add_argument("--pairs", type=int, default=ingest.DEFAULT_PAIRS, help="pairs to take per batch")
-    for options in (ingesting, daily, command(_drift, "table", "output")):
-        options.add_argument("--raw-grain", choices=batches.RAW_LAYOUTS, default="day", help="raw partition size")
+    for options in (ingesting, daily):
+        options.add_argument("--raw-grain", choices=batches.RAW_LAYOUTS, default="day", help="of a new raw table")
+    for options in (testing, daily):
+        options.add_argument("--tests", type=_json_file, default=models.MODEL_TESTS, help="JSON file with a suite")
+    command(_drift, "table", "output")
+    command(_repair, "warehouse")
+    command(_compact, "table")
 
     dashboard = command(_dashboard, "warehouse", "output")
     for slicer, kind in (("--year", int), ("--month", int), ("--symbol", str)):
@@ -212,13 +253,20 @@ def _parser() -> argparse.ArgumentParser:
         dashboard.add_argument(bound, type=dt.date.fromisoformat, help="ISO date, included")
 
     check = command(_check, "output")
-    check.add_argument("--suite", type=Path, required=True, help="JSON file with the declaration")
+    check.add_argument("--suite", type=_json_file, required=True, help="JSON file with the declaration")
     check.add_argument("--tables", nargs="+", required=True, metavar="NAME=LOCATION")
 
+    grade = command(_grade, "table", "output")
+    grade.add_argument("--checks", type=_json_file, required=True, help="JSON file with a list of checks")
+    grade.add_argument("--by", nargs="+", default=["batch_id"], metavar="COLUMN")
+
     stream = command(_stream, "source", "output")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
     stream.add_argument("--files-per-increment", type=int, default=FILES_PER_INCREMENT)
+    stream.add_argument("--state-partitions", type=int, default=STATE_PARTITIONS, help="of a new price board")
+    for options in (building, daily, stream, command(_versions, "table", "output")):
+        options.add_argument("--buckets", type=int, default=SYMBOL_BUCKETS, help="symbol buckets of new tables")
 
     query = command(_query, "input", "output")
     query.add_argument("name", choices=all_queries(), metavar="name")

@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candleworks import schemas
 from candleworks.operators.joins import lookup_join
 from candleworks.sources.tables import Draft, Snapshot, Table, empty_frame
 
+# A stream adds a batch piece by piece. Its rows name their response and the version that added them.
+_STREAM_TYPES = {"response_id": schemas.LONG, "streamed_in": schemas.INT}
+_RAW_TYPES = {**schemas.HISTORY_TYPES, **_STREAM_TYPES}
 RAW_LAYOUTS = {
-    "day": {"schema": schemas.HISTORY, "partition_by": "event_date"},
+    "day": {"schema": schemas.struct(**_RAW_TYPES), "partition_by": {"event_date": "event_date"}},
     "month": {
-        "schema": schemas.struct(**schemas.HISTORY_TYPES, event_month=schemas.DATE),
-        "partition_by": "event_month",
-        "partition_value": schemas.EVENT_MONTH,
+        "schema": schemas.struct(**_RAW_TYPES, event_month=schemas.DATE),
+        "partition_by": {"event_month": schemas.EVENT_MONTH},
     },
 }
+# Jobs that append gather a partition once it is spread over this many writes.
+MAX_WRITES_PER_PARTITION = 16
 
 _INDEX_FOLDER = "_index/batches"
-_INDEX = schemas.struct(batch_id=schemas.LONG, version=schemas.INT)
+_INDEX = schemas.struct(batch_id=schemas.LONG, streamed_in=schemas.INT, version=schemas.INT)
 
 
 class HistoryTable(Table):
@@ -29,19 +35,23 @@ class HistoryTable(Table):
     So a job learns which batches are stored, and where, without opening years of history.
     """
 
-    def draft(self, rows: DataFrame, base: Snapshot | None = None) -> Draft:
-        """Write the rows and their batch list, which are committed together."""
-        draft = super().draft(rows, base)
+    def draft(self, rows: DataFrame, base: Snapshot | None = None, batches: DataFrame | None = None) -> Draft:
+        """Write the rows and their batch list, which are committed together.
+
+        A writer that knows its ``batches`` spares the table reading them back from the new files.
+        """
+        draft = super().draft(_with_stream_columns(rows), base)
         if not draft.row_count:
             return dataclasses.replace(draft, folders=[])
-        batches = self.read_folders(draft.folders).select("batch_id").distinct()
-        batches.write.parquet(f"{self.path}/{_INDEX_FOLDER}/version={draft.version}")
+        listed = _with_stream_columns(self.read_folders(draft.folders) if batches is None else batches)
+        index = listed.groupBy("batch_id").agg(F.max("streamed_in").alias("streamed_in"))
+        index.write.parquet(f"{self.path}/{_INDEX_FOLDER}/version={draft.version}")
         return draft
 
-    def batches(self) -> DataFrame:
-        """Each stored ``batch_id`` with the ``version`` of the table that added it."""
+    def batches(self, state: Snapshot | None = None) -> DataFrame:
+        """Each stored ``batch_id`` with a ``version`` that holds rows of it, and their latest ``streamed_in``."""
         index = f"{self.path}/{_INDEX_FOLDER}"
-        paths = {f"{index}/{_version_folder(folder)}" for folder in self.snapshot().folders}
+        paths = {f"{index}/{_version_folder(folder)}" for folder in (state or self.snapshot()).folders}
         if not paths:
             return empty_frame(self.spark, _INDEX)
         return self.spark.read.schema(_INDEX).option("basePath", index).parquet(*paths)
@@ -52,20 +62,27 @@ class HistoryTable(Table):
             return rows
         return lookup_join(rows, self.batches().select("batch_id").distinct(), ["batch_id"], "anti")
 
-    def read_ahead_of(self, other: HistoryTable) -> DataFrame:
-        """The rows of those writes that hold a batch which the other table lacks."""
-        lacking = self.batches().join(other.batches(), "batch_id", "anti")
-        wanted = {f"version={row.version}" for row in lacking.select("version").distinct().collect()}
-        return self.read_folders(f for f in self.snapshot().folders if _version_folder(f) in wanted)
+    def replace_batches(self, batches: DataFrame, source: DataFrame, tokens: Iterable[str] = ()) -> int:
+        """Give the distinct ``batches`` exactly the source's rows, rewriting only the writes that hold any."""
+        current = self.snapshot()
+        holding = folders_of(current, self.batches(current).join(batches, "batch_id", "semi"))
+        fresh = lookup_join(source, batches, ["batch_id"], "semi")
+
+        def exchange(stored: DataFrame) -> DataFrame:
+            return lookup_join(stored, batches, ["batch_id"], "anti").unionByName(fresh)
+
+        return self.rewrite(current, holding, exchange, tokens)
 
 
 def raw_table(spark: SparkSession, path: str, grain: str = "day") -> HistoryTable:
     """The lake's history, in which every row has a symbol and a date.
 
     It is partitioned by ``day``, or by ``month`` where few collectors would leave tiny daily files.
-    Always open a table with the grain that it was created with.
+    An existing table keeps the grain that it was created with.
     """
-    return HistoryTable(spark, path, required=schemas.CANDLE_KEY, **RAW_LAYOUTS[grain])
+    stored = Table(spark, path, schemas.HISTORY).snapshot().layout
+    layout = next((known for known in RAW_LAYOUTS.values() if known["partition_by"] == stored), RAW_LAYOUTS[grain])
+    return HistoryTable(spark, path, required=schemas.CANDLE_KEY, **layout)
 
 
 def landing_table(spark: SparkSession, path: str) -> HistoryTable:
@@ -73,5 +90,16 @@ def landing_table(spark: SparkSession, path: str) -> HistoryTable:
     return HistoryTable(spark, path, schemas.HISTORY)
 
 
+def folders_of(state: Snapshot, entries: DataFrame) -> list[str]:
+    """The folders of those writes that some entries of ``HistoryTable.batches`` point to."""
+    wanted = {f"version={row.version}" for row in entries.select("version").distinct().collect()}
+    return [folder for folder in state.folders if _version_folder(folder) in wanted]
+
+
+def _with_stream_columns(rows: DataFrame) -> DataFrame:
+    absent = {name: F.lit(None).cast(kind) for name, kind in _STREAM_TYPES.items() if name not in rows.columns}
+    return rows.withColumns(absent)
+
+
 def _version_folder(folder: str) -> str:
     return folder.partition("/")[0]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candleworks.analytics import visuals
-from candleworks.sources.tables import Table
+from candleworks.sources.tables import Draft, Table, partition_of
 
 
 def refresh_dashboard(
@@ -13,11 +14,20 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """Replace the four tables in ``folder`` and return them by name, as stored.
 
-    Nothing is committed until all four are written, so a failed computation leaves the last refresh.
+    One commit makes all four current, so a refresh that stops at any point leaves the last one whole.
     """
-    computed = visuals.all_visuals(slicer.apply(candles))
-    tables = {name: Table(df.sparkSession, f"{folder}/{name}", df.schema) for name, df in computed.items()}
-    drafts = {name: tables[name].draft(df) for name, df in computed.items()}
-    for name, draft in drafts.items():
-        tables[name].commit(draft)
-    return {name: table.read() for name, table in tables.items()}
+    refreshes = Table(candles.sparkSession, folder, StructType())
+    last = refreshes.snapshot()
+    version = refreshes.next_version(last)
+    written = []
+    for name, rows in visuals.all_visuals(slicer.apply(candles)).items():
+        written.append(f"version={version}/visual={name}")
+        rows.write.parquet(f"{refreshes.path}/{written[-1]}")
+    refreshes.commit(Draft(last.version, version, written))
+    return read_dashboard(candles.sparkSession, folder)
+
+
+def read_dashboard(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables of the latest finished refresh, by name."""
+    current = Table(spark, folder, StructType()).existing().snapshot()
+    return {partition_of(table)[0]: spark.read.parquet(f"{folder}/{table}") for table in current.folders}

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from candleworks import schemas
 from candleworks.functions import times
 from candleworks.functions.core import record
-from candleworks.jobs.batches import HistoryTable
+from candleworks.jobs.batches import MAX_WRITES_PER_PARTITION, HistoryTable
 from candleworks.jobs.quarantine import set_aside
 from candleworks.operators.candles import with_event_date
+from candleworks.operators.joins import lookup_join
 from candleworks.operators.ranking import deduplicate
 from candleworks.scratch import materialize
 from candleworks.sources import payloads
-from candleworks.sources.csv_files import CsvTable
+from candleworks.sources.csv_files import CsvExport
 from candleworks.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -39,40 +40,58 @@ def ingest_market(
     The first state that holds rows is pinned for audits.
     """
     tickers, candles = map(raw.without_stored_batches, (tickers, candles))
-    chosen = with_event_date(choose_candles(tickers, candles, quarantine, pairs))
-    appended = raw.append(chosen.withColumn("loaded_at", times.now()))
+    chosen = choose_responses(tickers, candles, quarantine, pairs)
+    appended = append_responses(raw, chosen.select("symbol", "batch_id", "payload", "elements"))
+    log.info("Appended %d rows to %s", appended, raw.path)
+    return appended
+
+
+def append_responses(raw: HistoryTable, responses: DataFrame, token: str | None = None) -> int:
+    """Append the candles of accepted responses, with those of their columns that the raw table has.
+
+    Partitions that have become spread over too many writes are gathered, which bounds the folders
+    that a reader has to list.
+    """
+    candles = payloads.parse_candles(responses, *(name for name in responses.columns if name in raw.schema.names))
+    rows = with_event_date(candles).withColumn("loaded_at", times.now())
+    appended = raw.append(rows, token, batches=responses.where("elements > 0"))
     if raw.snapshot().version:
         raw.pin(AUDIT_PIN)
-    log.info("Appended %d rows to %s", appended, raw.path)
+    raw.gather(MAX_WRITES_PER_PARTITION)
     return appended
 
 
-def export_table(spark: SparkSession, path: str) -> Table:
+def export_table(spark: SparkSession, path: str) -> CsvExport:
     """The CSV data set: each candle's twelve elements and its symbol."""
-    return CsvTable(spark, path, EXPORT)
+    return CsvExport(spark, path, EXPORT)
 
 
 def export_candles(
-    tickers: DataFrame, candles: DataFrame, export: Table, quarantine: Table, pairs: int = DEFAULT_PAIRS
+    tickers: DataFrame, candles: DataFrame, export: CsvExport, quarantine: Table, pairs: int = DEFAULT_PAIRS
 ) -> int:
     """Replace the export with the chosen candles of all batches; returns the rows saved."""
-    saved = export.replace(choose_candles(tickers, candles, quarantine, pairs))
-    log.info("Saved %d rows to %s/%s", saved, export.path, export.snapshot().folders[0])
+    saved = export.replace(payloads.parse_candles(choose_responses(tickers, candles, quarantine, pairs), "symbol"))
+    log.info("Saved %d rows to %s", saved, export.folder)
     return saved
 
 
-def choose_candles(tickers: DataFrame, candles: DataFrame, quarantine: Table, pairs: int) -> DataFrame:
-    """The parsed candles of each batch's top pairs. Rejected responses go to the quarantine."""
+def choose_responses(tickers: DataFrame, candles: DataFrame, quarantine: Table, pairs: int) -> DataFrame:
+    """The candle response to use for each batch's top pairs. Rejected responses go to the quarantine."""
+    key = ["batch_id", "symbol"]
     tickers = materialize(_sift_tickers(tickers))
-    candles = materialize(_sift(payloads.classify_candles(candles), "batch_id", "symbol"))
+    symbols = F.explode(F.array_distinct(_leaders(pairs)["entry"]["symbol"])).alias("symbol")
+    wanted = tickers.select("batch_id", symbols, F.lit(True).alias("_wanted"))
+    # Accepted payloads of other pairs are dropped before any payload is shuffled or stored.
+    marked = lookup_join(payloads.classify_candles(candles), wanted, key)
+    candles = materialize(_sift(marked.where(F.col("_wanted") | ~payloads.accepted()), *key))
     set_aside(quarantine, tickers, candles)
-    chosen = candles.where(payloads.accepted()).join(_rank(tickers, pairs), ["batch_id", "symbol"], "semi")
-    return payloads.parse_candles(chosen, "symbol", "batch_id")
+    return candles.where(payloads.accepted())
 
 
 def top_pairs(tickers: DataFrame, pairs: int = DEFAULT_PAIRS) -> DataFrame:
     """Each batch's most traded USDT pairs, with ``place`` and ``quote_volume``."""
-    return _rank(_sift_tickers(tickers), pairs)
+    ranked = _sift_tickers(tickers).select("batch_id", F.posexplode(_leaders(pairs)).alias("_index", "_leader"))
+    return ranked.select("batch_id", (F.col("_index") + 1).alias("place"), "_leader.entry.*")
 
 
 def run_dates(tickers: DataFrame) -> DataFrame:
@@ -93,12 +112,10 @@ def _sift_tickers(tickers: DataFrame) -> DataFrame:
     return _sift(payloads.classify_tickers(tickers).withColumn("payload", evidence), "batch_id")
 
 
-def _rank(tickers: DataFrame, pairs: int) -> DataFrame:
+def _leaders(pairs: int) -> Column:
     """Rank within each ticker's own array. Equal volumes keep their payload order."""
     if pairs < 1:
         raise ValueError(f"The number of pairs must be positive, not {pairs}")
     quoted = F.filter("entries", lambda entry: entry.symbol.endswith(QUOTE_ASSET))
     sortable = F.transform(quoted, lambda entry, i: record(rank=-entry.quote_volume, position=i, entry=entry))
-    leaders = F.slice(F.sort_array(sortable), 1, pairs)
-    ranked = tickers.select("batch_id", F.posexplode(leaders).alias("_index", "_leader"))
-    return ranked.select("batch_id", (F.col("_index") + 1).alias("place"), "_leader.entry.*")
+    return F.slice(F.sort_array(sortable), 1, pairs)

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candleworks import schemas
-from candleworks.jobs.batches import HistoryTable
+from candleworks.jobs.batches import HistoryTable, folders_of
 from candleworks.operators.candles import with_event_date
 from candleworks.operators.joins import lookup_join
 from candleworks.quality.structure import has_columns
 
 log = logging.getLogger(__name__)
 
+# Under this name the landing table records the raw version that it has caught up with.
+RAW_WRITER = "raw"
+
 
 def to_landing_columns(source: DataFrame) -> DataFrame:
     """Only the landing table's columns. A source without dates is dated by its ``open_time``."""
@@ -34,8 +37,22 @@ def load_batches(source: DataFrame, landing: HistoryTable) -> int:
 
 
 def load_from_raw(raw: HistoryTable, landing: HistoryTable) -> int:
-    """``load_batches`` from the raw table, reading only its writes that bring something new."""
-    return load_batches(raw.read_ahead_of(landing), landing)
+    """Load the batches that the table lacks, and whatever a stream has added since the last load.
+
+    Streamed rows go by the raw version that added them, so a batch that arrives in several
+    increments is loaded whole and once. Only the raw writes that bring something new are read.
+    """
+    state = raw.snapshot()
+    streamed_since = F.col("streamed_in") > int(landing.snapshot().progress.get(RAW_WRITER, 0))
+    index = raw.batches(state)
+    wanted = index.join(landing.batches(), "batch_id", "anti").unionByName(index.where(streamed_since))
+    rows = raw.read_folders(folders_of(state, wanted))
+    new = landing.without_stored_batches(rows.where("streamed_in IS NULL"))
+    if state.progress:
+        new = new.unionByName(rows.where(streamed_since))
+    loaded = landing.append(to_landing_columns(new), f"{RAW_WRITER}/{state.version}")
+    log.info("Loaded %d rows into %s", loaded, landing.path)
+    return loaded
 
 
 def load_into_catalog(source: DataFrame, table_name: str) -> int:

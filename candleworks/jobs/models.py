@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks import schemas
 from candleworks.operators.candles import VERSION_ORDER
-from candleworks.quality.suite import Outcome, run_suite
-from candleworks.sources.tables import Table
+from candleworks.quality.suite import Declaration, Outcome, run_suite
+from candleworks.sources.tables import Table, empty_frame
 
 # ``created_in`` and ``updated_in`` number the merges that first wrote the key and its current values.
 FACT = schemas.struct(
@@ -17,22 +19,31 @@ FACT = schemas.struct(
     row_num=schemas.INT,
     created_in=schemas.INT,
     updated_in=schemas.INT,
-    event_month=schemas.DATE,
+    event_year=schemas.DATE,
 )
 FACT_COLUMNS = (*schemas.CANDLE_COLUMNS, "row_num")
 
 NOT_NULL_TESTS = [{"check": "not_null", "column": name} for name in schemas.CANDLE_COLUMNS]
 MODEL_TESTS = {"staging": NOT_NULL_TESTS, "fact": NOT_NULL_TESTS}
 
+# The fact table records the landing version that it has caught up with, and the landing table the
+# first version from which a repair has taken rows away.
+LANDING_WRITER, REPAIR_WRITER = "landing", "repair"
+
 
 def staging_table(spark: SparkSession, path: str) -> Table:
     """The landed rows, uncleaned, in the columns that the models use."""
     return Table(spark, path, schemas.STAGING)
 
 
-def fact_table(spark: SparkSession, path: str) -> Table:
-    """One candle per symbol and date, laid out so that a reader can skip other months and symbols."""
-    return Table(spark, path, FACT, "event_month", schemas.EVENT_MONTH, sort_by=schemas.CANDLE_KEY)
+def fact_table(spark: SparkSession, path: str, buckets: int = schemas.SYMBOL_BUCKETS) -> Table:
+    """One candle per symbol and date, in cells of a year and one of so many ``buckets`` of symbols.
+
+    A fetch brings two years of one symbol, so it touches only three cells. Within a cell, readers can
+    skip other months and symbols. An existing table keeps the number of buckets it was created with.
+    """
+    cells = {"event_year": schemas.EVENT_YEAR, **schemas.symbol_bucket(buckets)}
+    return Table(spark, path, FACT, cells, sort_by=(schemas.EVENT_MONTH, *schemas.CANDLE_KEY))
 
 
 def stage(landed: DataFrame) -> DataFrame:
@@ -45,23 +56,9 @@ def merge_fact(fact: Table, staged: DataFrame, force: bool = False, token: str |
 
     Each key keeps its greatest version, so rows can come in any order and any number of times.
     With ``force``, the greatest offered version replaces the stored one even if that is newer.
-    Null keys match each other. Only the months that the rows touch are rewritten.
+    Null keys match each other. Only the cells that the rows touch are rewritten.
     """
-    merge_number = F.lit(fact.snapshot().version + 1)
-    precedence = ("updated_in", *VERSION_ORDER) if force else (*VERSION_ORDER, "updated_in")
-
-    def keep_winners(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        # One aggregation both deduplicates the offer and merges it.
-        winners = (
-            stored.drop("row_num", "event_month")
-            .unionByName(offered)
-            .groupBy(*schemas.CANDLE_KEY)
-            .agg(F.max(F.struct(*precedence)).alias("winner"), F.min("created_in").alias("created_in"))
-        )
-        return winners.select(*schemas.CANDLE_KEY, "winner.*", "created_in", F.lit(1).alias("row_num"))
-
-    offer = staged.withColumns({"created_in": merge_number, "updated_in": merge_number})
-    return fact.merge(offer, keep_winners, token)
+    return fact.merge(staged, partial(_winners, merge_number=fact.snapshot().version + 1, force=force), token)
 
 
 def merge_action(since_version: int) -> Column:
@@ -73,17 +70,38 @@ def merge_action(since_version: int) -> Column:
     )
 
 
-def build_models(landing: Table, staging: Table, fact: Table) -> int:
-    """Rebuild staging, and merge what landed since the last merge; returns the fact rows rewritten.
+def merge_landed(landing: Table, fact: Table) -> int:
+    """Merge what has landed since the last merge; returns the fact rows rewritten.
 
-    The fact table's token is the landing version that it has caught up with.
+    If a repair has taken landed rows away in the meantime, the fact table is built anew instead.
     """
-    landed = landing.snapshot()
-    staging.replace(stage(landing.read_folders(landed.folders)))
-    merged = landing.snapshot(int(fact.snapshot().token or 0))
-    return merge_fact(fact, stage(landing.read_between(merged, landed)), token=str(landed.version))
+    landed, state = landing.snapshot(), fact.snapshot()
+    merged, token = int(state.progress.get(LANDING_WRITER, 0)), f"{LANDING_WRITER}/{landed.version}"
+    if int(landed.progress.get(REPAIR_WRITER, 0)) > merged:
+        staged = stage(landing.read_folders(landed.folders))
+        return fact.replace(_winners(empty_frame(fact.spark, FACT), staged, state.version + 1), token)
+    return merge_fact(fact, stage(landing.read_between(landing.snapshot(merged), landed)), token=token)
 
 
-def check_models(staging: Table, fact: Table, results: Table) -> Outcome:
-    """Run ``MODEL_TESTS`` on the stored models and store the report."""
-    return run_suite({"staging": staging.existing().read(), "fact": fact.existing().read()}, MODEL_TESTS, results)
+def build_models(landing: Table, staging: Table, fact: Table) -> int:
+    """Rebuild staging and bring the fact table up to date; returns the fact rows rewritten."""
+    staging.replace(stage(landing.read()))
+    return merge_landed(landing, fact)
+
+
+def check_models(staging: Table, fact: Table, results: Table, tests: Declaration = MODEL_TESTS) -> Outcome:
+    """Run the tests declared for 'staging' and 'fact' on the stored models, and store the report."""
+    return run_suite({"staging": staging.existing().read(), "fact": fact.existing().read()}, tests, results)
+
+
+def _winners(stored: DataFrame, staged: DataFrame, merge_number: int, force: bool = False) -> DataFrame:
+    """One aggregation both deduplicates the offer and merges it."""
+    precedence = ("updated_in", *VERSION_ORDER) if force else (*VERSION_ORDER, "updated_in")
+    offered = staged.withColumns(dict.fromkeys(("created_in", "updated_in"), F.lit(merge_number)))
+    winners = (
+        stored.drop("row_num", "event_year")
+        .unionByName(offered)
+        .groupBy(*schemas.CANDLE_KEY)
+        .agg(F.max(F.struct(*precedence)).alias("winner"), F.min("created_in").alias("created_in"))
+    )
+    return winners.select(*schemas.CANDLE_KEY, "winner.*", "created_in", F.lit(1).alias("row_num"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from candleworks.jobs import batches, ingest, load, models
 from candleworks.jobs.quarantine import quarantine_table
 from candleworks.operators.joins import lookup_join
-from candleworks.quality.suite import report_table
-from candleworks.scratch import materialize
+from candleworks.quality.suite import Declaration, report_table
+from candleworks.schemas import SYMBOL_BUCKETS
+from candleworks.scratch import materialize, scratch_folder
 from candleworks.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -26,12 +27,12 @@ STEPS = ("ingest", "load", "build", "test")
 class Warehouse:
     """The tables of the daily refresh. All state is in the folder, none in this object."""
 
-    def __init__(self, spark: SparkSession, root: str, raw_grain: str = "day"):
+    def __init__(self, spark: SparkSession, root: str, raw_grain: str = "day", buckets: int = SYMBOL_BUCKETS):
         self.raw = batches.raw_table(spark, f"{root}/raw", raw_grain)
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
         self.landing = batches.landing_table(spark, f"{root}/landing")
         self.staging = models.staging_table(spark, f"{root}/staging")
-        self.fact = models.fact_table(spark, f"{root}/fact")
+        self.fact = models.fact_table(spark, f"{root}/fact", buckets)
         self.test_results = report_table(spark, f"{root}/test_results")
         self.progress = Files(spark, f"{root}/runs")
 
@@ -44,20 +45,22 @@ def refresh(
     pairs: int = ingest.DEFAULT_PAIRS,
     last_step: str = STEPS[-1],
     retry_delay: float = 0,
+    tests: Declaration = models.MODEL_TESTS,
 ) -> dict[str, int]:
     """Run the steps in order, up to ``last_step``.
 
-    Returns the rows that each step wrote, and under ``test`` the number of failed tests; these do
-    not undo the tables. A step that raises is tried once more after ``retry_delay`` seconds.
-    Finished steps are recorded, so calling again with the same ``run_id`` resumes a stopped run.
-    A new run is safe too, because every step skips the work that is already stored.
+    Returns the rows that each step wrote, and under ``test`` the number of ``tests`` with errors;
+    these do not undo the tables. A step that raises is tried once more after ``retry_delay``
+    seconds. Finished steps are recorded, so calling again with the same ``run_id`` resumes a stopped
+    run. A new run is safe too, because every step skips the work that is already stored.
     """
     run_id = run_id or uuid.uuid4().hex
+    tested = warehouse.staging, warehouse.fact, warehouse.test_results
     actions = {
         "ingest": lambda: ingest.ingest_market(tickers, candles, warehouse.raw, warehouse.quarantine, pairs),
         "load": lambda: load.load_from_raw(warehouse.raw, warehouse.landing),
         "build": lambda: models.build_models(warehouse.landing, warehouse.staging, warehouse.fact),
-        "test": lambda: models.check_models(warehouse.staging, warehouse.fact, warehouse.test_results).failures,
+        "test": lambda: models.check_models(*tested, tests).failures,
     }
     results = {}
     for step in STEPS[: STEPS.index(last_step) + 1]:
@@ -70,11 +73,18 @@ def refresh(
 
 
 def responses_by_day(tickers: DataFrame, candles: DataFrame) -> Iterator[tuple[dt.date, DataFrame, DataFrame]]:
-    """Split a backlog into the tickers and candles of each run date, oldest first."""
+    """Split a backlog, which is scanned only once, into the tickers and candles of each run date, oldest first."""
     schedule = materialize(ingest.run_dates(tickers))
+
+    def filed_by_day(responses: DataFrame) -> DataFrame:
+        folder = scratch_folder(responses.sparkSession, "backlog")
+        dated = lookup_join(responses, schedule, ["batch_id"], "inner")
+        dated.write.partitionBy("run_date").parquet(folder)
+        return responses.sparkSession.read.schema(dated.schema).parquet(folder)
+
+    filed = filed_by_day(tickers), filed_by_day(candles)
     for (day,) in sorted(schedule.select("run_date").distinct().collect()):
-        due = schedule.where(F.col("run_date") == day).select("batch_id")
-        yield day, *(lookup_join(responses, due, ["batch_id"], "semi") for responses in (tickers, candles))
+        yield day, *(responses.where(F.col("run_date") == day).drop("run_date") for responses in filed)
 
 
 def _with_one_retry(step: str, action: Callable[[], int], delay: float) -> int:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import os
 import struct
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from candleworks.llm.arrays import offsets
 from candleworks.llm.columns import text_or_empty
@@ -22,10 +23,10 @@ SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 2 << 20
-_MEMO_BYTES = 128 << 20
-_MEMO_ENTRY_BYTES = 120
-_CHUNKS_PER_CALL = 2048
+_PORTION_BYTES = 40 << 20
+_CHUNKS_PER_LINE = 64
+_CHUNKS_PER_CALL = 4096
+_SPACE = ord(" ")
 # The first UTF-8 bytes of all white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PIECES = pa.schema(
@@ -52,84 +53,117 @@ def token_pieces(
 
     def cut(batches: Batches) -> Batches:
         encoder = None
-        for batch in batches:
+        for portion in _portions(batches):
             encoder = encoder or Encoder(definition.value)
-            for part in slices(batch["text"], _SLICE_BYTES):
+            for batch, encoded in zip(portion, encoder.encode([batch["text"] for batch in portion])):
                 pieces = [
                     (doc_id, *piece)
-                    for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encoder.encode(batch["text"][part]))
+                    for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded)
                     for piece in _cut(ids + ending, max_tokens)
                 ]
                 yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
-    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class Encoder:
-    """Gives exactly a tokenizer's ids, but tokenizes each distinct word of a task only once.
+    """Gives exactly a tokenizer's ids, but tokenizes each distinct word only once per call.
 
-    A byte-level tokenizer always starts afresh at a space that precedes a visible character, so a
-    text can be cut there into chunks whose ids do not depend on their neighbours. Any other kind of
-    tokenizer gets whole texts.
+    A byte-level tokenizer always starts afresh at a space that precedes a visible character. So texts
+    can be cut there into chunks, and chunks strung together anew, without changing any id. Any other
+    kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         # Spark gives each task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._opens_chunk = _bytes_that_open_chunks(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        text_bounds = offsets([len(text) for text in encoded])
-        data = np.frombuffer(b"".join(encoded), np.uint8)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._opens_chunk[data[spaces + 1]]
-        is_cut[text_bounds] = True
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+        self._works_by_word = (
+            isinstance(tokenizer.pre_tokenizer, ByteLevel)
+            and tokenizer.pre_tokenizer.use_regex
+            and not tokenizer.pre_tokenizer.add_prefix_space
+            and tokenizer.normalizer is None
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
+            and not any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+        )
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        self._is_visible = np.arange(256) > _SPACE
+        self._is_visible[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added.values())]] = False
+
+    def encode(self, portion: Sequence[pa.Array]) -> Iterator[list[bytes]]:
+        """For each array of texts, the ids of each text as little-endian unsigned 32-bit integers."""
+        if not self._works_by_word:
+            for texts in portion:
+                yield [self._tokenize([text]).tobytes() for text in texts.to_pylist()]
+            return
+        chunks, first_chunks = zip(*map(self._chunks, portion))
+        coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        steps = range(0, len(coded.dictionary) + 1, _CHUNKS_PER_CALL)
+        known = pa.concat_arrays([self._ids_of(coded.dictionary[at : at + _CHUNKS_PER_CALL]) for at in steps])
+        for (start, stop), firsts in zip(pairwise(offsets([*map(len, chunks)])), first_chunks):
+            ids, bounds = _flatten(known.take(coded.indices[start:stop]))
+            yield _stretches(ids, bounds[firsts]).to_pylist()
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The chunks of all texts, and the number of each text's first."""
+        data, bounds = _flatten(texts)
+        is_cut = self._fresh_starts(data)
+        is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        _, id_bounds, ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(chunks.indices).buffers()
-        bounds = np.frombuffer(id_bounds, np.int64)[np.searchsorted(cuts, text_bounds)]
-        return [ids[start:end].to_pybytes() for start, end in pairwise(bounds.tolist())]
-
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, chunks))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[first : first + _CHUNKS_PER_CALL]
-            texts = [chunks[at].decode(errors="replace") for at in places]
-            for at, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[at] = self._memo[chunks[at]] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-        self._memo_bytes += sum(_MEMO_ENTRY_BYTES + len(chunks[at]) + len(found[at]) for at in missing)
-        return found
-
-
-def _bytes_that_open_chunks(definition: dict) -> np.ndarray:
-    """For each byte value, whether a text may be cut before a space that this byte follows."""
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
-    opens = np.zeros(256, bool)
-    if (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not definition.get("normalizer")
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
-    ):
-        opens[ord(" ") + 1 :] = True
-        opens[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return opens
+        return _stretches(data, cuts), np.searchsorted(cuts, bounds)
+
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """A call of the tokenizer costs more than a word does, so it gets lines of many chunks."""
+        data, bounds = _flatten(chunks)
+        continues = self._fresh_starts(data)[bounds] & (np.diff(bounds, append=len(data)) > 1)
+        continues[::_CHUNKS_PER_LINE] = False
+        ids = self._tokenize(_stretches(data, bounds[~continues]).cast(pa.string()).to_pylist())
+        return _stretches(ids, ID_BYTES * np.searchsorted(offsets(self._token_bytes[ids]), bounds))
+
+    def _fresh_starts(self, data: np.ndarray) -> np.ndarray:
+        """For each position up to the end, whether a space and a visible character stand there."""
+        spaces = np.flatnonzero(data[:-1] == _SPACE)
+        fresh = np.zeros(len(data) + 1, bool)
+        fresh[spaces] = self._is_visible[data[spaces + 1]]
+        return fresh
+
+    def _tokenize(self, texts: list[str]) -> np.ndarray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+
+
+def _portions(batches: Batches) -> Iterator[list[pa.RecordBatch]]:
+    """Small batches, gathered until they hold enough text for most words to be repeats."""
+    portion, size = [], 0
+    for batch in batches:
+        for part in slices(batch["text"]):
+            portion.append(batch[part])
+            size += portion[-1].nbytes
+            if size >= _PORTION_BYTES:
+                yield portion
+                portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and where each begins and the last ends."""
+    values = values.cast(pa.binary())
+    _, bounds, data = values.buffers()
+    bounds = np.frombuffer(bounds, np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _stretches(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between neighbouring bounds, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _cut(ids: bytes, max_tokens: int) -> list[tuple[int, int, int, bytes]]:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.core import Expression, as_column
+from candleworks.operators.joins import null_safe_join
 from candleworks.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -59,6 +60,17 @@ class SlicedOrder:
             sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(beyond, step).otherwise(0))
         return sliced.drop("_key")
 
+    def with_position(self, df: DataFrame, name: str) -> DataFrame:
+        """Add each row's place in its group, from 1: its rank in its slice plus the group's rows in earlier ones."""
+        sliced, cell = self.with_slice(df), [*self._group_by, SLICE]
+        earlier = Window.partitionBy(*self._group_by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        sizes = sliced.groupBy(*cell).agg(F.count("*").alias("_rows"))
+        # Only one group can run across each fence, so at most MAX_FENCES rows are broadcast.
+        carried = sizes.select(*cell, F.sum("_rows").over(earlier).alias("_carried")).where("_carried > 0")
+        rank = F.row_number().over(Window.partitionBy(*cell).orderBy(*self._order_by))
+        placed = null_safe_join(sliced, F.broadcast(carried), cell, "left")
+        return placed.withColumn(name, rank + F.coalesce("_carried", F.lit(0))).drop(SLICE, "_carried")
+
     def with_previous(self, df: DataFrame, columns: Mapping[str, Expression]) -> DataFrame:
         """Add values of the row before, under new names; null for the first row of a group."""
         return self._with_neighbour(df, columns, F.lag, speaking_copy=0)

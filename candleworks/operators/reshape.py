@@ -5,12 +5,16 @@ from __future__ import annotations
 import operator
 import re
 from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.core import Expression, any_of, as_column, named
 from candleworks.operators.columns import columns_except
+from candleworks.operators.ranking import column_values
+
+MAX_PIVOT_COLUMNS = 10_000
 
 
 def slugify(text: str) -> str:
@@ -46,6 +50,33 @@ def pivot(
     return df.groupBy(*group_by).agg(*cells)
 
 
+def pivot_on_all_values(
+    df: DataFrame, group_by: Sequence[str], column: str, prefix: str = "", max_columns: int = MAX_PIVOT_COLUMNS
+) -> tuple[DataFrame, dict[str, object]]:
+    """Count each group's rows in one column per value that occurs, null included, most frequent first.
+
+    Returns the wide table and the value behind each new column name. Values whose names would be
+    alike, even but for case, are numbered. More than ``max_columns`` values are an error: none is
+    ever left out.
+    """
+    values = [value for value, _ in column_values(df, column).take(max_columns + 1)]
+    if len(values) > max_columns:
+        raise ValueError(f"{column} has more than {max_columns} values, which is too many for a column each")
+    taken, columns = {name.lower() for name in group_by}, {}
+    for value in values:
+        stem = prefix + (slugify("null" if value is None else str(value)) or "blank")
+        name = next(n for n in chain([stem], (f"{stem}_{i}" for i in count(2))) if n.lower() not in taken)
+        taken.add(name.lower())
+        columns[name] = value
+    # Counting first leaves one row per cell to be compared with all the values.
+    counted = df.groupBy(*group_by, named(column).alias("_value")).agg(F.count("*").alias("_rows"))
+    cells = [
+        F.sum(F.when(F.col("_value").eqNullSafe(value), F.col("_rows")).otherwise(0)).alias(name)
+        for name, value in columns.items()
+    ]
+    return (counted.groupBy(*group_by).agg(*cells) if cells else counted.select(*group_by)), columns
+
+
 def unpivot(
     df: DataFrame,
     identifiers: Sequence[str] = (),

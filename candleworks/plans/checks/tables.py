@@ -8,7 +8,7 @@ from candleworks.analytics.audits import HOURS_PER_DAY, within_dates_of
 from candleworks.operators.candles import HOUR_KEY, current_candles, with_event_date
 from candleworks.quality import comparisons
 from candleworks.quality.comparisons import Comparison
-from candleworks.quality.suite import report_table, run_check, run_suite
+from candleworks.quality.suite import grade_groups, report_table, run_check, run_suite
 from candleworks.schemas import CANDLE_KEY, STAGING, VERSION_KEY
 from candleworks.scratch import scratch_folder
 from candleworks.sources.inputs import read_input
@@ -25,6 +25,20 @@ LANDING_SUITE = {
         {"check": "recency", "column": "event_date", "datepart": "day", "interval": 1, "as_of": "2025-03-12"},
     ]
 }
+BATCH_CHECKS = [
+    {"name": "symbol_not_null", "check": "not_null", "column": "symbol"},
+    {"name": "taker_not_null", "check": "not_null", "column": "taker_buy_base", "severity": "warn"},
+    {"name": "close_not_null", "check": "not_null", "column": "close", "error_if": ">10"},
+    {"name": "volume_is_positive", "check": "is_positive", "column": "volume", "warn_if": ">1", "error_if": ">4"},
+    # Here finding rows is the good outcome: a batch should bring candles of the day it ran.
+    {
+        "name": "same_day_candles",
+        "check": "expression_is_true",
+        "expression": "event_date != date(loaded_at)",
+        "warn_if": "<4",
+        "error_if": "=0",
+    },
+]
 
 
 def relationships_where(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +103,12 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.rows.select("check_name", "failures", "passed")
 
 
+def check_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored grades of every landed batch under the ``BATCH_CHECKS``."""
+    landed = read_input(spark, data_dir, "landing_ohlcv")
+    outcome = grade_groups(landed, ["batch_id"], BATCH_CHECKS, scratch_folder(spark, "grades"))
+    return outcome.rows.drop("column_name").withColumnRenamed("group_passed", "batch_passed")
+
+
 def _raw_and_landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "raw_ohlcv"), read_input(spark, data_dir, "landing_ohlcv")

@@ -26,6 +26,11 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.year_over_year(read_candles(spark, data_dir, "quote_asset_volume"))
 
 
+def price_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily return, 30-day volatility and fall from its highest close so far."""
+    return history.price_movements(read_candles(spark, data_dir, "high", "close"))
+
+
 def trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily trend signal per symbol from its 12- and 26-day exponential averages."""
     return history.trend_signals(read_candles(spark, data_dir, "close"))

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleworks.functions.core import record
 from candleworks.functions.dates import DAY_NAMES, day_name
 from candleworks.operators import columns, reshape
 from candleworks.operators.candles import latest_updates
 from candleworks.plans.common import read_candles
 from candleworks.schemas import CANDLE_KEY
+from candleworks.scratch import scratch_folder
 from candleworks.sources.inputs import read_input
+from candleworks.sources.tables import Table, read_path
+
+PIVOT_CELLS = "array<struct<place int, status string, column_name string, listings long>>"
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +46,20 @@ def pivot_weekday_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pivot_discovered_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of a stored table that counts each symbol's listings in one column per status that occurs."""
+    listings = read_input(spark, data_dir, "pair_listings")
+    wide, statuses = reshape.pivot_on_all_values(listings, ["symbol"], "status", prefix="status_")
+    table = Table(spark, scratch_folder(spark, "pivot"), wide.schema)
+    table.replace(wide)
+    stored = read_path(spark, table.path)
+    cells = [
+        record(place=place, status=F.lit(statuses[name]).cast("string"), column_name=name, listings=F.col(name))
+        for place, name in enumerate(stored.columns[1:], start=1)
+    ]
+    return stored.select("symbol", F.inline(F.array(*cells).cast(PIVOT_CELLS)))
+
+
 def unpivot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current candles with one row per measure."""
     return reshape.unpivot(read_candles(spark, data_dir), CANDLE_KEY, cast_to="double")

@@ -2,22 +2,52 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks import schemas
 from candleworks.analytics.audits import drift
+from candleworks.functions.times import moment
 from candleworks.jobs.batches import raw_table
 from candleworks.jobs.ingest import AUDIT_PIN
+from candleworks.jobs.versions import update_versions, versions_table
+from candleworks.plans.common import labelled
 from candleworks.scratch import scratch_folder
 from candleworks.sources.inputs import read_input
 
+log = logging.getLogger(__name__)
+
 
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history appended to a new date-partitioned raw table, and scanned back in full."""
     raw = raw_table(spark, scratch_folder(spark, "raw"))
     raw.append(read_input(spark, data_dir, "raw_ohlcv"))
-    return raw.read()
+    return raw.read().select(schemas.HISTORY.names)
+
+
+def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current and the pinned rows of a raw table that was filled day by day and then compacted."""
+    history, load_date = read_input(spark, data_dir, "raw_ohlcv"), F.col("loaded_at").cast("date")
+    raw = raw_table(spark, scratch_folder(spark, "raw"))
+    for (day,) in sorted(history.select(load_date).distinct().collect()):
+        raw.append(history.where(load_date == day), batches=history.where(load_date == day))
+        raw.pin(AUDIT_PIN)
+    log.info("%s leaves %d folders unused", raw.compact(), len(raw.unused_folders()))
+    raw.append(raw.without_stored_batches(history))
+    pinned = raw.read(AUDIT_PIN) if raw.snapshot().version else raw.read()
+    return labelled("state", {"current": raw.read(), AUDIT_PIN: pinned}).select("state", *schemas.HISTORY.names)
+
+
+def candle_versions(spark: SparkSession, data_dir: str, second_run_from: str = "2025-03-06") -> DataFrame:
+    """Every version of each candle, as stored by a first run and brought up to date by a second."""
+    history = read_input(spark, data_dir, "raw_ohlcv")
+    is_later = F.col("loaded_at") >= moment(second_run_from)
+    versions = versions_table(spark, scratch_folder(spark, "versions"))
+    update_versions(versions, history.where(~is_later), history.where(~is_later))
+    update_versions(versions, history.where(is_later), history)
+    return versions.read().withColumnRenamed("version_number", "version").drop("seen_batch_id")
 
 
 def audit_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def market_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "ingest")
     raw = raw_table(spark, f"{root}/raw")
     ingest.ingest_market(*read_responses(spark, data_dir), raw, quarantine_table(spark, f"{root}/quarantine"))
-    return raw.read().drop("loaded_at")
+    return raw.read().select(schemas.STAGING.names)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_folder(spark, "models"))
     warehouse.staging.replace(models.stage(read_input(spark, data_dir, "landing_ohlcv")))
     models.merge_fact(warehouse.fact, warehouse.staging.read())
-    return models.check_models(warehouse.staging, warehouse.fact, warehouse.test_results).rows.drop("check_name")
+    outcome = models.check_models(warehouse.staging, warehouse.fact, warehouse.test_results)
+    return outcome.rows.drop("check_name", "status")
 
 
 def audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:

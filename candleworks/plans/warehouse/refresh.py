@@ -5,9 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candleworks.jobs.models import FACT_COLUMNS
+from candleworks.jobs.models import FACT_COLUMNS, merge_landed
 from candleworks.jobs.refresh import Warehouse, refresh, responses_by_day
+from candleworks.jobs.repair import repair_warehouse
 from candleworks.scratch import scratch_folder
 from candleworks.sources.inputs import read_input, read_responses
 
@@ -39,3 +41,16 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = [table.read().count() for table in (warehouse.raw, warehouse.landing, warehouse.fact)]
         report.append((day, results["ingest"], *stored))
     return spark.createDataFrame(report, RUN_REPORT)
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a repair of the warehouse found and did for each batch, and the batch's stored rows afterwards."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), raw_grain="month")
+    warehouse.raw.append(read_input(spark, data_dir, "raw_ohlcv"))
+    warehouse.landing.append(read_input(spark, data_dir, "landing_ohlcv"))
+    merge_landed(warehouse.landing, warehouse.fact)
+    report = repair_warehouse(warehouse)
+    for name, table in (("landing_rows", warehouse.landing), ("fact_rows", warehouse.fact)):
+        stored = table.read().groupBy("batch_id").agg(F.count("*").alias(name))
+        report = report.join(stored, "batch_id", "left").fillna({name: 0})
+    return report

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from candleworks.functions import times
 from candleworks.functions.core import Expression, as_column, record
@@ -57,7 +58,11 @@ def sequence_breaks(
     value, previous_name = F.col(column), f"previous_{column}"
     present = df.select(*group_by, column).where(value.isNotNull())
     counted = present.groupBy(*group_by, column).agg(F.count("*").alias("_copies"))
-    paired = SlicedOrder(present, group_by, [value]).with_previous(counted, {previous_name: value})
+    if isinstance(present.schema[-1].dataType, DateType):
+        # The calendar bounds a group's distinct dates, so they need no slicing.
+        paired = counted.withColumn(previous_name, F.lag(value).over(Window.partitionBy(*group_by).orderBy(value)))
+    else:
+        paired = SlicedOrder(present, group_by, [value]).with_previous(counted, {previous_name: value})
 
     previous = F.col(previous_name)
     expected = times.add_periods(previous, interval, datepart) if datepart else previous + interval

@@ -3,7 +3,7 @@
 A declaration is plain data, so it can live in a JSON file. It lists the checks of each table::
 
     {"landing": [
-        {"check": "not_null", "column": "close"},
+        {"check": "not_null", "column": "close", "error_if": ">10"},
         {"check": "between", "column": "close", "min_value": 0, "where": "volume > 0"},
         {"check": "row_count", "min_value": 30, "group_by": ["symbol"], "name": "long_enough"},
         {"check": "relationships", "column": "symbol", "other": "listings"}
@@ -11,7 +11,8 @@ A declaration is plain data, so it can live in a JSON file. It lists the checks
 
 ``check`` is a key of one of the four tables below, and further entries are that function's
 arguments. Any check may also have a ``name`` and a ``where`` filter. ``other`` names a second table
-and ``other_where`` filters it.
+and ``other_where`` filters it. Any failure is an error, unless the check's ``severity``, ``warn_if``
+and ``error_if`` tolerate it; see ``thresholds.status``.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from candleworks import schemas
 from candleworks.functions.core import record
 from candleworks.functions.numbers import zero_if_null
 from candleworks.operators.columns import union_all
-from candleworks.quality import aggregates, comparisons, distributions, rules, sequences, structure, values
+from candleworks.quality import aggregates, comparisons, distributions, rules, sequences, structure, thresholds, values
 from candleworks.scratch import materialize
 from candleworks.sources.tables import Table
 
@@ -43,6 +44,7 @@ REPORT = schemas.struct(
     check_name=schemas.STRING,
     column_name=schemas.STRING,
     failures=schemas.LONG,
+    status=schemas.STRING,
     passed=schemas.BOOLEAN,
 )
 
@@ -124,7 +126,7 @@ STRUCTURE_CHECKS = {
     "column_type": structure.column_type,
 }
 
-_COMMON_ENTRIES = ("check", "name", "where", "other", "other_where")
+_COMMON_ENTRIES = ("check", "name", "where", "other", "other_where", *thresholds.SETTINGS)
 
 
 @dataclass(frozen=True)
@@ -146,7 +148,7 @@ def report_table(spark: SparkSession, path: str) -> Table:
 
 
 def run_suite(tables: Mapping[str, DataFrame], declaration: Declaration, results: Table) -> Outcome:
-    """Run every check and store the report. The outcome counts the checks that failed."""
+    """Run every check and store the report. The outcome counts the checks whose status is an error."""
     results.replace(suite_report(tables, declaration).repartition(1))
     report = results.read()
     outcome = Outcome(report, report.where(~F.col("passed")).count())
@@ -154,6 +156,25 @@ def run_suite(tables: Mapping[str, DataFrame], declaration: Declaration, results
     return outcome
 
 
+def grade_groups(df: DataFrame, group_by: Sequence[str], checks: Sequence[Check], path: str) -> Outcome:
+    """Run row and group rules on each group, all in one aggregation, and store the report at ``path``.
+
+    It has a row per group and check, with ``group_passed`` unless one of the group's checks has an
+    error. The outcome counts the errors.
+    """
+    if unfit := [check["check"] for check in checks if not _fits_one_scan(check)]:
+        raise ValueError(f"Only row rules and plain group rules can grade groups, not {unfit}")
+    lines = df.groupBy(*group_by).agg(_lines([(check, _scanned_failures(check)) for check in checks]))
+    group_passed = ~F.array_contains("lines.status", thresholds.ERROR)
+    graded = lines.select(*group_by, F.inline("lines"), group_passed.alias("group_passed"))
+    results = Table(df.sparkSession, path, graded.schema)
+    results.replace(graded)
+    report = results.read()
+    outcome = Outcome(report, report.where(F.col("status") == thresholds.ERROR).count())
+    _log_status(f"Grading by {', '.join(group_by)}", outcome)
+    return outcome
+
+
 def run_check(check: str, *tables: DataFrame, **arguments: Any) -> Outcome:
     """Run one of the ``TABLE_CHECKS``, keeping its rows as well as its failure count."""
     rows = materialize(TABLE_CHECKS[check](*tables, **arguments))
@@ -169,7 +190,7 @@ def suite_report(tables: Mapping[str, DataFrame], declaration: Declaration) -> D
         for model, checks in declaration.items()
         for counts in _count_failures(tables, model, checks)
     ]
-    return union_all(parts).withColumn("passed", F.col("failures") == 0).select(REPORT.names)
+    return union_all(parts).withColumn("passed", F.col("status") != thresholds.ERROR).select(REPORT.names)
 
 
 def _count_failures(tables: Mapping[str, DataFrame], model: str, checks: Sequence[Check]) -> Iterator[DataFrame]:
@@ -177,10 +198,8 @@ def _count_failures(tables: Mapping[str, DataFrame], model: str, checks: Sequenc
     single_scan, group_checks = [], defaultdict(list)
     for check in checks:
         kind = check["check"]
-        if kind in ROW_RULES:
-            single_scan.append((check, F.count_if(_row_rule(check).broken)))
-        elif kind in GROUP_RULES and not check.keys() & {"group_by", "where"}:
-            single_scan.append((check, F.when(_group_rule(check).broken, 1).otherwise(0)))
+        if _fits_one_scan(check):
+            single_scan.append((check, _scanned_failures(check)))
         elif kind in GROUP_RULES:
             group_checks[tuple(check.get("group_by", ())), check.get("where")].append(check)
         elif kind in TABLE_CHECKS:
@@ -197,6 +216,16 @@ def _count_failures(tables: Mapping[str, DataFrame], model: str, checks: Sequenc
         yield _tally_groups(_filtered(df, where), group_by, shared)
 
 
+def _fits_one_scan(check: Check) -> bool:
+    return check["check"] in ROW_RULES or (check["check"] in GROUP_RULES and not check.keys() & {"group_by", "where"})
+
+
+def _scanned_failures(check: Check) -> Column:
+    if check["check"] in ROW_RULES:
+        return F.count_if(_row_rule(check).broken)
+    return F.when(_group_rule(check).broken, 1).otherwise(0)
+
+
 def _row_rule(check: Check) -> rules.Rule:
     rule = ROW_RULES[check["check"]](**_arguments(check))
     return rule.where(check["where"]) if "where" in check else rule
@@ -213,15 +242,20 @@ def _tally_groups(df: DataFrame, group_by: Sequence[str], checks: Sequence[Check
 
 
 def _tally(df: DataFrame, counts: Sequence[tuple[Check, Column]]) -> DataFrame:
+    return df.agg(_lines(counts)).select(F.inline("lines"))
+
+
+def _lines(counts: Sequence[tuple[Check, Column]]) -> Column:
     lines = [
         record(
             check_name=check.get("name", check["check"]),
             column_name=F.lit(check.get("column")).cast("string"),
             failures=count.cast("long"),
+            status=thresholds.status(count, **{key: check[key] for key in thresholds.SETTINGS if key in check}),
         )
         for check, count in counts
     ]
-    return df.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return F.array(*lines).alias("lines")
 
 
 def _failure_count(check: str) -> Column:

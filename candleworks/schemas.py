@@ -18,6 +18,11 @@ def struct(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def symbol_bucket(buckets: int) -> dict[str, str]:
+    """A partitioning that deals the symbols out by their hash."""
+    return {"symbol_bucket": f"pmod(xxhash64(symbol), {buckets})"}
+
+
 MEASURE_TYPES = {
     "open": DOUBLE,
     "high": DOUBLE,
@@ -37,6 +42,8 @@ CANDLE_KEY = ("symbol", "event_date")
 VERSION_KEY = (*CANDLE_KEY, "batch_id")
 CANDLE_COLUMNS = tuple(CANDLE_TYPES)
 EVENT_MONTH = "trunc(event_date, 'month')"
+EVENT_YEAR = "trunc(event_date, 'year')"
+SYMBOL_BUCKETS = 16
 
 # The twelve positions of one candle in the exchange's payload.
 PAYLOAD_CANDLE_TYPES = {

@@ -31,6 +31,22 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return build_session({**local, **(settings or {})})
 
 
+def prepare_for_tables(spark: SparkSession) -> None:
+    """Give a session the settings that tables of many folders need, unless it has its own.
+
+    They are set once and never restored, so jobs that share the session cannot disturb each other.
+    """
+    defaults = {
+        # By default Spark starts one task for each folder that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # A writing task's time depends on how many files it opens, so even few rows are worth spreading.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, str(value))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candleworks.sources.files import Files
 from candleworks.sources.tables import Table
 
 # RFC 4180 quoting; white space is data; a header that disagrees with the schema is an error.
@@ -20,13 +24,36 @@ CSV_OPTIONS = {
 }
 
 
-class CsvTable(Table):
-    """A stored table whose files are CSV. A null is an empty field and an empty text is ``""``."""
+class CsvExport:
+    """A CSV data set for outside readers. ``<path>/current`` holds the latest export and nothing else.
+
+    A null is an empty field and an empty text is ``""``. An export is written aside and renamed into
+    place, so the folder is never partly filled, though it is absent for an instant. Earlier exports
+    are kept in ``<path>/_earlier``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+        self._files = Files(spark, path)
+        self.folder = f"{self._files.root}/current"
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole export and return their number."""
+        draft, written = f"_drafts/{uuid.uuid4().hex}", Observation()
+        counted = rows.to(self.schema).observe(written, F.count("*").alias("rows"))
+        counted.write.options(**CSV_OPTIONS).csv(f"{self._files.root}/{draft}")
+        if self._files.exists("current"):
+            number = max(map(int, self._files.names("_earlier")), default=0) + 1
+            self._files.rename("current", f"_earlier/{number}")
+        self._files.rename(draft, "current")
+        return written.get["rows"]
 
-    file_format = "csv"
-    write_options = CSV_OPTIONS
-    # With its default null marker, the empty text, Spark would read both forms as null.
-    read_options = {**CSV_OPTIONS, "nullValue": "\0"}
+    def read(self) -> DataFrame:
+        """The rows of the latest export."""
+        # Spark reads an empty field, and any text equal to the marker, as null. No text can foresee this one.
+        options = {**CSV_OPTIONS, "nullValue": uuid.uuid4().hex}
+        return self.spark.read.schema(self.schema).options(**options).csv(self.folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -22,6 +22,10 @@ class Files:
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root = root.rstrip("/")
 
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._resolve(name))
+
     def names(self, folder: str = "") -> list[str]:
         """Sorted names in a folder, but for hidden ones. A missing folder has none."""
         path = self._resolve(folder)
@@ -51,5 +55,14 @@ class Files:
         if not self._fs.rename(draft, path):
             raise OSError(f"Could not create {self.root}/{name}")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not in use."""
+        target = self._resolve(new_name)
+        if self._fs.exists(target):
+            raise FileExistsError(f"{self.root}/{new_name}")
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._resolve(name), target):
+            raise OSError(f"Could not rename {self.root}/{name} to {new_name}")
+
     def _resolve(self, name: str):
         return self._path(f"{self.root}/{name}")

@@ -13,6 +13,8 @@ A response is accepted or rejected as a whole, and no payload can make a job fai
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +43,13 @@ _CANDLE = rf"{_SPACE}\[{_ELEMENTS}\]{_SPACE}"
 # Possessive repeats never backtrack, so a payload of any length is checked in one pass.
 _CANDLE_PAYLOAD = rf"\A{_SPACE}\[(?:{_CANDLE}(?:,{_CANDLE})*+|{_SPACE})\]{_SPACE}\z"
 
+# A candle's last element as it is written. None of the eleven before it can hold a comma.
+_LAST_ELEMENT = rf"\[(?:[^,]*+,){{11}}{_SPACE}({_ELEMENT_FORMS[schemas.STRING]}){_SPACE}\]"
+
+# A word that no landed payload can contain, as it did not exist when they landed.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 # The symbol is read as a variant because a string field would also accept numbers and objects.
-_TICKER_ENVELOPE = (
-    "entries array<struct<symbol: variant, quoteVolume: string>>, complete boolean, damage string"
-)
+_TICKER_ENVELOPE = f"{_SEAL} array<array<struct<symbol: variant, quoteVolume: string>>>, damage string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -59,20 +64,22 @@ def accepted() -> Column:
 
 def classify_tickers(responses: DataFrame) -> DataFrame:
     """Add ``feed``, ``verdict``, ``elements`` and ``entries``, an array of ``(symbol, quote_volume)``."""
-    # The parser stops at the end of the first value; the envelope makes it see what follows.
-    envelope = F.concat(F.lit('{"entries":'), F.col("payload"), F.lit(',"complete":true}'))
+    # The parser stops at the end of the first value, so the payload is listed before a sealed array.
+    # That one comes second only if the whole payload is exactly one value.
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), F.col("payload"), F.lit(f',[{{"quoteVolume":"{_SEAL}"}}]]}}'))
     parsed = F.col("_parsed")
+    listed, sealed = (F.get(parsed[_SEAL], position) for position in (0, 1))
     well_formed = (
-        parsed.complete
+        (F.get(sealed, 0).quoteVolume == _SEAL)
         & parsed.damage.isNull()
         & F.forall(
-            parsed.entries,
+            listed,
             lambda entry: (F.schema_of_variant(entry.symbol) == "STRING")
             & entry.quoteVolume.rlike(rf"\A{_DECIMAL}\z"),
         )
     )
     entries = F.transform(
-        parsed.entries,
+        listed,
         lambda entry: F.struct(
             entry.symbol.cast("string").alias("symbol"),
             entry.quoteVolume.try_cast("double").alias("quote_volume"),
@@ -104,7 +111,7 @@ def parse_candles(responses: DataFrame, *keep: str) -> DataFrame:
             columns.append(from_epoch(text.cast("long"), "millisecond").alias(name))
         else:
             columns.append(text.try_cast(kind).alias(name))
-    candle = F.explode(F.from_json("payload", "array<array<string>>")).alias("_candle")
+    candle = F.explode(_element_texts(F.col("payload"))).alias("_candle")
     return responses.select(*keep, candle).select(*keep, *columns)
 
 
@@ -122,6 +129,17 @@ def candle_history(responses: DataFrame) -> DataFrame:
     return parse_candles(good, "response_id", "batch_id", "symbol")
 
 
+def _element_texts(payload: Column) -> Column:
+    """The twelve texts of each candle. The parser respells bare numbers, so a last one is taken as written."""
+    parsed = F.from_json(payload, "array<array<string>>")
+
+    def as_written(candle: Column, last: Column) -> Column:
+        return F.when(last.rlike(r"\A[-0-9]"), F.array_append(F.slice(candle, 1, 11), last)).otherwise(candle)
+
+    mended = F.zip_with(parsed, F.regexp_extract_all(payload, F.lit(_LAST_ELEMENT)), as_written)
+    return F.when(payload.rlike(r"\](?<=[0-9 \t\r\n]\])"), mended).otherwise(parsed)
+
+
 def _delivered() -> Column:
     return F.col("http_status").eqNullSafe(200)
 

@@ -4,7 +4,7 @@ Spark's ``append`` and ``overwrite`` modes expose half-finished work. So each wr
 folder, and counts only once a note lists it among the table's current folders::
 
     <table>/version=3/event_date=2025-03-14/part-*.parquet
-    <table>/_commits/3
+    <table>/_commits/0/3
     <table>/_pins/audit_branch
 
 A table has one writer at a time and any number of readers. Nothing is ever deleted:
@@ -13,31 +13,41 @@ A table has one writer at a time and any number of readers. Nothing is ever dele
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from candleworks.session import setting
+from candleworks.session import prepare_for_tables
 from candleworks.sources.files import Files
 
 # The folder name that Spark gives a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Notes are filed by the thousand, so that finding the latest never lists them all.
+NOTES_PER_FOLDER = 1000
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """One committed state of a table. Version 0 is the state before the first write.
 
-    ``token`` is the writer's own label for the write, by which it can tell later that it is done.
+    A writer can label a write with a token, ``<writer>/<step>``, by which it can tell later that it
+    is done. ``progress`` keeps each writer's last step. ``layout`` is the table's partitioning.
     """
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
-    token: str | None = None
+    progress: dict[str, str] = field(default_factory=dict)
+    layout: dict[str, str] = field(default_factory=dict)
+
+    def has(self, token: str | None) -> bool:
+        """Whether this is the last write of the token's writer."""
+        return token is not None and _progress([token]).items() <= self.progress.items()
 
 
 @dataclass(frozen=True)
@@ -47,7 +57,20 @@ class Draft:
     based_on: int
     version: int
     folders: list[str]
-    row_count: int
+    row_count: int | None = None
+
+
+@dataclass(frozen=True)
+class Compaction:
+    """How many data files the current state had before and after."""
+
+    files_before: int
+    files_after: int
+
+
+def partition_of(folder: str) -> tuple[str, ...]:
+    """The partition values in the name of one of a snapshot's folders."""
+    return tuple(level.partition("=")[2] for level in folder.split("/")[1:])
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -59,44 +82,44 @@ def _typed(value: str, column: StructField) -> str:
     return f"CAST({value} AS {column.dataType.simpleString()}) AS `{column.name}`"
 
 
+def _progress(tokens: Iterable[str | None]) -> dict[str, str]:
+    return dict(token.rpartition("/")[::2] for token in tokens if token is not None)
+
+
 class Table:
     """A table at ``path``. The first write creates it.
 
-    It can be partitioned by one date or integer column, which writers either supply or leave to the
-    SQL expression ``partition_value``. Within a partition's files, rows are ordered by ``sort_by``.
+    ``partition_by`` is a column, or maps names to SQL expressions that give dates or integers. Names
+    outside the schema are not shown to readers. The first write fixes the expressions for all later
+    ones. Within a partition's files, rows are ordered by the expressions ``sort_by``.
     A write that has a null in a ``required`` column fails as a whole.
     """
 
-    file_format = "parquet"
-    read_options: Mapping[str, str] = {}
-    write_options: Mapping[str, str] = {}
-
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition_by: str | None = None,
-        partition_value: str | None = None,
+        partition_by: str | Mapping[str, str] | None = None,
         sort_by: Iterable[str] = (),
         required: Iterable[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema.toNullable()
-        self.partition_by = partition_by
-        self.partition_value = partition_value or partition_by
+        self.partition_by = {partition_by: partition_by} if isinstance(partition_by, str) else dict(partition_by or {})
         self.sort_by = tuple(sort_by)
         self.required = frozenset(required)
         self._files = Files(spark, self.path)
+        prepare_for_tables(spark)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The state with the given version; by default the current one."""
         if version is None:
-            version = max(map(int, self._files.names("_commits")), default=0)
+            version = self._latest_version()
         if version == 0:
             return Snapshot()
-        note = self._files.read_note(f"_commits/{version}")
+        note = self._files.read_note(_commit_note(version))
         if note is None:
             raise LookupError(f"{self.path} has no version {version}")
         return Snapshot(**note)
@@ -120,31 +143,31 @@ class Table:
         """The current rows of those partitions that ``rows`` fall into."""
         return self.read_folders(self._folders_touched(self.snapshot(), rows))
 
+    def read_range(self, first: object, last: object) -> DataFrame:
+        """The current rows of the date partitions from ``first`` to ``last``. No other folder is listed."""
+        return self.read_folders(f for f in self.snapshot().folders if str(first) <= partition_of(f)[0] <= str(last))
+
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some folders of a snapshot or a draft."""
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema).options(**self.read_options)
-        # By default Spark starts one task for each folder that it lists.
-        cores = self.spark.sparkContext.defaultParallelism
-        with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            return reader.option("basePath", self.path).load(paths).to(self.schema)
-
-    def append(self, rows: DataFrame, token: str | None = None) -> int:
-        """Add rows and return their number. No rows, or a repeat of the last token, add nothing."""
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).to(self.schema)
+
+    def append(self, rows: DataFrame, token: str | None = None, **draft_options: object) -> int:
+        """Add rows and return their number. No rows, or a repeat of a writer's last token, add nothing."""
         current = self.snapshot()
-        if token is not None and token == current.token:
+        if current.has(token):
             return 0
-        draft = self.draft(rows, current)
+        draft = self.draft(rows, current, **draft_options)
         if draft.row_count:
-            self.commit(draft, keep=current.folders, token=token)
+            self.commit(draft, current.folders, [token])
         return draft.row_count
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, token: str | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
         draft = self.draft(rows)
-        self.commit(draft)
+        self.commit(draft, tokens=[token])
         return draft.row_count
 
     def merge(
@@ -152,38 +175,73 @@ class Table:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         token: str | None = None,
+        onward_from: DataFrame | None = None,
     ) -> int:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``.
 
-        Other partitions are neither read nor written. A repeat of the last token does nothing.
-        Returns the number of rows written.
+        With ``onward_from``, it is the partitions of those rows, and all that differ from them only
+        by a later date as their last value. Other partitions are neither read nor written. A repeat
+        of a writer's last token does nothing. Returns the number of rows written.
         """
         current = self.snapshot()
-        if token is not None and token == current.token:
+        if current.has(token):
             return 0
-        touched = self._folders_touched(current, changes)
-        draft = self.draft(combine(self.read_folders(touched), changes), current)
-        self.commit(draft, keep=sorted(set(current.folders) - set(touched)), token=token)
+        if onward_from is None:
+            touched = self._folders_touched(current, changes)
+        else:
+            touched = self._folders_touched(current, onward_from, onward=True)
+        return self.rewrite(current, touched, lambda stored: combine(stored, changes), [token])
+
+    def rewrite(
+        self,
+        state: Snapshot,
+        folders: list[str],
+        change: Callable[[DataFrame], DataFrame],
+        tokens: Iterable[str | None] = (),
+    ) -> int:
+        """Replace some folders of the current ``state`` with ``change`` of their rows; returns the rows written."""
+        draft = self.draft(change(self.read_folders(folders)), state)
+        self.commit(draft, sorted(set(state.folders) - set(folders)), tokens)
         return draft.row_count
 
+    def gather(self, min_folders: int) -> int:
+        """Store together each partition that is spread over so many writes; returns the rows rewritten."""
+        current = self.snapshot()
+        spread = Counter(map(partition_of, current.folders))
+        scattered = [folder for folder in current.folders if spread[partition_of(folder)] >= min_folders]
+        if not scattered:
+            return 0
+        return self.rewrite(current, scattered, lambda rows: rows if self.partition_by else rows.hint("rebalance"))
+
+    def compact(self) -> Compaction:
+        """Store every partition's rows together. Rows, pins and the writers' progress stay as they are."""
+        before = self._count_files()
+        return Compaction(before, self._count_files() if self.gather(min_folders=2) else before)
+
+    def next_version(self, state: Snapshot) -> int:
+        """The first version after a state that no abandoned write has used."""
+        return next(version for version in count(state.version + 1) if not self._files.exists(f"version={version}"))
+
     def draft(self, rows: DataFrame, base: Snapshot | None = None) -> Draft:
         """Write rows, meant to follow ``base`` or the current state, to a folder that no reader sees yet."""
-        based_on = (base or self.snapshot()).version
-        taken = [int(name.removeprefix("version=")) for name in self._version_folders()]
-        version = max([based_on, *taken]) + 1
-        folder = f"version={version}"
-        write = self._write_partitioned if self.partition_by else self._write
-        row_count = write(self._conform(rows), folder)
-        return Draft(based_on, version, self._data_folders(folder), row_count)
-
-    def commit(self, draft: Draft, keep: Iterable[str] = (), token: str | None = None) -> None:
+        base = base or self.snapshot()
+        layout, version = self._layout(base), self.next_version(base)
+        rows = self._conform(rows, layout)
+        if layout:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, *map(F.expr, self.sort_by))
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self.path}/version={version}", partitionBy=list(layout))
+        return Draft(base.version, version, self._descend(f"version={version}", len(layout)), written.get["rows"])
+
+    def commit(self, draft: Draft, keep: Iterable[str] = (), tokens: Iterable[str | None] = ()) -> None:
         """Make the draft, together with the folders in ``keep``, the current state."""
-        if self.snapshot().version != draft.based_on:
+        base = self.snapshot()
+        if base.version != draft.based_on:
             raise RuntimeError(f"Another writer changed {self.path} during this write")
-        snapshot = Snapshot(draft.version, [*keep, *draft.folders], token)
-        if len({folder.partition("/")[2].partition("=")[0] for folder in snapshot.folders}) > 1:
-            raise ValueError(f"{self.path} was not created with the partitioning {self.partition_by}")
-        self._files.write_note(f"_commits/{draft.version}", asdict(snapshot))
+        state = Snapshot(draft.version, [*keep, *draft.folders], base.progress | _progress(tokens), self._layout(base))
+        self._files.write_note(_commit_note(draft.version), asdict(state))
 
     def pin(self, name: str) -> Snapshot:
         """Name the current state, unless the name is taken: a pin never moves."""
@@ -199,55 +257,70 @@ class Table:
         return self.snapshot(note["version"])
 
     def unused_folders(self) -> list[str]:
-        """Paths of replaced or abandoned data that neither the current state nor a pin needs."""
+        """Paths of replaced or abandoned data, no part of which the current state or a pin needs.
+
+        This relies on the stored notes alone, whatever schema and partitioning the table was opened with.
+        """
         current = self.snapshot()
         states = [current, *map(self.pinned, self._files.names("_pins"))]
         used = {folder for state in states for folder in state.folders}
+        depth = max((folder.count("/") for folder in used), default=0)
         return [
             f"{self.path}/{folder}"
-            for name in self._version_folders()
-            if int(name.removeprefix("version=")) < current.version
-            for folder in self._data_folders(name)
+            for name in self._files.names()
+            if name.startswith("version=") and int(name.removeprefix("version=")) < current.version
+            for folder in self._descend(name, depth)
             if folder not in used
         ]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _latest_version(self) -> int:
+        for thousand in sorted(map(int, self._files.names("_commits")), reverse=True):
+            if versions := self._files.names(f"_commits/{thousand}"):
+                return max(map(int, versions))
+        return 0
+
+    def _layout(self, state: Snapshot) -> dict[str, str]:
+        if not state.version:
+            return self.partition_by
+        if list(state.layout) != list(self.partition_by):
+            raise ValueError(f"{self.path} was not created with the partitioning {list(self.partition_by)}")
+        return state.layout
+
+    def _conform(self, rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
         columns = []
         for column in self.schema:
-            value = self.partition_value if column.name == self.partition_by else f"`{column.name}`"
+            value = layout.get(column.name, f"`{column.name}`")
             if column.name in self.required:
                 value = f"coalesce({value}, raise_error('{column.name} must not be null'))"
             columns.append(_typed(value, column))
+        hidden = [f"{value} AS `{name}`" for name, value in layout.items() if name not in self.schema.names]
+        conformed = rows.selectExpr(*columns, *hidden)
         # The union moves the rows into this table's session; a stream hands them over in its own.
-        return empty_frame(self.spark, self.schema).union(rows.selectExpr(columns))
+        return empty_frame(self.spark, conformed.schema).union(conformed)
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**self.write_options)
-        writer.save(f"{self.path}/{folder}", self.file_format, partitionBy=self.partition_by)
-        return written.get["rows"]
-
-    def _write_partitioned(self, rows: DataFrame, folder: str) -> int:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
-        # A task's time depends on how many files it opens, so even few rows are worth spreading.
-        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
-            return self._write(arranged, folder)
-
-    def _folders_touched(self, state: Snapshot, rows: DataFrame) -> list[str]:
-        if not self.partition_by or not state.folders:
+    def _folders_touched(self, state: Snapshot, rows: DataFrame, onward: bool = False) -> list[str]:
+        if not state.layout or not state.folders:
             return state.folders
-        value = F.coalesce(F.expr(self.partition_value).cast("string"), F.lit(NULL_PARTITION))
-        touched = {row[0] for row in rows.select(value).distinct().collect()}
-        return [folder for folder in state.folders if folder.rpartition("=")[2] in touched]
+        values = [F.coalesce(F.expr(value).cast("string"), F.lit(NULL_PARTITION)) for value in state.layout.values()]
+        touched = set(map(tuple, rows.select(values).distinct().collect()))
+        earliest = {partition[:-1]: partition[-1] for partition in sorted(touched, reverse=True) if onward}
+
+        def is_touched(partition: tuple[str, ...]) -> bool:
+            return partition in touched or (partition[:-1] in earliest and partition[-1] > earliest[partition[:-1]])
+
+        return [folder for folder in state.folders if is_touched(partition_of(folder))]
+
+    def _descend(self, folder: str, levels: int) -> list[str]:
+        if not levels:
+            return [folder]
+        return [leaf for name in self._files.names(folder) for leaf in self._descend(f"{folder}/{name}", levels - 1)]
+
+    def _count_files(self) -> int:
+        return len(self.read().inputFiles())
 
-    def _version_folders(self) -> list[str]:
-        return [name for name in self._files.names() if name.startswith("version=")]
 
-    def _data_folders(self, version_folder: str) -> list[str]:
-        if not self.partition_by:
-            return [version_folder]
-        return [f"{version_folder}/{name}" for name in self._files.names(version_folder)]
+def _commit_note(version: int) -> str:
+    return f"_commits/{version // NOTES_PER_FOLDER}/{version}"
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
 No row is ever too late, so the jobs cannot use watermarks to bound a state store. They keep their
-history in stored tables instead, partitioned so that an increment reads only the days it touches.
-Each write carries the increment's token, which makes a replay after a stop harmless.
+history in stored tables instead, partitioned so that an increment reads only the days and symbols it
+touches. Each write carries the increment's token, which makes a replay after a stop harmless.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from candleworks import schemas
+from candleworks.jobs.batches import MAX_WRITES_PER_PARTITION
 from candleworks.sources.tables import Table
 
 FILES_PER_INCREMENT = 1000
@@ -40,7 +41,8 @@ class StreamJob(ABC):
         """Resume from the checkpoint. Runs ``every`` interval, or by default until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self._on_increment).start(checkpointLocation=f"{self.root}/checkpoint")
+        checkpoint = f"{self.root}/checkpoints/{type(self).__name__}"
+        return writer.foreachBatch(self._on_increment).start(checkpointLocation=checkpoint)
 
     def catch_up(self, inbox: str, files_per_increment: int = FILES_PER_INCREMENT) -> None:
         """Process all files that have arrived since the last run, then stop."""
@@ -63,19 +65,21 @@ class StreamJob(ABC):
 class Ledger:
     """The ids of the messages seen so far, to recognize a copy however late it arrives.
 
-    Copies agree in all columns, so an id is filed under the day of a time column, and an increment
-    is compared with those days only.
+    Copies agree in all columns, so an id is filed under the day and hour of a time column. An
+    increment opens only the files of its days, and skips their row groups of other hours.
     """
 
     def __init__(self, spark: SparkSession, path: str, id_column: str, time_column: str):
         self._id = id_column
-        schema = schemas.struct(**{id_column: schemas.LONG}, seen_on=schemas.DATE)
-        self._table = Table(spark, path, schema, partition_by="seen_on", partition_value=f"date({time_column})")
+        self._hour = F.coalesce(F.hour(time_column), F.lit(0))
+        schema = schemas.struct(**{id_column: schemas.LONG}, seen_hour=schemas.INT)
+        self._table = Table(spark, path, schema, {"seen_on": f"date({time_column})"}, sort_by=["seen_hour"])
 
     def look_up(self, increment: DataFrame) -> DataFrame:
         """One row per message, with its ``copies`` in the increment and whether it ``is_new``."""
         rest = [F.any_value(name).alias(name) for name in increment.columns if name != self._id]
-        known = self._table.read_partitions_of(increment)
+        hours = increment.agg(F.collect_set(self._hour)).first()[0]
+        known = self._table.read_partitions_of(increment).where(F.col("seen_hour").isin(hours))
         return (
             increment.groupBy(self._id)
             .agg(F.count("*").alias("copies"), *rest)
@@ -85,4 +89,5 @@ class Ledger:
 
     def record(self, messages: DataFrame, token: str) -> None:
         """Enter looked-up messages. Do this last, so that a replay finds the same ones new."""
-        self._table.append(messages.where("is_new"), token)
+        self._table.append(messages.where("is_new").withColumn("seen_hour", self._hour), token)
+        self._table.gather(MAX_WRITES_PER_PARTITION)

@@ -56,15 +56,17 @@ class QualityMonitor(StreamJob):
 class FeedSessions(StreamJob):
     """Tracks each symbol's stretches of updates without a silence longer than ``gap_minutes``.
 
-    A late update can extend a stored session or join two of them.
+    A late update can extend a stored session or join two of them. Sessions are filed by a bucket of
+    symbols and the day they end, and an update rewrites only those of its bucket that it could reach.
     """
 
     source_schema = schemas.HOURLY_UPDATES
 
-    def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 90):
+    def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 90, buckets: int = schemas.SYMBOL_BUCKETS):
         super().__init__(spark, root)
         self.gap_minutes = gap_minutes
-        self.table = Table(spark, f"{root}/sessions", SESSIONS)
+        cells = {**schemas.symbol_bucket(buckets), "ends_on": "date(session_end)"}
+        self.table = Table(spark, f"{root}/sessions", SESSIONS, cells)
         self.ledger = Ledger(spark, f"{root}/seen_updates", "update_id", "received_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -80,7 +82,9 @@ class FeedSessions(StreamJob):
             times.from_epoch(F.max("event_ms"), "millisecond").alias("session_end"),
             F.count("*").alias("messages"),
         )
-        self.table.merge(stretches.select(SESSIONS.names), self._connect, token)
+        earliest_end = times.add_periods("session_start", -self.gap_minutes, "minute").alias("session_end")
+        reach = stretches.select("symbol", earliest_end)
+        self.table.merge(stretches.select(SESSIONS.names), self._connect, token, onward_from=reach)
         self.ledger.record(messages, token)
 
     def _connect(self, stored: DataFrame, stretches: DataFrame) -> DataFrame:

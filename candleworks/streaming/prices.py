@@ -16,6 +16,7 @@ from candleworks.session import setting, shuffle_partitions
 from candleworks.sources.tables import Table
 from candleworks.streaming.base import StreamJob
 
+STATE_PARTITIONS = 32
 BOARD = schemas.struct(
     symbol=schemas.STRING,
     update_id=schemas.LONG,
@@ -52,7 +53,7 @@ class LatestPrices(StreamJob):
     source_schema = schemas.HOURLY_UPDATES
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, state_partitions: int = 32):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int = STATE_PARTITIONS):
         super().__init__(spark, root)
         self.state_partitions = min(state_partitions, shuffle_partitions(spark))
         self.table = Table(spark, f"{root}/board", BOARD)
@@ -76,14 +77,18 @@ class LatestPrices(StreamJob):
 
 
 class DailyCandles(StreamJob):
-    """Keeps the last word on every hour, and rebuilds the days whose hours have changed."""
+    """Keeps the last word on every hour, and rebuilds the days whose hours have changed.
+
+    Both tables are filed by day and bucket of symbols, and an update rewrites only its own cells.
+    """
 
     source_schema = schemas.HOURLY_UPDATES
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = schemas.SYMBOL_BUCKETS):
         super().__init__(spark, root)
-        self.table = Table(spark, f"{root}/days", DAYS, partition_by="event_date")
-        self.hours = Table(spark, f"{root}/hours", HOURS, partition_by="event_date")
+        cells = {"event_date": "event_date", **schemas.symbol_bucket(buckets)}
+        self.table = Table(spark, f"{root}/days", DAYS, cells)
+        self.hours = Table(spark, f"{root}/hours", HOURS, cells)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return candles.with_event_date(stream.dropna(subset=candles.HOUR_KEY)).select(HOURS.names)

@@ -1,54 +1,71 @@
-"""Continuous forms of the ingest and of the fact model."""
+"""Continuous forms of the warehouse jobs. They can take turns with the batch jobs on one folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candleworks import schemas
-from candleworks.jobs import models
-from candleworks.jobs.quarantine import quarantine_table
-from candleworks.operators.candles import with_event_date
+from candleworks.jobs import ingest, load, models
+from candleworks.jobs.quarantine import set_aside
+from candleworks.jobs.refresh import Warehouse
 from candleworks.scratch import materialize
 from candleworks.sources import payloads
-from candleworks.sources.tables import Table
 from candleworks.streaming.base import Ledger, StreamJob
 
-RESPONSE_CANDLES = schemas.struct(response_id=schemas.LONG, batch_id=schemas.LONG, **schemas.CANDLE_TYPES)
-
 
 class CandleIngest(StreamJob):
-    """Appends the candles of every accepted response exactly once, and quarantines the others.
+    """Appends the candles of every accepted response to the raw table exactly once, and quarantines the others.
 
-    The table is not partitioned by date, as each small increment would add a file to every day.
+    A raw table that this job creates is partitioned by month, as each small increment would otherwise
+    add a file to every day.
     """
 
     source_schema = schemas.CANDLE_RESPONSES
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = schemas.SYMBOL_BUCKETS):
         super().__init__(spark, root)
-        self.table = Table(spark, f"{root}/raw", RESPONSE_CANDLES, required=schemas.CANDLE_KEY)
-        self.quarantine = quarantine_table(spark, f"{root}/quarantine")
+        self.warehouse = Warehouse(spark, root, "month", buckets)
+        self.table, self.quarantine = self.warehouse.raw, self.warehouse.quarantine
         self.ledger = Ledger(spark, f"{root}/seen_responses", "response_id", "fetched_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("request_url")
 
     def absorb(self, increment: DataFrame, token: str) -> None:
+        raw = self.warehouse.raw
         new = materialize(payloads.classify_candles(self.ledger.look_up(increment).where("is_new")))
-        candles = payloads.parse_candles(new.where(payloads.accepted()), "response_id", "batch_id", "symbol")
-        self.table.append(with_event_date(candles), token)
-        self.quarantine.append(new.where(~payloads.accepted()), token)
+        accepted = new.where(payloads.accepted()).withColumn("streamed_in", F.lit(raw.snapshot().version + 1))
+        ingest.append_responses(raw, accepted, token)
+        set_aside(self.quarantine, new)
         self.ledger.record(new, token)
 
 
+class WarehouseRefresh(CandleIngest):
+    """Carries each increment on through the landing table into the fact table.
+
+    Each table records how far it has followed the one before, so a restart finishes whatever a stop
+    left undone. Staging and the model tests read whole tables, and are left to the batch build.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = schemas.SYMBOL_BUCKETS):
+        super().__init__(spark, root, buckets)
+        self.table = self.warehouse.fact
+
+    def absorb(self, increment: DataFrame, token: str) -> None:
+        super().absorb(increment, token)
+        load.load_from_raw(self.warehouse.raw, self.warehouse.landing)
+        models.merge_landed(self.warehouse.landing, self.warehouse.fact)
+
+
 class FactUpsert(StreamJob):
     """Merges landed rows into the fact table. A late row never replaces a newer version."""
 
     source_schema = schemas.HISTORY
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = schemas.SYMBOL_BUCKETS):
         super().__init__(spark, root)
-        self.table = models.fact_table(spark, f"{root}/fact")
+        self.table = models.fact_table(spark, f"{root}/fact", buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return models.stage(stream)

@@ -8,6 +8,9 @@ import shutil
 import pytest
 
 from candleworks.cli import main
+from candleworks.jobs import batches, models
+from candleworks.streaming.base import Ledger
+from tests.test_jobs import DEC, FEB, JAN, landed
 
 
 @pytest.fixture
@@ -39,6 +42,46 @@ def test_the_daily_job_step_by_step(run, dirty_dir, tmp_path):
     assert run("unused", table=tmp_path / "staging") == {"unused_folders": [f"{tmp_path}/staging/version=1"]}
 
 
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_unused_never_lists_current_or_pinned_raw_data(spark, run, tmp_path, grain):
+    raw = batches.raw_table(spark, str(tmp_path), grain)
+    for batch, day in enumerate((JAN, DEC, FEB)):
+        raw.append(landed(spark, ("A", JAN, 1, batch), ("A", day, 1, batch)))
+        raw.pin("audit_branch")
+    assert run("unused", table=tmp_path) == {"unused_folders": []}
+
+    january = {"day": "event_date=2024-01-31", "month": "event_month=2024-01-01"}[grain]
+    unused = {"unused_folders": [f"{tmp_path}/version={version}/{january}" for version in (2, 3)]}
+    assert run("compact", table=tmp_path) == {"files_before": 5, "files_after": 3, **unused}
+    assert run("unused", table=tmp_path) == unused
+
+
+def test_unused_lists_only_replaced_cells_of_fact_and_ledger_tables(spark, run, tmp_path):
+    fact, ledger = models.fact_table(spark, f"{tmp_path}/fact"), Ledger(spark, f"{tmp_path}/ledger", "id", "time")
+    for number, days in enumerate([(DEC, JAN), (JAN,), (FEB,)]):
+        rows = landed(spark, *(("A", day, 1, number) for day in days))
+        models.merge_fact(fact, models.stage(rows))
+        ledger.record(rows.selectExpr("batch_id AS id", "event_date::TIMESTAMP_NTZ AS time", "true AS is_new"), None)
+    assert run("unused", table=tmp_path / "ledger") == {"unused_folders": []}
+    listed = run("unused", table=fact.path)["unused_folders"]
+    assert len(listed) == 2 and all("event_year=2024-01-01/symbol_bucket=" in path for path in listed)
+    assert not any(f"{fact.path}/{used}/".startswith(f"{path}/") for used in fact.snapshot().folders for path in listed)
+
+
+def test_maintenance_and_audit_commands(spark, run, tmp_path):
+    raw = batches.raw_table(spark, f"{tmp_path}/raw")
+    raw.append(landed(spark, ("A", JAN, 1, 1), ("A", JAN, None, 2)))
+    assert run("repair", warehouse=tmp_path) == {"batches": {"loaded": 2}}
+    assert [run("versions", table=raw.path, output=tmp_path / "versions")["rows_written"] for _ in range(2)] == [2, 0]
+
+    checks = tmp_path / "checks.json"
+    checks.write_text('[{"check": "not_null", "column": "close"}]')
+    assert run("grade", table=raw.path, checks=checks, output=tmp_path / "grades", status=1) == {"failed_checks": 1}
+    checks.write_text('{"fact": [{"check": "not_null", "column": "close", "severity": "warn"}]}')
+    run("build", warehouse=tmp_path)
+    assert [check["failures"] for check in run("test", warehouse=tmp_path, tests=checks)["warned"]] == [1]
+
+
 def test_a_suite_from_a_file_on_a_seed(run, tmp_path):
     (tmp_path / "seed.csv").write_text("code\n1\n2\n")
     (tmp_path / "suite.json").write_text('{"codes": [{"check": "unique_combination", "columns": ["code"]}]}')

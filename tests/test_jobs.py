@@ -8,18 +8,19 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from candleworks import schemas
 from candleworks.analytics.visuals import Slicer
 from candleworks.jobs import ingest, load, models
-from candleworks.jobs.dashboard import refresh_dashboard
+from candleworks.jobs.dashboard import read_dashboard, refresh_dashboard
 from candleworks.jobs.publish import AuditedFact, AuditFailed
 from candleworks.jobs.refresh import Warehouse, refresh
 from candleworks.sources.files import Files
 from tests.dirty_tables import payload_candle
 from tests.support import assert_rows, frame, rows_of
 
-JAN, FEB = dt.date(2024, 1, 31), dt.date(2024, 2, 1)
+DEC, JAN, FEB = dt.date(2023, 12, 31), dt.date(2024, 1, 31), dt.date(2024, 2, 1)
 CLOSES = ("symbol", "event_date", "close")
 
 
@@ -66,7 +67,9 @@ def test_export_replaces_the_earlier_one(spark, warehouse, tmp_path):
     assert saved == [8, 4]
     assert_rows(export.read().groupBy("close").count(), [(2.0, 4)])
     assert warehouse.quarantine.read().count() == 2
-    file = next(Path(export.path, export.snapshot().folders[0]).glob("*.csv"))
+    plain = spark.read.csv(f"{tmp_path}/new/export/current", header=True)
+    assert (plain.count(), plain.columns) == (4, ingest.EXPORT.names)
+    file = next(Path(export.folder).glob("*.csv"))
     assert file.read_text().splitlines()[0] == ",".join(ingest.EXPORT.names)
 
 
@@ -95,11 +98,56 @@ def test_load_dates_a_source_by_open_time_and_refuses_missing_columns(spark):
 @pytest.mark.parametrize(("force", "close"), [(False, 5.0), (True, 3.0)])
 def test_only_a_forced_merge_lets_an_older_version_win(spark, warehouse, force, close):
     fact = warehouse.fact
-    models.merge_fact(fact, models.stage(landed(spark, ("A", JAN, 5, 5), (None, None, 5, 5))))
+    models.merge_fact(fact, models.stage(landed(spark, ("A", DEC, 5, 5), (None, None, 5, 5))))
     offer = models.stage(landed(spark, (None, None, 3, 3), (None, None, 9, 2), ("A", FEB, 3, 3)))
     for _ in range(2):
         assert models.merge_fact(fact, offer, force) == 2
-        assert_rows(fact.read().select(*CLOSES), [("A", JAN, 5.0), ("A", FEB, 3.0), (None, None, close)])
+        assert_rows(fact.read().select(*CLOSES), [("A", DEC, 5.0), ("A", FEB, 3.0), (None, None, close)])
+
+
+def test_merge_actions_tell_which_runs_offered_a_key(spark, warehouse):
+    fact = warehouse.fact
+    models.merge_fact(fact, models.stage(landed(spark, ("A", JAN, 1, 1), ("A", FEB, 1, 1), (None, None, 1, 1))))
+    first_build = fact.snapshot().version
+    models.merge_fact(fact, models.stage(landed(spark, ("A", FEB, 1, 1), ("B", FEB, 1, 1), (None, None, 2, 0))), True)
+    assert_rows(
+        fact.read().select("symbol", "event_date", models.merge_action(first_build)),
+        [("A", JAN, "kept"), ("A", FEB, "replaced"), ("B", FEB, "inserted"), (None, None, "replaced")],
+    )
+
+
+def test_two_years_of_one_symbol_rewrite_a_small_part_of_the_fact_table(spark, tmp_path):
+    def fetched(symbols, batch):
+        days = [FEB - dt.timedelta(age) for age in range(730)]
+        return models.stage(landed(spark, *((f"S{n}", day, batch, batch) for n in symbols for day in days)))
+
+    market, refetch = fetched(range(64), 1), fetched([7], 2)
+    in_order, reverse = (models.fact_table(spark, f"{tmp_path}/{name}") for name in ("in_order", "reverse"))
+    stored = models.merge_fact(in_order, market)
+    # The number of buckets was fixed by the first write.
+    assert 730 <= models.merge_fact(models.fact_table(spark, in_order.path, buckets=3), refetch) <= stored / 8
+    for offer in (refetch, market):
+        models.merge_fact(reverse, offer)
+    rebuilt = rows_of(market.where("symbol != 'S7'").union(refetch))
+    for fact in (in_order, reverse):
+        assert rows_of(fact.read().select(schemas.STAGING.names)) == rebuilt
+
+
+def test_a_forged_ticker_is_quarantined_and_the_earlier_one_is_used(spark, warehouse):
+    tickers, candles = responses(spark, 1)
+    forged = '[],"entries":[{"symbol":"AUSDT","quoteVolume":"99"}]'
+    later = frame(spark, tickers.schema, [{"response_id": 9, "batch_id": 1, "http_status": 200, "payload": forged}])
+    ingest.ingest_market(tickers.union(later), candles, warehouse.raw, warehouse.quarantine, pairs=1)
+    assert_rows(warehouse.raw.read().select("symbol").distinct(), [("BUSDT",)])
+    assert_rows(warehouse.quarantine.read().where("feed = 'ticker'").select("payload"), [(forged,)])
+
+
+def test_the_daily_tests_accept_thresholds(spark, warehouse):
+    warehouse.landing.append(landed(spark, ("A", JAN, None, 1)))
+    strict = {"fact": [{"check": "not_null", "column": "close"}]}
+    tolerant = {"fact": [{**strict["fact"][0], "error_if": ">1"}]}
+    assert [refresh(warehouse, *responses(spark), tests=tests)["test"] for tests in (strict, tolerant)] == [1, 0]
+    assert_rows(warehouse.test_results.read().select("failures", "status", "passed"), [(1, "warn", True)])
 
 
 def test_refresh_survives_a_failure_at_every_commit(spark, warehouse, monkeypatch):
@@ -156,3 +204,30 @@ def test_dashboard_refresh_replaces_the_last_one(spark, warehouse, tmp_path):
         stored = refresh_dashboard(warehouse.fact.read(), f"{tmp_path}/dashboard", slicer)
         assert_rows(stored["volume_vs_price"], [expected])
     assert_rows(stored["market_share"], [("A", 1, 1.0, 0.5, 0.5), ("B", 2, 1.0, 0.5, 0.5)])
+
+
+def test_a_dashboard_refresh_that_stops_at_any_write_shows_one_state(spark, tmp_path, monkeypatch):
+    def shown():
+        return {name: rows_of(rows) for name, rows in read_dashboard(spark, str(tmp_path)).items()}
+
+    def stopping(write, allowance):
+        def limited(*arguments, **options):
+            if next(allowance, None) is None:
+                raise KeyboardInterrupt
+            write(*arguments, **options)
+
+        return limited
+
+    old, new = landed(spark, ("A", JAN, 1, 1)), landed(spark, ("B", FEB, 2, 2))
+    refresh_dashboard(old, str(tmp_path))
+    before = shown()
+    # Four tables and the commit.
+    for writes in range(5):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            allowance = iter(range(writes))
+            patch.setattr(DataFrameWriter, "parquet", stopping(DataFrameWriter.parquet, allowance))
+            patch.setattr(Files, "write_note", stopping(Files.write_note, allowance))
+            refresh_dashboard(new, str(tmp_path))
+        assert shown() == before
+    refresh_dashboard(new, str(tmp_path))
+    assert len(before) == 4 and all(rows != before[name] for name, rows in shown().items())

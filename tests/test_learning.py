@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -77,6 +78,17 @@ def test_few_distinct_profiles_each_get_a_segment(spark, values, expected):
     assert segments.segment_symbols(market).select("segment").distinct().count() == expected
 
 
+def test_segments_settle_even_from_a_useless_start(spark, monkeypatch):
+    start = Mock(**{"clusterCenters.return_value": [np.array([100.0 + n]) for n in range(4)]})
+    monkeypatch.setattr(segments.KMeans, "fit", lambda *_: start)
+    market = tiny_market(spark, [(f"S{n}", 0, 1.5**n) for n in range(24)])
+    result = segments.segment_symbols(market).toPandas()
+    means = result.groupby("segment").log_turnover.mean()
+    distances = np.abs(result.log_turnover.to_numpy()[:, None] - means.to_numpy())
+    assert list(means.index) == [0, 1, 2, 3]
+    assert distances[np.arange(24), result.segment] == pytest.approx(distances.min(axis=1))
+
+
 @pytest.fixture(scope="module")
 def fault_model(candles):
     return faults.FaultModel.fit(faults.candle_signals(candles.where(F.col("event_date") < SPLIT)))

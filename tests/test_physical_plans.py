@@ -34,6 +34,7 @@ def count_shuffles(plan):
         ("cardinality_equality", 2, 1),
         ("year_over_year", 1, 2),
         ("trend_signals", 1, 2),
+        ("price_movements", 1, 2),
         ("moving_anomalies", 1, 2),
         ("sigma_clipping", 1, 2),
         ("period_candles", 1, 2),
@@ -54,7 +55,7 @@ def test_versions_are_pruned_filtered_and_reduced_before_the_shuffle(spark, dirt
 
 def test_a_payload_is_parsed_and_validated_once(spark, dirty_dir):
     assert physical_plan(QUERIES["ticker_ingest"](spark, dirty_dir)).count("from_json") == 1
-    assert physical_plan(QUERIES["kline_ingest"](spark, dirty_dir)).count("RLIKE") == 1
+    assert len(re.findall(r"RLIKE\(payload#\d+, \\A", physical_plan(QUERIES["kline_ingest"](spark, dirty_dir)))) == 1
 
 
 def test_row_rules_of_a_suite_share_one_scan(spark, dirty_dir):
@@ -62,7 +63,7 @@ def test_row_rules_of_a_suite_share_one_scan(spark, dirty_dir):
     assert physical_plan(suite_report(tables, {"landing": models.NOT_NULL_TESTS})).count("FileScan") == 1
 
 
-def test_slicers_prune_the_months_of_the_fact_table(spark, dirty_dir, tmp_path):
+def test_slicers_prune_the_years_of_the_fact_table(spark, dirty_dir, tmp_path):
     fact = models.fact_table(spark, str(tmp_path))
     models.merge_fact(fact, models.stage(read_input(spark, dirty_dir, "raw_ohlcv")))
-    assert re.search(r"PartitionFilters: \[[^\]]*event_month", physical_plan(Slicer(years=[2024]).apply(fact.read())))
+    assert re.search(r"PartitionFilters: \[[^\]]*event_year", physical_plan(Slicer(years=[2024]).apply(fact.read())))

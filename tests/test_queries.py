@@ -13,12 +13,13 @@ from tests.support import assert_matches_sql, physical_plan, run_sql
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 # These write a file for each of the sample's 730 days, several times over; the dirty tables cover them.
-SLOW_ON_SAMPLE = {"daily_refresh", "daily_refresh_restart", "raw_append"}
+SLOW_ON_SAMPLE = {"daily_refresh", "daily_refresh_restart", "raw_append", "raw_compaction"}
 
 
-def test_only_random_estimated_and_learned_results_lack_sql():
+def test_only_random_estimated_learned_and_freely_named_results_lack_sql():
     assert set(QUERIES) - set(WITH_SQL) == {
         "measure_transforms",
+        "pivot_discovered_values",
         "approx_percentiles",
         "approx_distinct_counts",
         "approx_frequent_values",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
+import re
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
@@ -13,7 +15,7 @@ from pyspark.errors import SparkRuntimeException
 
 from candleworks import schemas, scratch
 from candleworks.operators.joins import upsert
-from candleworks.sources import csv_files, payloads, shards
+from candleworks.sources import csv_files, payloads, shards, tables
 from candleworks.sources.tables import Table, read_path
 from tests.dirty_tables import payload_candle
 from tests.support import assert_rows, frame
@@ -27,6 +29,8 @@ CANDLE = json.dumps(payload_candle(MONDAY))
 # X stands for a sound element.
 BAD_ARRAYS = [None, "", " ", "null", "X", "[X", "[X]]", "[X] x", "[X]}", "[X][X]"]
 BAD_ARRAYS += ["[X,]", "[X,null]", '[X,""]', "[[X]]"]
+# These try to continue or close whatever a parser might wrap a payload in.
+BAD_ARRAYS += ['[X],"x":1', '[X],"complete":true} garbage', '[],"entries":[X]', "[X],[X]", "[X],[]]}", '[X]],"x":[[]']
 
 
 def assert_verdicts(spark, classify, expected):
@@ -45,6 +49,48 @@ def test_ticker_verdicts(spark):
     assert_verdicts(spark, payloads.classify_tickers, expected)
 
 
+def mutations(text, count):
+    """Copies of a text with up to three stretches cut out, doubled or replaced by JSON punctuation."""
+    rng = random.Random(0)
+    for _ in range(count):
+        mutated = text
+        for _ in range(rng.randint(1, 3)):
+            start = rng.randint(0, len(mutated))
+            end = min(start + rng.choice([0, 1, 1, 5, 44]), len(mutated))
+            filler = rng.choice(["", mutated[start:end] * 2, *'[]{},:" 1\\\n', ",[]", ',"x":1', "null"])
+            mutated = mutated[:start] + filler + mutated[end:]
+        yield mutated
+
+
+def strict_ticker_verdict(payload):
+    def is_entry(entry):
+        volume = entry["quoteVolume"]
+        is_number = type(volume) in (int, float) or re.fullmatch(r"[+-]?\d+(\.\d+)?([eE][+-]?\d+)?", volume)
+        return isinstance(entry["symbol"], str) and is_number
+
+    try:
+        entries = json.loads(payload)
+        if isinstance(entries, list) and all(map(is_entry, entries)):
+            return "ok" if entries else "empty"
+    except (ValueError, LookupError, TypeError):
+        pass
+    return "bad_payload"
+
+
+def test_ticker_verdicts_agree_with_a_strict_parser(spark):
+    expected = {payload: strict_ticker_verdict(payload) for payload in mutations(f"[{ENTRY}, {ENTRY}]", 4000)}
+    assert list(expected.values()).count("ok") > 100
+    assert_verdicts(spark, payloads.classify_tickers, expected)
+
+
+def test_the_last_element_of_a_candle_keeps_its_spelling(spark):
+    bare = ["0.10", "1e3", "-0", "12345678901234567890.123456789", "true"]
+    texts = {**dict(zip(bare, bare)), "1.50 ": "1.50", "null": None, '"1.0]"': "1.0]", '"\\u0000,[1"': "\0,[1"}
+    payload = "[" + ",".join(CANDLE.replace('"0"]', f"{token}]") for token in texts) + "]"
+    parsed = payloads.parse_candles(frame(spark, "payload string", [(payload,)]))
+    assert [row.ignore for row in parsed.collect()] == list(texts.values())
+
+
 def test_candle_verdicts(spark):
     good = [CANDLE.replace('"1.5"', number) for number in ("null", "-2", "1e-3", '"+1E5"')]
     good += [CANDLE.replace('"0"]', scalar + "]") for scalar in ("null", "false", '"[\\"]"')]
@@ -119,6 +165,27 @@ def test_a_repeated_token_writes_nothing(spark, table):
     assert [table.append(rows, token) for token in "xxy"] == [1, 0, 1]
 
 
+def test_each_writer_keeps_its_own_progress(spark, table):
+    rows = frame(spark, DAYS, [("a", MONDAY, 1)])
+    assert [table.append(rows, token) for token in ("one/1", "two/1", None, "one/1", "one/2")] == [1, 1, 1, 0, 1]
+    assert table.snapshot().progress == {"one": "2", "two": "1"}
+
+
+def test_the_latest_commit_is_found_across_folders_of_notes(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "NOTES_PER_FOLDER", 1)
+    for _ in range(11):
+        state = table.snapshot()
+        table.commit(tables.Draft(state.version, table.next_version(state), []))
+    Path(table.path, "_commits", "12").mkdir()
+    assert table.snapshot().version == 11
+
+
+def test_reading_and_writing_leave_the_settings_alone(spark, table, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "set", Mock(side_effect=AssertionError))
+    Table(spark, table.path, DAYS, partition_by="day").append(frame(spark, DAYS, [("a", MONDAY, 1)]))
+    assert table.read().count() == 1
+
+
 def test_merge_rewrites_only_the_partitions_it_touches(spark, table):
     table.append(frame(spark, DAYS, [("a", MONDAY, 1), ("a", TUESDAY, 1), ("b", TUESDAY, 1), ("a", None, 1)]))
     before = table.read()
@@ -143,10 +210,10 @@ def test_replaced_data_is_unused_unless_it_is_pinned(spark, table):
 
 def test_csv_reads_back_exactly(spark, tmp_path):
     schema = schemas.struct(text=schemas.STRING, number=schemas.DOUBLE, time=schemas.TIMESTAMP)
-    texts = [None, "", " padded ", 'a,"b"', "two\nlines", "c\r\nd", "back\\slash", "#é😀", '""']
+    texts = [None, "", " padded ", 'a,"b"', "two\nlines", "c\r\nd", "back\\slash", "#é😀", '""', "\0", "a\0b"]
     rows = [(text, 0.1 + 0.2, dt.datetime(2025, 3, 9, 2, 59, 59, 999_000)) for text in texts]
     rows += [("extremes", 5e-324, None), (None, None, None)]
-    stored = csv_files.CsvTable(spark, str(tmp_path), schema)
+    stored = csv_files.CsvExport(spark, str(tmp_path), schema)
     stored.replace(frame(spark, schema, rows).coalesce(1))
     assert_rows(stored.read(), rows)
 

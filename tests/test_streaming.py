@@ -9,15 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from candleworks import schemas
+from candleworks.jobs import load, models
 from candleworks.sources.tables import Table
 from candleworks.streaming.monitoring import FeedSessions, QualityMonitor
 from candleworks.streaming.prices import DailyCandles, LatestPrices
-from candleworks.streaming.warehouse import CandleIngest, FactUpsert
+from candleworks.streaming.warehouse import CandleIngest, FactUpsert, WarehouseRefresh
 from tests.dirty_tables import epoch_ms, payload_candle
-from tests.support import arrow_table, assert_rows
+from tests.support import arrow_table, assert_rows, frame
 
 DAY = dt.date(2025, 3, 9)
-MAX_RESTARTS = 4
+MAX_RESTARTS = 5
 
 
 @pytest.fixture
@@ -63,17 +65,59 @@ def update(update_id, minute, close=1.0, **changes):
     return {"update_id": update_id, "symbol": "A", "volume": 2.0, **prices, **timing, **changes}
 
 
-def test_candle_ingest_takes_each_response_once(deliver):
-    def response(number, status=200):
-        # The payload is made up for the test.
-        body = json.dumps([payload_candle(DAY, number)] * 2)
-        return {"response_id": number, "symbol": "A", "fetched_at": at(0), "http_status": status, "payload": body}
+def response(number, status=200):
+    # The payload is made up for the test. All responses belong to one batch.
+    body = json.dumps([payload_candle(DAY, number)] * 2)
+    details = {"batch_id": 1, "symbol": "A", "fetched_at": at(0), "http_status": status}
+    return {"response_id": number, "payload": body, **details}
+
 
+def test_candle_ingest_takes_each_response_once(deliver):
     first = [response(1), response(1), response(2, 503)]
     job = deliver(CandleIngest, first, [*first, response(3), response(4, None)])
     assert_rows(job.table.read().select("response_id", "event_date", "close"), [(1, DAY, 1.0), (3, DAY, 3.0)] * 2)
     assert_rows(job.quarantine.read().select("response_id", "verdict"), [(2, "http_error"), (4, "http_error")])
-    assert not job.table.snapshot().token.startswith("None")
+    assert list(job.table.snapshot().progress.values()) == ["1"] and "None" not in job.table.snapshot().progress
+
+
+def test_the_streamed_warehouse_carries_a_split_batch_through_once(deliver):
+    warehouse = deliver(WarehouseRefresh, [response(1)], [response(1), response(2), response(3, 503)]).warehouse
+    for table in (warehouse.raw, warehouse.landing):
+        assert_rows(table.read().select("close"), zip([1.0, 1.0, 2.0, 2.0]))
+    assert_rows(warehouse.fact.read().select("close"), [(2.0,)])
+    assert warehouse.raw.read("audit_branch").count() == 2
+
+
+def test_streams_and_batch_jobs_take_turns_on_one_warehouse(spark, tmp_path):
+    ingest, upsert = CandleIngest(spark, str(tmp_path)), FactUpsert(spark, str(tmp_path))
+    warehouse, loaded = ingest.warehouse, []
+    for number in (1, 2):
+        ingest.absorb(frame(spark, schemas.CANDLE_RESPONSES, [response(number)]), f"ingest/{number}")
+        warehouse.raw.compact()
+        loaded += [load.load_from_raw(warehouse.raw, warehouse.landing) for _ in range(2)]
+        upsert.absorb(frame(spark, schemas.STAGING, [{"symbol": f"B{number}", "close": 9.0}]), f"upsert/{number}")
+        models.build_models(warehouse.landing, warehouse.staging, warehouse.fact)
+    assert loaded == [2, 0, 2, 0]
+    assert_rows(warehouse.staging.read().select("close"), zip([1.0, 1.0, 2.0, 2.0]))
+    assert_rows(warehouse.fact.read().select("symbol", "close"), [("A", 2.0), ("B1", 9.0), ("B2", 9.0)])
+
+
+@pytest.mark.parametrize(("job_type", "state"), [(FeedSessions, "table"), (DailyCandles, "hours")])
+def test_one_message_rewrites_only_its_own_cell(spark, tmp_path, job_type, state):
+    job = job_type(spark, str(tmp_path))
+    table = getattr(job, state)
+    market = [update(2 * n + day, 600 + 1440 * day, symbol=f"S{n}") for n in range(64) for day in (0, 1)]
+    job.absorb(job.prepare(frame(spark, job.source_schema, market)), "feed/0")
+    before = table.snapshot()
+    job.absorb(job.prepare(frame(spark, job.source_schema, [update(999, 2050, symbol="S7")])), "feed/1")
+    assert len(set(table.snapshot().folders) - set(before.folders)) == 1
+    assert table.read_between(before, table.snapshot()).count() <= 8
+    assert table.read().count() == 128
+
+
+def test_a_late_update_connects_sessions_that_end_on_other_days(deliver):
+    first = [update(1, -10), *(update(2 + step, 170 + 90 * step) for step in range(20))]
+    assert_rows(deliver(FeedSessions, first, [update(99, 80)]).table.read(), [("A", at(-10), at(1880), 22)])
 
 
 def test_a_late_row_never_replaces_a_newer_fact(deliver):
