@@ -50,6 +50,16 @@ def uncovered(starts: Column, ends: Column, length: Column) -> Column:
     return F.filter(stretches, lambda part, at: (part["start"] < part["end"]) | (at == 0) | (at == F.size(starts)))
 
 
+def excerpts(text: Column, stretches: Column) -> Column:
+    """The parts of a text at stretches of its UTF-8 bytes. Unlike code points, bytes are found without a scan."""
+    return let(
+        text.cast("binary"),
+        lambda data: F.transform(
+            stretches, lambda part: F.substring(data, part["start"] + 1, part["end"] - part["start"]).cast("string")
+        ),
+    )
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a helper column that clashes with none of the table's own."""
     taken = {name.lower() for name in df.columns}

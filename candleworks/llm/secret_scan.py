@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.columns import let, uncovered, unused_name
+from candleworks.llm.columns import excerpts, let, uncovered, unused_name
 from candleworks.llm.markov import RandomnessModel
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -25,6 +25,8 @@ _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}+"
 _HEXADECIMAL = r"[0-9a-f]{24,}+"
 _MIN_ASSIGNED = 6
 
+_OfText = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class SecretScanner:
@@ -40,17 +42,9 @@ class SecretScanner:
         They are ordered by start, then by kind: assign, access, hex, random. An assignment includes
         the name. Spans of one kind never overlap, but those of different kinds may. A null text has none.
         """
-        text = F.coalesce(text, F.lit(""))
-        finders: list[tuple[str, Callable[[Column], Column]]] = [
-            (_ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 1)) >= _MIN_ASSIGNED),
-            (_ACCESS_KEY, lambda _: F.lit(True)),
-            (_HEXADECIMAL, lambda _: F.lit(True)),
-            (rf"[A-Za-z0-9+/_-]{{{self.min_length},}}+", lambda match: self.model.score(match) > self.min_score),
-        ]
-        found = F.sort_array(F.concat(*(_find(text, rank, *finder) for rank, finder in enumerate(finders))))
         kinds = F.lit([*PATTERN_KINDS, RANDOM_KIND])
         return F.transform(
-            found,
+            F.sort_array(self._locate(text, F.length)),
             lambda span: F.struct(
                 kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
             ),
@@ -64,11 +58,10 @@ class SecretScanner:
         """The text with each secret, or run of overlapping ones, replaced by the marker. Null stays null."""
 
         def without(spans: Column) -> Column:
-            kept = uncovered(spans["start"], spans["end"], F.length(text))
-            parts = F.transform(kept, lambda part: F.substring(text, part["start"] + 1, part["end"] - part["start"]))
-            return F.when(F.size(spans) > 0, F.array_join(parts, marker)).otherwise(text)
+            kept = excerpts(text, uncovered(spans["start"], spans["end"], F.octet_length(text)))
+            return F.when(F.size(spans) > 0, F.array_join(kept, marker)).otherwise(text)
 
-        return let(self.spans(text), without)
+        return let(self._locate(text, F.octet_length), without)
 
     def redact_documents(self, documents: DataFrame) -> DataFrame:
         """All rows and columns, with ``text`` redacted. Where that changes it, ``n_chars`` follows if there is one."""
@@ -78,8 +71,19 @@ class SecretScanner:
             changes["n_chars"] = F.when(F.col(name) != F.col("text"), F.length(name)).otherwise(F.col("n_chars"))
         return documents.withColumn(name, self.redact(F.col("text"))).withColumns(changes).drop(name)
 
+    def _locate(self, text: Column, length: _OfText) -> Column:
+        """The secrets of all kinds, at positions in the unit that ``length`` counts."""
+        text = F.coalesce(text, F.lit(""))
+        finders: list[tuple[str, _OfText]] = [
+            (_ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 1)) >= _MIN_ASSIGNED),
+            (_ACCESS_KEY, lambda _: F.lit(True)),
+            (_HEXADECIMAL, lambda _: F.lit(True)),
+            (rf"[A-Za-z0-9+/_-]{{{self.min_length},}}+", lambda match: self.model.score(match) > self.min_score),
+        ]
+        return F.concat(*(_find(text, length, rank, *finder) for rank, finder in enumerate(finders)))
+
 
-def _find(text: Column, rank: int, pattern: str, accept: Callable[[Column], Column]) -> Column:
+def _find(text: Column, length: _OfText, rank: int, pattern: str, accept: _OfText) -> Column:
     """The accepted ones among a pattern's leftmost, non-overlapping matches, as (start, rank, end).
 
     Spark reports no positions of matches, so they are summed up from the lengths of the matches and
@@ -89,13 +93,13 @@ def _find(text: Column, rank: int, pattern: str, accept: Callable[[Column], Colu
     def locate(matches: Column) -> Column:
         def spans(ends: Column) -> Column:
             def span(match: Column, end: Column) -> Column:
-                fields = (end - F.length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end")
+                fields = (end - length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end")
                 return F.when(accept(match), F.struct(*fields))
 
             return F.filter(F.zip_with(matches, ends, span), lambda accepted: accepted.isNotNull())
 
         stretches = F.when(F.size(matches) > 0, F.slice(F.split(text, pattern), 1, F.size(matches))).otherwise(matches)
-        steps = F.zip_with(stretches, matches, lambda stretch, match: F.length(stretch) + F.length(match))
+        steps = F.zip_with(stretches, matches, lambda stretch, match: length(stretch) + length(match))
         return let(_running_totals(steps, F.size(matches)), spans)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
