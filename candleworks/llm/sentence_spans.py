@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.llm import arrays
-from candleworks.llm.columns import let, row_key, text_or_empty, uncovered
+from candleworks.llm.columns import excerpts, row_key, text_or_empty, uncovered
 from candleworks.llm.tasks import map_texts
 from candleworks.operators.joins import lookup_join, null_safe_join
 from candleworks.scratch import materialize
@@ -35,6 +35,10 @@ class SentenceSpans:
     words, because short phrases recur by chance, and fewer once it has ``enough_words``. One span
     starts and one ends at every sentence where the text allows it.
 
+    Run-on text can go for ``passage_words`` words without a whole span. There, runs of four fifths as
+    many words stand in for spans. So no repeated passage of that length survives, even if it is
+    pasted into the middle of a sentence or has no punctuation.
+
     Spans are equal if their words are, whatever the white space and the case of A to Z. They are
     compared by a 64-bit hash, so among a trillion spans about one in 20 million is mistaken.
     """
@@ -42,6 +46,7 @@ class SentenceSpans:
     sentences: int = 3
     min_words: int = 15
     enough_words: int = 20
+    passage_words: int = 50
 
     def remove_repeats(self, documents: DataFrame) -> DataFrame:
         """For every row, ``doc_id``, the cleaned ``text``, ``removed_passages`` and ``removed_chars``.
@@ -52,18 +57,12 @@ class SentenceSpans:
         repeated in full becomes empty.
         """
         texts = documents.select("doc_id", row_key().alias("key"), "text")
-        cuts = self.repeats(documents).groupBy("doc_id", "key").agg(F.collect_set(F.struct("start", "end")).alias("cut"))
-        kept = uncovered(F.col("cut.start"), F.col("cut.end"), F.octet_length("text"))
-        parts = let(
-            F.col("text").cast("binary"),
-            lambda data: F.transform(
-                "kept", lambda part: F.substring(data, part["start"] + 1, part["end"] - part["start"]).cast("string")
-            ),
-        )
+        places = F.collect_set(F.struct("start", "end")).alias("cut")
+        cuts = self.repeats(documents).groupBy("doc_id", "key").agg(places)
         cleaned = (
             null_safe_join(texts, materialize(cuts), ["doc_id", "key"], "left")
-            .withColumn("kept", kept)
-            .withColumn("cleaned", F.coalesce(F.array_join(parts, ""), "text"))
+            .withColumn("kept", uncovered(F.col("cut.start"), F.col("cut.end"), F.octet_length("text")))
+            .withColumn("cleaned", F.coalesce(F.array_join(excerpts(F.col("text"), F.col("kept")), ""), "text"))
         )
         return cleaned.select(
             "doc_id",
@@ -94,14 +93,17 @@ class SentenceSpans:
         words = arrays.split_words(texts, arrays.WHITESPACE)
         bounds = _sentence_bounds(words)
         owner = np.searchsorted(words.bounds, bounds[:-1], "right") - 1
-        first, stop = self._runs(bounds, owner)
-        text = owner[first]
+        first, stop = self._sentence_runs(bounds, owner)
         sentence_hashes = arrays.hash_runs(words.hashes, bounds[:-1], np.diff(bounds))
-        hashes = arrays.hash_runs(sentence_hashes, first, stop - first)
+        whole = bounds[first], bounds[stop], arrays.hash_runs(sentence_hashes, first, stop - first)
+        spans = [np.concatenate(both) for both in zip(whole, self._stand_ins(words, *whole[:2]))]
+        order = np.argsort(spans[0], kind="stable")
+        first, stop, hashes = (values[order] for values in spans)
+        text = np.searchsorted(words.bounds, first, "right") - 1
         again = np.ones(len(hashes), bool)
         again[np.unique(hashes + arrays.mix(text.view(np.uint64)), return_index=True)[1]] = False
 
-        places = np.append(words.starts, len(words.data))[bounds]
+        places = np.append(words.starts, len(words.data))
         start = places[first] - words.origins[text]
         end = np.minimum(places[stop], words.origins[text + 1] - 1) - words.origins[text]
         per_text = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
@@ -109,7 +111,7 @@ class SentenceSpans:
         lists = [pa.ListArray.from_arrays(per_text, values) for values in fields]
         return pa.StructArray.from_arrays(lists, list(_SPAN_FIELDS))
 
-    def _runs(self, bounds: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _sentence_runs(self, bounds: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first sentence of each span and the one after its last, in reading order."""
         at = np.arange(len(bounds))
         sizes = self.min_words, self.enough_words
@@ -125,6 +127,23 @@ class SentenceSpans:
         kept = distinct & (owner[first] == owner[stop - 1])
         return first[kept], stop[kept]
 
+    def _stand_ins(self, words: arrays.Words, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+        """First word, end and hash of a run of words in every passage that holds none of the given spans.
+
+        A run begins at the word with the least hash that leaves it room. So equal passages choose
+        equal runs, and overlapping ones mostly share theirs.
+        """
+        ends = np.arange(len(words.hashes)) + self.passage_words
+        span_end = np.full(len(ends) + 1, len(ends))
+        np.minimum.at(span_end, first, stop)
+        next_span_end = np.minimum.accumulate(span_end[:0:-1])[::-1]
+        bare = np.flatnonzero(next_span_end >= ends)
+        bare = bare[ends[bare] <= words.bounds[np.searchsorted(words.bounds, bare, "right")]]
+        slack = self.passage_words // 5
+        starts = np.unique(bare + words.hashes[bare[:, None] + np.arange(slack + 1)].argmin(axis=1))
+        lengths = np.full(len(starts), self.passage_words - slack)
+        return starts, starts + lengths, arrays.hash_runs(words.hashes, starts, lengths)
+
 
 def _sentence_bounds(words: arrays.Words) -> np.ndarray:
     """The number of the first word of each sentence, and the number of all words."""
