@@ -84,21 +84,26 @@ def host_and_path(url_column: str) -> tuple[Column, Column]:
 
 
 def content_outcomes(pages: DataFrame, unwanted_words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """Label fetched pages by their ``html``, for a crawl that nobody has labelled by hand.
+    """Label fetched pages by their ``url`` and ``html``, for a crawl that nobody has labelled by hand.
 
-    A page is ``bad`` if its visible text has an unwanted word, is over one tenth symbols, or mostly
-    repeats the word before. A page without words, null included, gets a null outcome.
+    A page is ``bad`` if its address or visible text has an unwanted word, or if that text is over one
+    tenth symbols or mostly repeats the word before. A page without visible words, null included, gets
+    a null outcome.
     """
     markup = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
     visible = pages.select("url", F.lower(F.regexp_replace("html", markup, " ")).alias("text"))
     symbols = F.regexp_count("text", F.lit(r"[!#$%&*|]"))
 
+    def words_of(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(r"\pL++"), 0)
+
     def is_bad(words: Column) -> Column:
         stutters = F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
         junk = (symbols * 10 > F.length("text")) | (stutters * 2 > F.size(words))
-        return F.when(F.size(words) > 0, junk | F.exists(words, lambda word: word.isin(*unwanted_words)))
+        with_address = F.concat(words_of(F.lower(text_or_empty("url"))), words)
+        return F.when(F.size(words) > 0, junk | F.exists(with_address, lambda word: word.isin(*unwanted_words)))
 
-    return visible.select("url", let(F.regexp_extract_all("text", F.lit(r"\pL++"), 0), is_bad).alias("bad"))
+    return visible.select("url", let(words_of(F.col("text")), is_bad).alias("bad"))
 
 
 def _site(host: Column) -> Column:

@@ -80,6 +80,12 @@ def test_pages_are_labelled_by_their_visible_text(spark):
     assert [bad for _, bad in rows_of(content_outcomes(pages))] == [bad for _, bad in expected]
 
 
+def test_an_unwanted_word_in_the_address_marks_a_page(spark):
+    urls = [None, "http://alphabets.org/", "http://best-Bets.org/"]
+    pages = frame(spark, "url string, html string", [(url, "<p>Plain words.</p>") for url in urls])
+    assert rows_of(content_outcomes(pages)) == list(zip(urls, [False, False, True]))
+
+
 def test_odd_pages(spark):
     rows = [(None, "http://a.org/", "<p>x</p>"), *[(1, "http://" + "a." * 50_000 + "org/", "<" * 100_000)] * 2, (2, None, None)]
     pages = frame(spark, "page_id long, url string, html string", rows).selectExpr(
