@@ -7,11 +7,13 @@
 3. Around each hit, the item is aligned with the document by longest common subsequence. A close
    copy is a leak by itself; a loose one is if the item's answer is there too.
 
-Searching needs no shuffle, so copies and frequent passages cause no skew.
+Searching needs no shuffle, so copies and frequent passages cause no skew. The benchmark is measured
+and broadcast; a large one is searched for in parts, one after another.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -25,12 +27,11 @@ from pyspark.sql import functions as F
 
 from candleworks.llm import arrays
 from candleworks.llm.alignment import common_subsequence
-from candleworks.llm.columns import text_or_empty
+from candleworks.llm.columns import text_or_empty, unused_name
 from candleworks.llm.latent import TERM_TYPE, LatentSpace, Passages, columns_of, fit_latent_space
 from candleworks.llm.tasks import map_texts
 from candleworks.scratch import materialize
 
-MAX_BENCHMARK_BYTES = 16 << 20
 _ITEM_BYTES = 100
 _COSINES_PER_BLOCK = 1 << 20
 _LEAK = pa.struct({"item_id": pa.int64(), "cosine": pa.float64(), "overlap": pa.float64(), "answered": pa.bool_()})
@@ -61,6 +62,27 @@ class LeakSettings:
     """The share of an answer's or an item's IDF weight that must be found."""
     answer_words: int = 6
     """An item without an ``answer`` is taken to end with it, in this many words."""
+    part_bytes: int = 8 << 20
+    """About how much of the benchmark is indexed and broadcast at a time."""
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+    """For every row, ``doc_id``, whether it is ``contaminated``, and its ``leaks``: none for a null or empty text.
+
+    ``benchmark`` has ``item_id``, ``text`` and maybe ``answer``, which is read after the text. Items
+    without words match nothing, and repeated rows count once.
+
+    Leaks are ordered by ``item_id``. Each has the ``cosine`` of its best passage, the ``overlap`` (the
+    share of the item's words found in order) and whether the item is ``answered`` there.
+    """
+    found = _with_leaks(documents.select("doc_id", "text"), "leaks", benchmark, settings)
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), F.sort_array("leaks").alias("leaks"))
+
+
+def drop_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+    """The rows in which ``find_leaks`` finds nothing, with all their columns."""
+    name = unused_name(documents, "_leaks")
+    return _with_leaks(documents, name, benchmark, settings).where(F.size(name) == 0).drop(name)
 
 
 @dataclass(frozen=True)
@@ -91,17 +113,12 @@ class _Vocabulary:
         return arrays.split_words(plain, arrays.ASCII_NON_ALPHANUMERIC)
 
 
-class BenchmarkIndex:
-    """A benchmark, prepared for searching the given documents or any like them.
+class _Index:
+    """Some items' ids, whole texts and answers, prepared for searching the given documents."""
 
-    ``benchmark`` has ``item_id``, ``text`` and maybe ``answer``, which is read after the text. Items
-    without words match nothing, and repeated rows count once. The index is broadcast, so a benchmark
-    above ``MAX_BENCHMARK_BYTES`` is refused: give each part of it an index, and apply them in turn.
-    """
-
-    def __init__(self, documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()):
+    def __init__(self, documents: DataFrame, items: pa.Table, settings: LeakSettings):
         self._settings = settings
-        ids, texts, answers = _fetch_items(benchmark)
+        ids, texts, answers = (column.combine_chunks() for column in items.columns)
         self._vocabulary = vocabulary = _Vocabulary.of(texts)
         self._items = [
             _Item(item_id, terms.tolist(), (answer if len(answer) else terms[-settings.answer_words :]).tolist())
@@ -115,23 +132,10 @@ class BenchmarkIndex:
         self._directions, self._lengths = _directions_and_lengths(passages.times(self._space.projection))
 
     def leaks(self, text: Column) -> Column:
-        """The items that a text gives away, closest copy first: none for a null or empty text.
-
-        Each has its ``item_id``, the ``cosine`` of its best passage, the ``overlap`` (the share of its
-        words found in order) and whether it is ``answered`` there.
-        """
+        """The items that a text gives away."""
         shared = SparkSession.active().sparkContext.broadcast(self)
         return map_texts(text, lambda texts: shared.value._find_leaks(texts), _LEAKS)
 
-    def report(self, documents: DataFrame) -> DataFrame:
-        """For every row, ``doc_id``, whether it is ``contaminated``, and its ``leaks``."""
-        found = documents.select("doc_id", self.leaks(F.col("text")).alias("leaks"))
-        return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
-
-    def keep_clean(self, documents: DataFrame) -> DataFrame:
-        """The rows without a leak, with all their columns."""
-        return documents.where(F.size(self.leaks(F.col("text"))) == 0)
-
     def _fit(self, documents: DataFrame, passages: Passages) -> LatentSpace:
         vocabulary, settings = self._vocabulary, self._settings
 
@@ -151,7 +155,7 @@ class BenchmarkIndex:
             item = self._items[number]
             if leak := self._verify(item, encoded[text], [hit[2:] for hit in hits]):
                 leaks[text].append((item.item_id, *leak))
-        return pa.array([sorted(found, key=lambda leak: -leak[2]) for found in leaks], pa.list_(_LEAK))
+        return pa.array(leaks, pa.list_(_LEAK))
 
     def _candidates(self, encoded: Sequence[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
         """Text, item, first word and cosine of each passage that resembles one of an item's."""
@@ -175,7 +179,8 @@ class BenchmarkIndex:
             nearby = text[max(first_word - margin, 0) : first_word + 2 * settings.block_words + margin].tolist()
             shared = common_subsequence(item.terms, nearby)
             overlap = shared / len(item.terms)
-            if (best and overlap <= best[1]) or (overlap < settings.paraphrase_overlap and shared < settings.excerpt_words):
+            hopeless = overlap < settings.paraphrase_overlap and shared < settings.excerpt_words
+            if hopeless or (best and overlap <= best[1]):
                 continue
             answered = self._mostly_present(item.answer, nearby)
             if (
@@ -190,19 +195,29 @@ class BenchmarkIndex:
 
     def _mostly_present(self, terms: list[int], nearby: list[int]) -> bool:
         weights, present = self._space.idf[columns_of(np.array(terms), self._width)], set(nearby)
-        return bool(weights[[term in present for term in terms]].sum() >= self._settings.min_weight_share * weights.sum())
+        found = weights[[term in present for term in terms]]
+        return bool(found.sum() >= self._settings.min_weight_share * weights.sum())
+
+
+def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Results are stored between the parts of a benchmark, so that a task needs only one part's index."""
+    found = documents.withColumn(name, F.array().cast(_LEAKS))
+    for number, items in enumerate(_parts(benchmark, settings.part_bytes)):
+        found = materialize(found) if number else found
+        found = found.withColumn(name, F.concat(name, _Index(documents, items, settings).leaks(F.col("text"))))
+    return found
 
 
-def _fetch_items(benchmark: DataFrame) -> list[pa.Array]:
-    """The ids, whole texts and answers of the distinct items, in order, once their size has been checked."""
+def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
+    """The ids, whole texts and answers of the distinct items, dealt by hash into parts of about that size."""
     answer = text_or_empty("answer") if "answer" in benchmark.columns else F.lit("")
     whole = F.concat_ws(" ", "text", answer).alias("text")
     items = benchmark.select(F.col("item_id").cast("long"), whole, answer.alias("answer")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark has {size} bytes; index it in parts of at most {MAX_BENCHMARK_BYTES}")
-    fetched = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
-    return [column.combine_chunks() for column in fetched.columns]
+    parts = math.ceil(size / part_bytes)
+    for part in range(parts):
+        fetched = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+        yield fetched.sort_by([(name, "ascending") for name in items.columns])
 
 
 def _directions_and_lengths(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

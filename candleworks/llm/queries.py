@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.llm.columns import fold
-from candleworks.llm.decontamination import BenchmarkIndex
+from candleworks.llm.decontamination import find_leaks
 from candleworks.llm.inputs import read_table
 from candleworks.llm.language import train_language_model
 from candleworks.llm.license_templates import BASE_PHRASES, NOTICES
@@ -51,8 +51,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document gives away benchmark items, and which."""
-    documents = read_table(spark, data_dir, "documents")
-    return BenchmarkIndex(documents, read_table(spark, data_dir, "benchmark")).report(documents)
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

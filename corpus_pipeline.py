@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.llm.decontamination import BenchmarkIndex
+from candleworks.llm.decontamination import drop_leaks
 from candleworks.llm.inputs import read_table
 from candleworks.llm.markov import labelled_samples, train_randomness_model
 from candleworks.llm.packing import pack_best_fit
@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that give away no benchmark item."""
-    return BenchmarkIndex(docs, read_table(spark, sf_dir, "benchmark")).keep_clean(docs)
+    return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

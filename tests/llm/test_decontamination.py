@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candleworks.llm import decontamination, queries
+from candleworks.llm import queries
 from candleworks.llm.alignment import common_subsequence
-from candleworks.llm.decontamination import BenchmarkIndex, LeakSettings
+from candleworks.llm.decontamination import LeakSettings, drop_leaks, find_leaks
 from candleworks.llm.inputs import read_table
 from candleworks.llm.latent import TERM_TYPE, Passages, fit_latent_space
 from tests.llm.corpora import by_id, documents, prose, words
@@ -29,8 +29,7 @@ def planted(seed, passage):
 
 
 def leaked_items(spark, texts, items, **options):
-    corpus = documents(spark, texts)
-    report = BenchmarkIndex(corpus, items, LeakSettings(**options)).report(corpus)
+    report = find_leaks(documents(spark, texts), items, LeakSettings(**options))
     return [[leak["item_id"] for leak in leaks] for leaks in by_id(report, "leaks")]
 
 
@@ -111,14 +110,15 @@ def test_a_benchmark_with_more_words_than_columns_is_still_found(spark):
 def test_odd_items(spark):
     text = " ".join(ITEMS[0])
     items = frame(spark, "item_id long, text string", [(1, text), (1, text), (None, text), (2, None), (3, "..."), (4, "")])
-    assert leaked_items(spark, [text, "..."], items) == [[1, None], []]
+    assert leaked_items(spark, [text, "..."], items) == [[None, 1], []]
     assert leaked_items(spark, [text], items.limit(0)) == [[]]
 
 
-def test_a_benchmark_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 1000)
-    with pytest.raises(ValueError, match="in parts"):
-        BenchmarkIndex(documents(spark, []), benchmark(spark))
+def test_a_large_benchmark_is_searched_for_in_parts(spark):
+    texts = [planted(at, ITEMS[at] + ITEMS[at + 30]) for at in range(30)] + [prose("clean", 300)]
+    expected = [[at, at + 30] for at in range(30)] + [[]]
+    assert leaked_items(spark, texts, benchmark(spark), part_bytes=8000) == expected
+    assert by_id(drop_leaks(documents(spark, texts), benchmark(spark), LeakSettings(part_bytes=16000)), "text") == texts[30:]
 
 
 def test_the_search_finds_what_brute_force_finds_in_the_sample_corpus(spark, large_sample_dir):

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from candleworks.llm.decontamination import BenchmarkIndex
+from candleworks.llm.decontamination import find_leaks
 from candleworks.llm.inputs import CORPUS_SCHEMAS
 from candleworks.llm.language import train_language_model
 from candleworks.llm.licenses import LicenseIndex
@@ -25,7 +25,7 @@ from tests.support import frame, rows_of
 
 # Names that the operators use for their own columns.
 CLASHING = """
-    key _key fingerprint group component_id root node a b rank hash spans kept cut cleaned signatures terms leaks
+    key _key fingerprint group component_id root node a b rank hash spans kept cut cleaned signatures terms leaks _leaks
     quality features score scan length piece offset sequence_id _number _redacted sample words count
 """.split()
 
@@ -49,9 +49,7 @@ OPERATORS = {
     "quality": lambda docs: docs.select(
         "doc_id", train_quality_model(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")).score(F.col("text"))
     ),
-    "decontamination": lambda docs: BenchmarkIndex(
-        docs, docs.where("doc_id < 6").selectExpr("doc_id AS item_id", "text")
-    ).report(docs),
+    "decontamination": lambda docs: find_leaks(docs, docs.where("doc_id < 6").selectExpr("doc_id AS item_id", "text")),
     "packing": lambda docs: pack_best_fit(token_pieces(docs)).where("piece = 0"),
     "licenses": lambda docs: LicenseIndex(docs).scan(docs),
     "spot signatures": lambda docs: SpotSigs().near_duplicates(docs),
