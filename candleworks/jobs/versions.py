@@ -70,9 +70,10 @@ def follow_raw(raw: Table, versions: Table) -> int:
 def trace_versions(rows: DataFrame) -> DataFrame:
     """The ``VERSIONS`` that raw rows describe. A candle that every batch delivers is spread over many tasks."""
     deliveries = materialize(deduplicate(rows, schemas.VERSION_KEY, [F.desc(name) for name in schemas.MEASURES]))
-    order, measures = SlicedOrder(deliveries, _KEY, ["batch_id"]), F.struct(*schemas.MEASURES)
-    compared = order.with_previous(deliveries, {"_before": measures})
+    measures = F.struct(*schemas.MEASURES)
+    compared = SlicedOrder(deliveries, _KEY, ["batch_id"]).with_previous(deliveries, {"_before": measures})
     starts = materialize(compared.where(~measures.eqNullSafe(F.col("_before"))).drop("_before"))
+    order = SlicedOrder(starts, _KEY, ["batch_id"])
     numbered = order.with_next(order.with_position(starts, "version_number"), {"to_batch_id": "batch_id"})
 
     # Joining on the last version's own batch keeps a candle's many versions from meeting in one task.

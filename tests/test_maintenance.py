@@ -59,7 +59,7 @@ def test_reading_one_day_lists_only_that_days_few_folders(spark, warehouse, monk
     for batch in range(1, 5):
         ingest.ingest_market(*responses(spark, batch), warehouse.raw, warehouse.quarantine)
     listed, parquet = [], DataFrameReader.parquet
-    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: listed.extend(paths) or parquet(reader, *paths))
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: listed.extend(paths) or parquet(self, *paths))
     assert_rows(warehouse.raw.read_range(JAN, JAN).groupBy("event_date").count(), [(JAN, 8)])
     assert len(listed) == 2 and all(path.endswith("event_date=2024-01-31") for path in listed)
 
@@ -110,7 +110,7 @@ def test_a_late_batch_splits_a_stored_version(spark, tmp_path):
 
 def test_versions_do_not_depend_on_the_order_of_arrival(spark, warehouse, tmp_path, small_slices):
     rng = random.Random(0)
-    rows = [(rng.choice("AAAB"), rng.choice([DEC, JAN]), rng.choice([1, 2, None]), rng.randrange(60)) for _ in range(200)]
+    rows = [tuple(map(rng.choice, ("AAAB", [DEC, JAN], [1, 2, None], range(60)))) for _ in range(200)]
     table = versions.versions_table(spark, f"{tmp_path}/versions")
     for part in (rows[:100], rows[100:]):
         warehouse.raw.append(landed(spark, *part))
