@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.core import Expression, any_of, as_column
-from candleworks.operators.joins import lookup_join
+from candleworks.operators.joins import lookup_join, null_safe_join
 from candleworks.operators.ordering import SLICE, SlicedOrder
 
 
@@ -19,12 +19,12 @@ def exact_quantiles(
 
     The quantile q is the value at position ``q * (n - 1)`` from 0, interpolated linearly. This is
     what Spark's ``percentile`` returns, but that holds all values of a group in one task's memory.
-    Here a large group is narrowed down to the few slices that contain the wanted positions.
+    Here a large group is narrowed down to the few slices that contain the wanted positions, and each
+    of them is sorted by itself.
     """
     values = df.select(*group_by, as_column(column).cast("double").alias("_value"))
-    values = _flatten_idle_slices(values.where(F.col("_value").isNotNull()), group_by, quantiles.values())
-    counted = values.groupBy(*group_by, "_value").agg(F.count("*").alias("_rows"))
-    return _summarize(_with_positions(counted, group_by, "_value"), quantiles, group_by)
+    positioned = _position_by_slice(values.where(F.col("_value").isNotNull()), group_by, quantiles.values())
+    return _summarize(positioned, quantiles, group_by)
 
 
 def small_group_quantiles(
@@ -78,23 +78,34 @@ def histogram(df: DataFrame, column: Expression, low: float, high: float, bucket
     )
 
 
-def _flatten_idle_slices(values: DataFrame, group_by: Sequence[str], quantiles: Iterable[float]) -> DataFrame:
-    """Give all rows of a slice the same value if no quantile can fall into it.
+def _position_by_slice(values: DataFrame, group_by: Sequence[str], quantiles: Iterable[float]) -> DataFrame:
+    """``_with_positions`` of the distinct values, as a position within a slice plus the slice's own.
 
-    The order of the values is kept, and so is the value at every wanted position, but the rows of
-    an idle slice now collapse into one before they are shuffled.
+    If no quantile can fall into a slice, all its rows get the same value. That keeps the order and
+    the value at every wanted position, but lets the rows collapse into one before they are shuffled.
     """
-    order = SlicedOrder(values, group_by, ["_value"])
+    order, rows = SlicedOrder(values, group_by, ["_value"]), F.count("*").alias("_rows")
     if order.fence_count < 2:
-        return values
-    sliced = order.with_slice(values)
-    sizes = sliced.groupBy(*group_by, SLICE).agg(F.count("*").alias("_rows"), F.min("_value").alias("_floor"))
-    inside_group = (F.col("_first") > 0) & (F.col("_last") < F.col("_total") - 1)
+        return _with_positions(values.groupBy(*group_by, "_value").agg(rows), group_by, "_value")
+    sliced, cell = order.with_slice(values), [*group_by, SLICE]
+    sizes = _with_positions(sliced.groupBy(*cell).agg(rows, F.min("_value").alias("_floor")), group_by, SLICE)
     wanted = any_of(_holds(side) for q in quantiles for side in _neighbours(q))
-    idle = _with_positions(sizes, group_by, SLICE).where(inside_group & ~wanted).select(SLICE, "_floor")
-    # A slice inside a group belongs to that group alone, so there are at most MAX_FENCES of them.
-    flattened = sliced.join(F.broadcast(idle), SLICE, "left")
-    return flattened.select(*group_by, F.coalesce("_floor", "_value").alias("_value"))
+    # Only one group can run across each fence, so at most two rows per fence are broadcast.
+    spread = sizes.where("_rows < _total").select(
+        *cell,
+        F.when(~wanted, F.col("_floor")).alias("_floor"),
+        F.col("_first").alias("_before"),
+        F.col("_total").alias("_whole"),
+    )
+    counted = (
+        null_safe_join(sliced, F.broadcast(spread), cell, "left")
+        .groupBy(*cell, "_before", "_whole", F.coalesce("_floor", "_value").alias("_value"))
+        .agg(rows)
+    )
+    before = F.coalesce("_before", F.lit(0))
+    return _with_positions(counted, cell, "_value").withColumns(
+        {"_first": before + F.col("_first"), "_last": before + F.col("_last"), "_total": F.coalesce("_whole", "_total")}
+    )
 
 
 def _with_positions(counted: DataFrame, group_by: Sequence[str], order_by: str) -> DataFrame:
