@@ -103,7 +103,7 @@ def test_a_failing_suite_still_stores_its_whole_report(spark, tables, tmp_path):
     outcome = suite.run_suite(tables, {"t": checks}, suite.report_table(spark, str(tmp_path)))
     assert (outcome.passed, outcome.failures) == (False, 1)
     stored = suite.report_table(spark, str(tmp_path)).read()
-    assert_rows(stored, [("t", "not_null", "a", 1, False), ("t", "not_null", "id", 0, True)])
+    assert_rows(stored, [("t", "not_null", "a", 1, "error", False), ("t", "not_null", "id", 0, "pass", True)])
 
 
 def test_a_single_check_reports_rows_and_failures(tables):
