@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. ``sf_dir`` is the
 folder of the corpus tables, from which stages take labels and benchmark items. All stages but the
-last return the columns of ``docs``.
+last return the columns of ``docs``, extra ones included, whatever their names. Only ``doc_id`` and
+``text`` affect any decision, and every stage turns a table without rows into one without rows.
 """
 
 from __future__ import annotations
@@ -22,28 +23,38 @@ from candleworks.scratch import scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier, trained on the corpus's labelled documents, accepts."""
+    """Keep what a classifier, trained on the corpus's labelled documents, accepts.
+
+    Each row is judged by its whole text alone, and a null text as an empty one.
+    """
     model = train_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return model.keep_good(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of SimHash near copies."""
+    """Keep the document with the least id of each group of SimHash near copies.
+
+    A null id comes last, a tie goes by a hash of the text, and of repeated rows one stays. Texts
+    without words, null included, form one group.
+    """
     return SimHash(shingle_words=3, max_distance=2).deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that give away no benchmark item."""
+    """Keep the documents that give away no benchmark item anywhere in their text, so also null and empty ones."""
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker. All documents stay, and those without a secret are unchanged."""
+    """Replace every secret by a marker. All rows stay; those without a secret, null texts too, are unchanged."""
     return SecretScanner(train_randomness_model(labelled_samples(docs))).redact_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its token ``ids``, their checksum, and its place in a sequence."""
+    """Give each piece of each document its token ``ids``, their checksum, and its place in a sequence.
+
+    Every row is a document, whatever its id, and a null or empty text is just the closing token.
+    """
     return pack_best_fit(token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -24,7 +24,8 @@ def words(seed: object, count: int) -> list[str]:
 def prose(seed: object, count: int, sentence_words: int = 8) -> str:
     """So many random words, in sentences of equal length."""
     drawn = words(seed, count)
-    return " ".join(" ".join(drawn[at : at + sentence_words]).capitalize() + "." for at in range(0, count, sentence_words))
+    sentences = (drawn[at : at + sentence_words] for at in range(0, count, sentence_words))
+    return " ".join(" ".join(sentence).capitalize() + "." for sentence in sentences)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], partitions: int = 3) -> DataFrame:

@@ -109,7 +109,8 @@ def test_a_benchmark_with_more_words_than_columns_is_still_found(spark):
 
 def test_odd_items(spark):
     text = " ".join(ITEMS[0])
-    items = frame(spark, "item_id long, text string", [(1, text), (1, text), (None, text), (2, None), (3, "..."), (4, "")])
+    rows = [(1, text), (1, text), (None, text), (2, None), (3, "..."), (4, "")]
+    items = frame(spark, "item_id long, text string", rows)
     assert leaked_items(spark, [text, "..."], items) == [[None, 1], []]
     assert leaked_items(spark, [text], items.limit(0)) == [[]]
 
@@ -118,7 +119,8 @@ def test_a_large_benchmark_is_searched_for_in_parts(spark):
     texts = [planted(at, ITEMS[at] + ITEMS[at + 30]) for at in range(30)] + [prose("clean", 300)]
     expected = [[at, at + 30] for at in range(30)] + [[]]
     assert leaked_items(spark, texts, benchmark(spark), part_bytes=8000) == expected
-    assert by_id(drop_leaks(documents(spark, texts), benchmark(spark), LeakSettings(part_bytes=16000)), "text") == texts[30:]
+    kept = drop_leaks(documents(spark, texts), benchmark(spark), LeakSettings(part_bytes=16000))
+    assert by_id(kept, "text") == texts[30:]
 
 
 def test_the_search_finds_what_brute_force_finds_in_the_sample_corpus(spark, large_sample_dir):

@@ -43,9 +43,10 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark):
     seen = set().union(*counts.values())
 
     def posterior(text):
+        grams = [gram for gram in ngrams(text) if gram in seen]
         joint = {
             lang: sum(own == lang for own, _ in EXAMPLES)
-            * math.prod((known[gram] + 0.1) / (known.total() + 0.1 * len(seen)) for gram in ngrams(text) if gram in seen)
+            * math.prod((known[gram] + 0.1) / (known.total() + 0.1 * len(seen)) for gram in grams)
             for lang, known in counts.items()
         }
         return max(joint, key=joint.get), pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)
@@ -55,7 +56,7 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark):
 
 
 def test_texts_without_a_letter_are_undetermined(spark):
-    texts = [None, "", " \n", "123 + 4.5", "́", "😀"]
+    texts = [None, "", " \n", "123 + 4.5", "\u0301", "😀"]
     assert predict(spark, train(spark, EXAMPLES), texts) == [("und", 0.0)] * len(texts)
 
 

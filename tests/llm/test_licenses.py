@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -21,7 +22,8 @@ def words_of(text):
 
 def base_places(text):
     found, phrases = words_of(text), {phrase.label: words_of(phrase.text) for phrase in BASE_PHRASES}
-    return [(at, label) for at in range(len(found)) for label, own in phrases.items() if found[at : at + len(own)] == own]
+    places = product(range(len(found)), phrases)
+    return [(at, label) for at, label in places if found[at : at + len(phrases[label])] == phrases[label]]
 
 
 def matches(spark, texts, *templates):
@@ -35,7 +37,8 @@ def labels(spark, texts):
 
 def test_phrases_are_found_at_every_place_and_never_across_texts(spark):
     draw = random.Random(0)
-    parts = ["Under the", "MIT", "license", "apache LICENSE,", "version 2.0", "version", "cc", "CC-BY", "nc", "ncé", "K"]
+    parts = ["Under the", "MIT", "license", "apache LICENSE,", "version 2.0", "version"]
+    parts += ["cc", "CC-BY", "nc", "ncé", "K"]
     texts = [None, "", "under the", "mit license", *(" ".join(draw.choices(parts, k=300)) for _ in range(40))]
     found = [[(match["start"], match["label"]) for match in own] for own in matches(spark, texts, BASE_PHRASES)]
     assert found == list(map(base_places, texts))
@@ -73,6 +76,7 @@ def test_the_sample_corpus_is_scanned_as_by_brute_force(spark, sample_dir):
     for row in rows:
         places = base_places(row.text)
         starts, named = [at for at, _ in places], {label for _, label in places}
-        assert (row.n_words, row.n_base, row.base_labels) == (len(words_of(row.text)), len(places), ",".join(sorted(named)))
+        assert (row.n_words, row.n_base) == (len(words_of(row.text)), len(places))
+        assert row.base_labels == ",".join(sorted(named))
         assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
         assert named <= set(row.labels.split(",")) and 0 <= row.score <= 1

@@ -35,7 +35,7 @@ ODD_ROWS = [
     (1, None, "en", "web", 0),
     (2, "", None, "web", 0),
     (3, " \t\r\n", "en", None, 4),
-    (4, "\x00😀́ 漢字", "de", "web", None),
+    (4, "\x00😀\u0301 漢字", "de", "web", None),
     *[(5, prose("repeated", 60), "en", "web", 1)] * 2,
     (5, prose("same id", 60), "en", "web", 1),
     (6, prose("long", 200_000), "en", "web", 1),
@@ -47,7 +47,7 @@ ODD_ROWS = [
 OPERATORS = {
     "language": lambda docs: docs.select("doc_id", train_language_model(docs).predict(F.col("text"))),
     "quality": lambda docs: docs.select(
-        "doc_id", train_quality_model(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")).score(F.col("text"))
+        "doc_id", train_quality_model(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality")).score(F.col("text"))
     ),
     "decontamination": lambda docs: find_leaks(docs, docs.where("doc_id < 6").selectExpr("doc_id AS item_id", "text")),
     "packing": lambda docs: pack_best_fit(token_pieces(docs)).where("piece = 0"),

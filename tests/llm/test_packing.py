@@ -22,7 +22,7 @@ from candleworks.llm.tokens import DEFAULT_TOKENIZER, Encoder, token_pieces
 from tests.llm.corpora import documents, prose
 from tests.support import frame, rows_of
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r\n", "\x00", "\x1c", "\x85", "\xa0", " ", "　", "'s", "'", "a", "Word"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\r\n", "\x00", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "'s", "'", "a", "Word"]
 FRAGMENTS += ["42", "é", "漢字", "😀", "—", ".", "<", "<|endoftext|>"]
 
 
@@ -129,8 +129,10 @@ def test_documents_can_be_read_back_from_their_sequences(spark, tokenizer):
 
 
 def test_the_sample_corpus_is_packed_whole_and_tightly(spark, sample_dir, tokenizer):
-    ids = {row.doc_id: packed_ids(tokenizer, row.text, 0) for row in read_table(spark, sample_dir, "documents").collect()}
+    corpus = read_table(spark, sample_dir, "documents").collect()
+    ids = {row.doc_id: packed_ids(tokenizer, row.text, 0) for row in corpus}
     rows = queries.packed_pieces(spark, sample_dir).collect()
     assert 4 * sum(row.length for row in rows) == sum(map(len, ids.values()))
-    assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][4 * row.start : 4 * (row.start + row.length)]) for row in rows)
+    for row in rows:
+        assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][4 * row.start : 4 * (row.start + row.length)])
     assert count_sequences(rows, 2048) <= best_fit_decreasing([row.length for row in rows], 2048)

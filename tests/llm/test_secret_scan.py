@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 import string
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,8 +56,9 @@ def scanned(spark, scanner, texts):
 
 def test_pattern_spans_are_those_of_a_plain_search(spark, scanner):
     draw = random.Random(0)
-    parts = ["PassWord", "api_key", "token", "ſecret", "=", ": ", "'", " ", "\n", "😀", "é", "abc", "AKIA", "0123456789AB"]
-    texts = [None, "", *("".join(draw.choices([*parts, "0a1b2c3d4e5f"], k=draw.randint(1, 400))) for _ in range(200))]
+    parts = ["PassWord", "api_key", "token", "ſecret", "=", ": ", "'", " ", "\n", "😀", "é"]
+    parts += ["abc", "AKIA", "0123456789AB", "0a1b2c3d4e5f"]
+    texts = [None, "", *("".join(draw.choices(parts, k=draw.randint(1, 400))) for _ in range(200))]
     texts += ["token=abcde", "token=abcdef", "f" * 23, "f" * 24, "AKIA" + "7" * 15, "AKIA" + "7" * 24]
     found = [[span for span in spans if span[0] != "random"] for spans in scanned(spark, scanner, texts)]
     assert found == list(map(by_pattern, texts))
@@ -80,7 +82,8 @@ def test_random_keys_are_told_from_identifiers(spark, scanner):
 def test_the_score_is_the_mean_log_ratio_of_the_steps(spark):
     rows = [("ab" * 500, True), ("aa" * 500, False), (None, True), ("ba" * 500, None), ("a é", True)]
     model = train_randomness_model(frame(spark, "sample string, is_random boolean", rows))
-    ab, aa, ba = (model.log_ratios[ALPHABET.index(a) * len(ALPHABET) + ALPHABET.index(b)] for a, b in ("ab", "aa", "ba"))
+    ratios = dict(zip(product(ALPHABET, repeat=2), model.log_ratios, strict=True))
+    ab, aa, ba = ratios["a", "b"], ratios["a", "a"], ratios["b", "a"]
     assert ab > 0 > aa
     scores = by_id(documents(spark, ["aaba", "a", "", None]).withColumn("score", model.score(F.col("text"))), "score")
     assert scores == [pytest.approx((aa + ab + ba) / 3), 0, 0, None]

@@ -57,7 +57,12 @@ def test_a_tree_search_finds_exactly_the_close_fingerprints_of_its_key(radius):
 
 @pytest.mark.parametrize(
     "simhash",
-    [SimHash(), SimHash(shard_nodes=20), SimHash(shard_nodes=20, broadcast_bytes=0), SimHash(max_distance=3, key_blocks=3)],
+    [
+        SimHash(),
+        SimHash(shard_nodes=20),
+        SimHash(shard_nodes=20, broadcast_bytes=0),
+        SimHash(max_distance=3, key_blocks=3),
+    ],
     ids=["default", "crowded buckets", "shuffled shards", "wider radius"],
 )
 def test_links_connect_what_all_pairs_would(spark, simhash):

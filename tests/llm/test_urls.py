@@ -87,7 +87,8 @@ def test_an_unwanted_word_in_the_address_marks_a_page(spark):
 
 
 def test_odd_pages(spark):
-    rows = [(None, "http://a.org/", "<p>x</p>"), *[(1, "http://" + "a." * 50_000 + "org/", "<" * 100_000)] * 2, (2, None, None)]
+    huge = 1, "http://" + "a." * 50_000 + "org/", "<" * 100_000
+    rows = [(None, "http://a.org/", "<p>x</p>"), huge, huge, (2, None, None)]
     pages = frame(spark, "page_id long, url string, html string", rows).selectExpr(
         "*", *(f"0 AS {name}" for name in ("host", "path", "site", "bad", "rule", "text"))
     )
