@@ -39,8 +39,8 @@ class SecretScanner:
     def spans(self, text: Column) -> Column:
         """All secrets as ``kind``, ``start`` and ``end``, in code points from 0 with the end excluded.
 
-        They are ordered by start, then by kind: assign, access, hex, random. An assignment includes
-        the name. Spans of one kind never overlap, but those of different kinds may. A null text has none.
+        They are ordered by start, then by kind: assign, access, hex, random. Of an assignment, the value
+        is the secret. Spans of one kind never overlap, but those of different kinds may. A null text has none.
         """
         kinds = F.lit([*PATTERN_KINDS, RANDOM_KIND])
         return F.transform(
@@ -74,17 +74,25 @@ class SecretScanner:
     def _locate(self, text: Column, length: _OfText) -> Column:
         """The secrets of all kinds, at positions in the unit that ``length`` counts."""
         text = F.coalesce(text, F.lit(""))
+
+        def assigned(match: Column) -> Column:
+            value = F.regexp_extract(match, _ASSIGNMENT, 1)
+            return F.when(F.length(value) >= _MIN_ASSIGNED, value)
+
+        def random(token: Column) -> Column:
+            return F.when(self.model.score(token) > self.min_score, token)
+
         finders: list[tuple[str, _OfText]] = [
-            (_ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 1)) >= _MIN_ASSIGNED),
-            (_ACCESS_KEY, lambda _: F.lit(True)),
-            (_HEXADECIMAL, lambda _: F.lit(True)),
-            (rf"[A-Za-z0-9+/_-]{{{self.min_length},}}+", lambda match: self.model.score(match) > self.min_score),
+            (_ASSIGNMENT, assigned),
+            (_ACCESS_KEY, lambda match: match),
+            (_HEXADECIMAL, lambda match: match),
+            (rf"[A-Za-z0-9+/_-]{{{self.min_length},}}+", random),
         ]
         return F.concat(*(_find(text, length, rank, *finder) for rank, finder in enumerate(finders)))
 
 
-def _find(text: Column, length: _OfText, rank: int, pattern: str, accept: _OfText) -> Column:
-    """The accepted ones among a pattern's leftmost, non-overlapping matches, as (start, rank, end).
+def _find(text: Column, length: _OfText, rank: int, pattern: str, secret_of: _OfText) -> Column:
+    """The secrets in which a pattern's leftmost, non-overlapping matches end, as (start, rank, end).
 
     Spark reports no positions of matches, so they are summed up from the lengths of the matches and
     of the stretches between them.
@@ -93,10 +101,10 @@ def _find(text: Column, length: _OfText, rank: int, pattern: str, accept: _OfTex
     def locate(matches: Column) -> Column:
         def spans(ends: Column) -> Column:
             def span(match: Column, end: Column) -> Column:
-                fields = (end - length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end")
-                return F.when(accept(match), F.struct(*fields))
+                start = end - length(secret_of(match))
+                return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
 
-            return F.filter(F.zip_with(matches, ends, span), lambda accepted: accepted.isNotNull())
+            return F.filter(F.zip_with(matches, ends, span), lambda found: found["start"].isNotNull())
 
         stretches = F.when(F.size(matches) > 0, F.slice(F.split(text, pattern), 1, F.size(matches))).otherwise(matches)
         steps = F.zip_with(stretches, matches, lambda stretch, match: length(stretch) + length(match))

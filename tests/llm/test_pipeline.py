@@ -39,7 +39,7 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_unchanged(spark, tm
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     texts = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
-    assert texts == clean | {300: secret[300].replace("password=hunter2hunter2", "[REDACTED]")}
+    assert texts == clean | {300: secret[300].replace("hunter2hunter2", "[REDACTED]")}
     assert count_sequences(pieces, 2048) <= sum(map(len, ids.values())) // 2048 + 2
 
 

@@ -42,7 +42,7 @@ def by_pattern(text):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -60,6 +60,7 @@ def test_pattern_spans_are_those_of_a_plain_search(spark, scanner):
     parts += ["abc", "AKIA", "0123456789AB", "0a1b2c3d4e5f"]
     texts = [None, "", *("".join(draw.choices(parts, k=draw.randint(1, 400))) for _ in range(200))]
     texts += ["token=abcde", "token=abcdef", "f" * 23, "f" * 24, "AKIA" + "7" * 15, "AKIA" + "7" * 24]
+    texts += ["token=" + "f" * 24, "token=AKIA" + "7" * 16]
     found = [[span for span in spans if span[0] != "random"] for spans in scanned(spark, scanner, texts)]
     assert found == list(map(by_pattern, texts))
 
@@ -67,7 +68,7 @@ def test_pattern_spans_are_those_of_a_plain_search(spark, scanner):
 def test_a_long_text_full_of_secrets_is_scanned_and_redacted_whole(spark, scanner):
     text = "é token=abcdef " * 20_000
     assert scanned(spark, scanner, [text]) == [by_pattern(text)]
-    assert by_id(scanner.redact_documents(documents(spark, [text])), "text") == ["é [REDACTED] " * 20_000]
+    assert by_id(scanner.redact_documents(documents(spark, [text])), "text") == ["é token=[REDACTED] " * 20_000]
 
 
 def test_random_keys_are_told_from_identifiers(spark, scanner):
@@ -93,7 +94,7 @@ def test_redaction_merges_overlaps_and_keeps_all_else(spark, scanner):
     clean = prose(0, 50)
     rows = [(0, f"😀 secret = {'ab12' * 8}, then AKIA{'Q7' * 8}", 0), (1, clean, -1), (2, None, None), (3, "", 0)]
     redacted = scanner.redact_documents(frame(spark, "doc_id long, text string, n_chars long", rows).repartition(2))
-    assert rows_of(redacted) == [(0, "😀 [REDACTED], then [REDACTED]", 29), *rows[1:]]
+    assert rows_of(redacted) == [(0, "😀 secret = [REDACTED], then [REDACTED]", 38), *rows[1:]]
     assert not re.search("Python|Pandas|Arrow", physical_plan(redacted))
 
 
