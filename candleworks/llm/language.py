@@ -7,7 +7,7 @@ and each slice of texts is scored as a sparse count matrix times that matrix, wi
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from candleworks.llm.tasks import map_texts, slices, sum_over_tasks
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 24
+_MIN_BUCKETS = 1 << 10
 _LETTER, _MARK = 0, 1
 _SPACE = ord(" ")
 
@@ -75,21 +76,22 @@ class LanguageModel:
 
 
 def train_language_model(
-    examples: DataFrame, hasher: NgramHasher = NgramHasher(), smoothing: float = 0.1
+    examples: DataFrame, hasher: NgramHasher = NgramHasher(), smoothing: float = 0.1, max_cells: int = MAX_MODEL_CELLS
 ) -> LanguageModel:
     """Learn from every row's ``text`` and ``lang``.
 
-    Rows in which either is null are skipped, and a repeated row counts each time. A model of more
-    than ``MAX_MODEL_CELLS`` cells, which is 256 languages by default, is refused as too large to
-    broadcast.
+    Rows in which either is null are skipped, and a repeated row counts each time. The broadcast
+    matrix has at most ``max_cells`` cells, which by default suffice for 256 languages. More are all
+    learned too, but with correspondingly fewer buckets.
     """
     examples = examples.select("lang", "text").dropna()
-    buckets = 1 << hasher.bits
-    most = MAX_MODEL_CELLS // buckets
+    most = max_cells // _MIN_BUCKETS
     sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(most + 1))
     if len(sizes) > most:
-        raise ValueError(f"More than {most} languages do not fit a model with {buckets} buckets; use fewer bits")
+        raise ValueError(f"lang has more than {most} values; if they really are languages, raise max_cells")
     languages = list(sizes)
+    hasher = replace(hasher, bits=min(hasher.bits, (max_cells // max(len(languages), 1)).bit_length() - 1))
+    buckets = 1 << hasher.bits
 
     def add_counts(total: np.ndarray, batch: pa.RecordBatch) -> None:
         language = pc.index_in(batch["lang"], pa.array(languages, pa.string())).to_numpy()

@@ -74,9 +74,12 @@ def test_a_model_without_examples_determines_nothing(spark):
     assert predict(spark, train(spark, []), ["words"]) == [("und", 0.0)]
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError, match="fewer bits"):
-        train(spark, EXAMPLES, hasher=NgramHasher(bits=23))
+def test_the_broadcast_matrix_keeps_its_bound(spark):
+    model = train(spark, EXAMPLES, max_cells=7000)
+    assert model.log_likelihoods.shape == (3, 2048)
+    assert [lang for lang, _ in predict(spark, model, [text for _, text in EXAMPLES])] == ["en", "en", "de", "ru"]
+    with pytest.raises(ValueError, match="raise max_cells"):
+        train(spark, EXAMPLES, max_cells=3000)
 
 
 def test_held_out_documents_are_recognised(spark, sample_dir):
