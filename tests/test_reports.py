@@ -206,7 +206,8 @@ def test_the_date_dimension_in_week_53_and_on_a_leap_day(spark):
 
 
 def test_relative_periods_include_their_first_day_and_exclude_the_next(spark):
-    dates = frame(spark, "d date", zip(map(day, ["2024-01-31", "2024-02-01", "2024-02-29", "2024-03-01", "2024-03-30"])))
+    edges = ["2024-01-31", "2024-02-01", "2024-02-29", "2024-03-01", "2024-03-30"]
+    dates = frame(spark, "d date", zip(map(day, edges)))
     periods = {"last_month": ("month", -1), "yesterday": ("day", -1)}
     tagged = calendars.tag_relative_periods(dates, "d", periods, F.lit(day("2024-03-31")))
     assert_rows(
