@@ -51,18 +51,21 @@ class SpotSigs:
 
         No link is missed. Equal sets are collapsed first, so texts without words form one class. The
         other sets meet only if they lie in neighbouring partitions and share one of their rarest
-        signatures. Each is first compared with just one leader per such bucket, which unites a crowd
-        of near copies in linear work. Only sets still in different classes are then compared in pairs.
+        signatures. Each is first compared with just the most typical set of such a bucket, which unites
+        a crowd of near copies in linear work. Only sets that are still in different classes, and could
+        still overlap enough, are then compared in pairs.
         """
         signed = documents.select("doc_id", self.signatures(F.col("text")).alias("signatures"))
         signed = materialize(signed.withColumn("node", F.xxhash64("signatures")))
         sets = materialize(signed.select("node", "signatures").distinct())
         postings = materialize(_prefix_postings(sets, threshold))
+        sets = materialize(sets.join(postings.select("node").distinct(), "node"))
 
-        leaders = materialize(postings.groupBy("bucket").agg(F.min("node").alias("a")))
+        typical = F.max_by("node", F.struct(F.col("reach") / F.col("size"), "node"))
+        leaders = materialize(postings.groupBy("bucket").agg(typical.alias("a")))
         led = postings.join(leaders, "bucket").select("a", F.col("node").alias("b"))
         crowds = connected_components(_similar(led, sets, threshold))
-        links = _similar(_pairs_across_classes(_with_root(postings, crowds)), sets, threshold)
+        links = _similar(_pairs_across_classes(_with_root(postings, crowds), threshold), sets, threshold)
         roots = connected_components(links.unionByName(crowds.toDF("a", "b")))
 
         members = materialize(_with_root(signed.select("doc_id", "node"), roots))
@@ -88,11 +91,11 @@ class SpotSigs:
         return let(F.filter(positions, lambda at: at.isNotNull()), from_spots)
 
 
-def size_partition(signatures: Column, threshold: float) -> Column:
-    """A set's partition by size. Sets that reach the threshold are at most one partition apart."""
+def size_partition(size: Column, threshold: float) -> Column:
+    """The partition for sets of a size. Sets that reach the threshold are at most one partition apart."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1))) / (_TOLERANCE - math.log(threshold)))
+    return F.floor(F.log(F.greatest(size, F.lit(1))) / (_TOLERANCE - math.log(threshold)))
 
 
 def pruned_jaccard(left: Column, right: Column, threshold: float) -> Column:
@@ -101,7 +104,7 @@ def pruned_jaccard(left: Column, right: Column, threshold: float) -> Column:
     Two empty sets are equal, and have the similarity 1.
     """
     sizes = F.size(left), F.size(right)
-    neighbours = F.abs(size_partition(left, threshold) - size_partition(right, threshold)) <= 1
+    neighbours = F.abs(size_partition(sizes[0], threshold) - size_partition(sizes[1], threshold)) <= 1
     similarity = let(F.size(F.array_intersect(left, right)), lambda shared: shared / (sizes[0] + sizes[1] - shared))
     return (
         F.when(F.greatest(*sizes) == 0, 1.0)
@@ -116,32 +119,33 @@ def as_text(signatures: Column) -> Column:
 
 
 def _prefix_postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set under its rarest signatures, enough of them for a similar set to share one, in two partitions."""
-    entries = sets.select(
-        "node",
-        size_partition(F.col("signatures"), threshold).alias("partition"),
-        (F.floor(F.size("signatures") * (1 - threshold + _TOLERANCE)) + 1).alias("prefix"),
-        F.explode("signatures").alias("signature"),
-    )
+    """Each set under its rarest shared signatures, enough of them for a similar set to have one, in two partitions.
+
+    A posting's ``reach`` is how many signatures the set can share with one that has none of its rarer ones.
+    """
+    entries = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     shared = materialize(entries.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1"))
-    rarest_first = Window.partitionBy("node").orderBy(F.asc_nulls_first("sets"), "signature")
-    buckets = F.array(*(F.xxhash64("signature", F.col("partition") + step) for step in (0, 1)))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("sets"), "signature")
+    buckets = F.array(*(F.xxhash64("signature", size_partition(F.col("size"), threshold) + step) for step in (0, 1)))
     return (
-        entries.join(shared, "signature", "left")
-        .withColumn("rank", F.row_number().over(rarest_first))
-        .where("rank <= prefix AND sets IS NOT NULL")
-        .select("node", F.explode(buckets).alias("bucket"))
+        entries.join(shared, "signature")
+        .withColumn("reach", F.row_number().over(commonest_first))
+        .where(F.col("reach") / F.col("size") >= threshold)
+        .select("node", "size", "reach", F.explode(buckets).alias("bucket"))
     )
 
 
-def _pairs_across_classes(postings: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no ``root``. The bucket's largest class is never paired with itself."""
+def _pairs_across_classes(postings: DataFrame, threshold: float) -> DataFrame:
+    """Promising pairs that share a bucket but no ``root``. The bucket's largest class is never paired with itself."""
     postings = materialize(postings)
     sizes = postings.groupBy("bucket", "root").count()
     largest = materialize(sizes.groupBy("bucket").agg(F.max_by("root", "count").alias("largest")))
     outsiders = postings.join(largest, "bucket").where("root != largest")
-    outsiders = materialize(outsiders.select("bucket", F.col("node").alias("a"), F.col("root").alias("own_root")))
-    return outsiders.join(postings, "bucket").where("root != own_root").select("a", F.col("node").alias("b"))
+    outsiders = materialize(outsiders.select("bucket", F.struct("node", "root", "size", "reach").alias("own")))
+    overlap = F.least("reach", "own.reach")
+    promising = overlap / (F.col("size") + F.col("own.size") - overlap) >= threshold
+    pairs = outsiders.join(postings, "bucket").where((F.col("root") != F.col("own.root")) & promising)
+    return pairs.select(F.col("own.node").alias("a"), F.col("node").alias("b"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
