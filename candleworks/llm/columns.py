@@ -47,7 +47,10 @@ def uncovered(starts: Column, ends: Column, length: Column) -> Column:
         F.array_append(F.sort_array(starts), length),
         lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
-    return F.filter(stretches, lambda part, at: (part["start"] < part["end"]) | (at == 0) | (at == F.size(starts)))
+    return let(
+        F.size(starts),
+        lambda last: F.filter(stretches, lambda part, at: (part["start"] < part["end"]) | (at == 0) | (at == last)),
+    )
 
 
 def excerpts(text: Column, stretches: Column) -> Column:
