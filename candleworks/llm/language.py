@@ -21,6 +21,8 @@ from candleworks.llm.tasks import map_texts, slices, sum_over_tasks
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 24
 _MIN_BUCKETS = 1 << 10
+# N-grams are counted for so many characters at a time, which bounds the memory for a very long text.
+_STEP = 1 << 18
 _LETTER, _MARK = 0, 1
 _SPACE = ord(" ")
 
@@ -33,16 +35,24 @@ class NgramHasher:
     bits: int = 16
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse count matrix as (text, bucket, count). A text without a letter has no entries."""
+        """The sparse count matrix as (text, bucket, count), in the order of the texts.
+
+        A text without a letter has no entries, and a long one may have several for a bucket.
+        """
         characters, owner = _spaced_letters(texts)
+        steps = (slice(at, at + _STEP + self.longest - 1) for at in range(0, len(characters) + 1, _STEP))
+        cell, counts = map(np.concatenate, zip(*(self._count_step(characters[step], owner[step]) for step in steps)))
+        return cell >> self.bits, cell & (1 << self.bits) - 1, counts
+
+    def _count_step(self, characters: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of the n-grams that begin within the first ``_STEP`` characters, and their counts."""
         cells, hashes = [], np.zeros(len(characters) + 1, np.uint64)
         for reach in range(self.longest):
             hashes = (hashes[:-1] + characters[reach:]) * GOLDEN_RATIO
             text = owner[reach:]
             cell = text << self.bits | (hashes >> 64 - self.bits).view(np.int64)
-            cells.append(cell[text == owner[: len(text)]])
-        cell, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return cell >> self.bits, cell & (1 << self.bits) - 1, counts
+            cells.append(cell[:_STEP][(text == owner[: len(text)])[:_STEP]])
+        return np.unique(np.concatenate(cells), return_counts=True)
 
 
 @dataclass(frozen=True)
@@ -119,4 +129,4 @@ def _spaced_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     has_letter = np.logical_or.reduceat(category == _LETTER, offsets(lengths + 2)[:-1])
     in_word = category <= _MARK
     kept = (in_word | np.roll(in_word, 1) | (np.diff(owner, prepend=-1) > 0)) & has_letter[owner]
-    return np.where(in_word, characters, _SPACE)[kept].astype(np.uint64), owner[kept]
+    return np.where(in_word, characters, _SPACE)[kept], owner[kept]

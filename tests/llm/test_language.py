@@ -6,10 +6,11 @@ import math
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candleworks.llm import queries
+from candleworks.llm import language, queries
 from candleworks.llm.inputs import read_table
 from candleworks.llm.language import NgramHasher, train_language_model
 from tests.llm.corpora import by_id, documents
@@ -55,6 +56,18 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark):
     assert predict(spark, train(spark, EXAMPLES, hasher=NgramHasher(bits=20)), texts) == list(map(posterior, texts))
 
 
+@pytest.mark.parametrize("step", [1, 2, 7])
+def test_counting_in_steps_loses_and_doubles_no_ngram(monkeypatch, step):
+    def counts():
+        entries = zip(*NgramHasher().count(pa.array([text for _, text in EXAMPLES])))
+        return Counter((text, bucket) for text, bucket, count in entries for _ in range(count))
+
+    at_once = counts()
+    assert at_once.total() == sum(len(ngrams(text)) for _, text in EXAMPLES)
+    monkeypatch.setattr(language, "_STEP", step)
+    assert counts() == at_once
+
+
 def test_texts_without_a_letter_are_undetermined(spark):
     texts = [None, "", " \n", "123 + 4.5", "\u0301", "😀"]
     assert predict(spark, train(spark, EXAMPLES), texts) == [("und", 0.0)] * len(texts)
