@@ -1,8 +1,10 @@
 """Removal of repeated passages by sliding spans of sentences.
 
-Every run of consecutive sentences is hashed, and the hashes are joined across the corpus. The first
-occurrence of a span stays; the sentences of all later ones are cut out. Only hashes and positions
-take part in that join, in which the most frequent spans are looked up by broadcast.
+Every run of consecutive sentences is hashed, and equal hashes are brought together across the corpus.
+The first occurrence of a span stays; the sentences of all later ones are cut out.
+
+Only hashes and positions are compared. An occurrence that is not the first in its own task cannot be
+the first of all, so each task enters one occurrence per span, however frequent the span is.
 """
 
 from __future__ import annotations
@@ -11,19 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.llm import arrays
 from candleworks.llm.columns import excerpts, row_key, text_or_empty, uncovered
-from candleworks.llm.tasks import map_texts
-from candleworks.operators.joins import lookup_join, null_safe_join
+from candleworks.llm.tasks import Batches, map_batches, portions, sliced
+from candleworks.operators.joins import null_safe_join
 from candleworks.scratch import materialize
 
-_LAST_ID = 2**63 - 1
 _SENTENCE_ENDS = list(b".!?")
 _CLOSERS = list(b"\"')]")
-_SPAN_FIELDS = {"hash": "long", "start": "int", "end": "int", "again": "boolean"}
+_ROWS_PER_BATCH = 50_000
+_SPANS = "doc_id long, key long, hash long, start int, `end` int, again boolean"
 
 
 @dataclass(frozen=True)
@@ -52,15 +54,15 @@ class SentenceSpans:
         """For every row, ``doc_id``, the cleaned ``text``, ``removed_passages`` and ``removed_chars``.
 
         The first occurrence is the earliest in the document with the least id, null coming last.
-        Rows that share an id do not count against each other. A sentence is removed with the white
-        space after it, and all else stays as it was. A null text stays null, and a text that is
-        repeated in full becomes empty.
+        Different texts under one id are ordered by their hash, and repeated rows all get the same
+        result. A sentence is removed with the white space after it, and all else stays as it was. A
+        null text stays null, and a text that is repeated in full becomes empty.
         """
         texts = documents.select("doc_id", row_key().alias("key"), "text")
         places = F.collect_set(F.struct("start", "end")).alias("cut")
         cuts = self.repeats(documents).groupBy("doc_id", "key").agg(places)
         cleaned = (
-            null_safe_join(texts, materialize(cuts), ["doc_id", "key"], "left")
+            null_safe_join(texts, materialize(cuts).hint("shuffle_hash"), ["doc_id", "key"], "left")
             .withColumn("kept", uncovered(F.col("cut.start"), F.col("cut.end"), F.octet_length("text")))
             .withColumn("cleaned", F.coalesce(F.array_join(excerpts(F.col("text"), F.col("kept")), ""), "text"))
         )
@@ -73,43 +75,36 @@ class SentenceSpans:
 
     def repeats(self, documents: DataFrame) -> DataFrame:
         """Each span that is not the first of its kind: ``doc_id``, the row's ``key``, and UTF-8 ``start``, ``end``."""
-        schema = ", ".join(f"`{name}` array<{kind}>" for name, kind in _SPAN_FIELDS.items())
-        found = map_texts(F.col("text"), self._find_spans, schema)
-        stored = materialize(documents.select("doc_id", row_key().alias("key"), found.alias("spans")))
-        spans = (
-            stored.select("doc_id", "key", "spans.*")
-            .select("doc_id", "key", F.inline(F.arrays_zip(*_SPAN_FIELDS)))
-            .withColumn("rank", F.coalesce("doc_id", F.lit(_LAST_ID)))
+
+        def find(batches: Batches) -> Batches:
+            for portion in portions(map(self._find_spans, sliced(batches))):
+                yield from _mark_repeats(pa.Table.from_batches(portion)).to_batches(_ROWS_PER_BATCH)
+
+        texts = documents.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text")
+        # Repeats that a task has already recognised are spread by their document, not gathered by span.
+        rivals = Window.partitionBy("hash", F.when(F.col("again"), F.col("key")))
+        return (
+            map_batches(texts, find, _SPANS)
+            .withColumn("rank", F.rank().over(rivals.orderBy(F.asc_nulls_last("doc_id"), "key")))
+            .where("again OR rank > 1")
+            .select("doc_id", "key", "start", "end")
         )
-        new_in_text = spans.where(~F.col("again"))
-        shared = new_in_text.groupBy("hash").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-        shared = shared.where("first < last").drop("last")
-        # The shared spans grow with the corpus, so only the bounded set of hot ones is ever broadcast.
-        later = lookup_join(new_in_text, shared, ["hash"], "inner", broadcast_bytes=-1).where("rank > first")
-        columns = ["doc_id", "key", "start", "end"]
-        return later.select(*columns).unionByName(spans.where("again").select(*columns))
-
-    def _find_spans(self, texts: pa.Array) -> pa.Array:
-        words = arrays.split_words(texts, arrays.WHITESPACE)
+
+    def _find_spans(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        words = arrays.split_words(rows["text"], arrays.WHITESPACE)
         bounds = _sentence_bounds(words)
         owner = np.searchsorted(words.bounds, bounds[:-1], "right") - 1
         first, stop = self._sentence_runs(bounds, owner)
         sentence_hashes = arrays.hash_runs(words.hashes, bounds[:-1], np.diff(bounds))
         whole = bounds[first], bounds[stop], arrays.hash_runs(sentence_hashes, first, stop - first)
-        spans = [np.concatenate(both) for both in zip(whole, self._stand_ins(words, *whole[:2]))]
-        order = np.argsort(spans[0], kind="stable")
-        first, stop, hashes = (values[order] for values in spans)
-        text = np.searchsorted(words.bounds, first, "right") - 1
-        again = np.ones(len(hashes), bool)
-        again[np.unique(hashes + arrays.mix(text.view(np.uint64)), return_index=True)[1]] = False
+        first, stop, hashes = map(np.concatenate, zip(whole, self._stand_ins(words, *whole[:2])))
 
+        text = np.searchsorted(words.bounds, first, "right") - 1
         places = np.append(words.starts, len(words.data))
         start = places[first] - words.origins[text]
         end = np.minimum(places[stop], words.origins[text + 1] - 1) - words.origins[text]
-        per_text = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
-        fields = hashes.view(np.int64), start.astype(np.int32), end.astype(np.int32), again
-        lists = [pa.ListArray.from_arrays(per_text, values) for values in fields]
-        return pa.StructArray.from_arrays(lists, list(_SPAN_FIELDS))
+        spans = {"hash": hashes.view(np.int64), "start": start.astype(np.int32), "end": end.astype(np.int32)}
+        return pa.record_batch({name: rows[name].take(text) for name in ("doc_id", "key")} | spans)
 
     def _sentence_runs(self, bounds: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first sentence of each span and the one after its last, in reading order."""
@@ -145,6 +140,15 @@ class SentenceSpans:
         return starts, starts + lengths, arrays.hash_runs(words.hashes, starts, lengths)
 
 
+def _mark_repeats(spans: pa.Table) -> pa.Table:
+    """Mark all but the first occurrence of each span as seen ``again``, and drop mere copies of that first row."""
+    spans = spans.sort_by([(name, "ascending") for name in ("hash", "doc_id", "key", "start")])
+    hashes, keys, starts = (spans[name].to_numpy() for name in ("hash", "key", "start"))
+    first = np.searchsorted(hashes, hashes)
+    again = (keys != keys[first]) | (starts != starts[first])
+    return spans.append_column("again", pa.array(again)).filter(again | (first == np.arange(len(first))))
+
+
 def _sentence_bounds(words: arrays.Words) -> np.ndarray:
     """The number of the first word of each sentence, and the number of all words."""
     last = words.data[words.ends - 1]

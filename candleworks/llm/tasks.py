@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 1 << 20
+PORTION_BYTES = 40 << 20
 _ROW_BYTES = 64
 _CELLS_PER_ROW = 32
 
@@ -28,6 +29,24 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(values)]))
 
 
+def sliced(batches: Batches) -> Batches:
+    """The same rows, in batches that each hold one of the ``slices`` of their ``text``."""
+    return (batch[part] for batch in batches for part in slices(batch["text"]))
+
+
+def portions(batches: Batches, max_bytes: int = PORTION_BYTES) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive runs of batches, each at most one batch larger than ``max_bytes``."""
+    portion, size = [], 0
+    for batch in batches:
+        portion.append(batch)
+        size += batch.nbytes
+        if size >= max_bytes:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column with one value per text, which ``function`` computes for a slice of texts at a time."""
 

@@ -17,13 +17,12 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from candleworks.llm.arrays import offsets
 from candleworks.llm.columns import text_or_empty
-from candleworks.llm.tasks import Batches, map_batches, slices
+from candleworks.llm.tasks import Batches, map_batches, portions, sliced
 
 SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_PORTION_BYTES = 40 << 20
 _CHUNKS_PER_LINE = 64
 _CHUNKS_PER_CALL = 4096
 _SPACE = ord(" ")
@@ -53,7 +52,8 @@ def token_pieces(
 
     def cut(batches: Batches) -> Batches:
         encoder = None
-        for portion in _portions(batches):
+        # A portion holds enough text for most of its words to be repeats.
+        for portion in portions(sliced(batches)):
             encoder = encoder or Encoder(definition.value)
             for batch, encoded in zip(portion, encoder.encode([batch["text"] for batch in portion])):
                 pieces = [
@@ -138,20 +138,6 @@ class Encoder:
         return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
 
 
-def _portions(batches: Batches) -> Iterator[list[pa.RecordBatch]]:
-    """Small batches, gathered until they hold enough text for most words to be repeats."""
-    portion, size = [], 0
-    for batch in batches:
-        for part in slices(batch["text"]):
-            portion.append(batch[part])
-            size += portion[-1].nbytes
-            if size >= _PORTION_BYTES:
-                yield portion
-                portion, size = [], 0
-    if portion:
-        yield portion
-
-
 def _flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, and where each begins and the last ends."""
     values = values.cast(pa.binary())
