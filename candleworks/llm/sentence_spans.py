@@ -20,10 +20,10 @@ from candleworks.llm import arrays
 from candleworks.llm.columns import excerpts, row_key, text_or_empty, uncovered
 from candleworks.llm.tasks import Batches, map_batches, portions, sliced
 from candleworks.operators.joins import null_safe_join
-from candleworks.scratch import materialize
 
 _SENTENCE_ENDS = list(b".!?")
 _CLOSERS = list(b"\"')]")
+_MAX_TEXT_BYTES = 2**31 - 1
 _ROWS_PER_BATCH = 50_000
 _SPANS = "doc_id long, key long, hash long, start int, `end` int, again boolean"
 
@@ -60,11 +60,10 @@ class SentenceSpans:
         """
         texts = documents.select("doc_id", row_key().alias("key"), "text")
         places = F.collect_set(F.struct("start", "end")).alias("cut")
-        cuts = self.repeats(documents).groupBy("doc_id", "key").agg(places)
-        cleaned = (
-            null_safe_join(texts, materialize(cuts).hint("shuffle_hash"), ["doc_id", "key"], "left")
-            .withColumn("kept", uncovered(F.col("cut.start"), F.col("cut.end"), F.octet_length("text")))
-            .withColumn("cleaned", F.coalesce(F.array_join(excerpts(F.col("text"), F.col("kept")), ""), "text"))
+        kept = uncovered(F.col("cut.start"), F.col("cut.end"), F.lit(_MAX_TEXT_BYTES)).alias("kept")
+        edits = self.repeats(documents).groupBy("doc_id", "key").agg(places).select("doc_id", "key", kept)
+        cleaned = null_safe_join(texts, edits.hint("shuffle_hash"), ["doc_id", "key"], "left").withColumn(
+            "cleaned", F.coalesce(F.array_join(excerpts(F.col("text"), F.col("kept")), ""), "text")
         )
         return cleaned.select(
             "doc_id",
