@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ HOT_KEY_SAMPLE = 0.001
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on shared key columns, with null equal to null."""
-    twins = {key: f"_right_{position}" for position, key in enumerate(keys)}
+    taken = {name.lower() for name in (*left.columns, *right.columns)}
+    twins = dict(zip(keys, (f"_right_{number}" for number in count() if f"_right_{number}" not in taken)))
     matching = all_of(named(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), matching, how).drop(*twins.values())
 
