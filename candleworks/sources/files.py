@@ -19,6 +19,7 @@ class Files:
         self._path = hadoop.fs.Path
         self._paths_of = hadoop.fs.FileUtil.stat2Paths
         self._as_sequence = jvm.scala.Predef.genericWrapArray
+        self._read_text = jvm.org.apache.commons.io.IOUtils.toString
         self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root = root.rstrip("/")
 
@@ -42,7 +43,7 @@ class Files:
         if not self._fs.exists(path):
             return None
         with closing(self._fs.open(path)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+            return json.loads(self._read_text(stream, "UTF-8"))
 
     def write_note(self, name: str, content: Any) -> None:
         """Create a JSON note. It appears whole or not at all, and never replaces another."""
