@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from candleworks.llm import arrays
 from candleworks.llm.alignment import common_subsequence
-from candleworks.llm.columns import text_or_empty, unused_name
+from candleworks.llm.columns import unused_name
 from candleworks.llm.latent import TERM_TYPE, LatentSpace, Passages, columns_of, fit_latent_space
 from candleworks.llm.tasks import map_texts
 from candleworks.scratch import materialize
@@ -210,9 +210,9 @@ def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, settings:
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
     """The ids, whole texts and answers of the distinct items, dealt by hash into parts of about that size."""
-    answer = text_or_empty("answer") if "answer" in benchmark.columns else F.lit("")
-    whole = F.concat_ws(" ", "text", answer).alias("text")
-    items = benchmark.select(F.col("item_id").cast("long"), whole, answer.alias("answer")).distinct()
+    answer = (F.col("answer") if "answer" in benchmark.columns else F.lit(None)).cast("string")
+    whole, answer = map(F.make_valid_utf8, (F.concat_ws(" ", "text", answer), answer))
+    items = benchmark.select(F.col("item_id").cast("long"), whole.alias("text"), answer.alias("answer")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 0
     parts = math.ceil(size / part_bytes)
     for part in range(parts):

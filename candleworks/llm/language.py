@@ -94,7 +94,7 @@ def train_language_model(
     matrix has at most ``max_cells`` cells, which by default suffice for 256 languages. More are all
     learned too, but with correspondingly fewer buckets.
     """
-    examples = examples.select("lang", "text").dropna()
+    examples = examples.dropna(subset=["lang", "text"]).select("lang", F.make_valid_utf8("text").alias("text"))
     most = max_cells // _MIN_BUCKETS
     sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(most + 1))
     if len(sizes) > most:

@@ -6,7 +6,7 @@ bounded sample of labelled documents and then score every document where it lies
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +56,7 @@ def train_quality_model(
 
     Labels that are null, have no id or have no document are skipped. Of several labels for one id
     the lowest counts, and of several texts the one with the least statistics. Without any example,
-    every text scores one half.
+    nothing is known to be junk, and every text scores 1.
     """
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = training_sample(marks.join(documents.select("doc_id"), "doc_id", "semi"), max_rows)
@@ -70,7 +70,8 @@ def train_quality_model(
         .toArrow()
         .sort_by("doc_id")
     )
-    return QualityModel(booster.fit(np.array([*examples["features"].to_numpy()]), examples["quality"].to_numpy()))
+    forest = booster.fit(np.array([*examples["features"].to_numpy()]), examples["quality"].to_numpy())
+    return QualityModel(forest if examples.num_rows else replace(forest, bias=np.inf))
 
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:

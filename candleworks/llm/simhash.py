@@ -9,7 +9,8 @@
    otherwise each is sent only to its own probes. A task reports just enough links to connect what
    it found, never all pairs.
 
-The search is exact: no link is lost, whatever the sizes.
+The search is exact: no link is lost, whatever the sizes. A group's rows are never gathered. Its least
+id is aggregated map-side and joined back, and adaptive execution splits that join for a huge group.
 """
 
 from __future__ import annotations

@@ -48,13 +48,16 @@ def portions(batches: Batches, max_bytes: int = PORTION_BYTES) -> Iterator[list[
 
 
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column with one value per text, which ``function`` computes for a slice of texts at a time."""
+    """A column with one value per text, which ``function`` computes for a slice of texts at a time.
+
+    Bytes that are not valid UTF-8 arrive as replacement characters.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
     expose_package()
-    return F.arrow_udf(apply, result_type)(text)
+    return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text))
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -27,6 +27,7 @@ from tests.support import frame, rows_of
 CLASHING = """
     key _key fingerprint group component_id root node a b rank hash spans kept cut cleaned signatures terms leaks _leaks
     quality features score scan length piece offset sequence_id _number _redacted sample words count
+    _right_0 again dotted.name
 """.split()
 
 ODD_ROWS = [
@@ -62,7 +63,9 @@ OPERATORS = {
 @pytest.fixture(scope="module", params=[ODD_ROWS, []], ids=["odd rows", "no rows"])
 def table(request, spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("odd") / "documents")
+    # The broken bytes are made up for the test.
     rows = frame(spark, CORPUS_SCHEMAS["documents"], request.param)
+    rows = rows.union(rows.where("doc_id = 4").withColumn("text", F.lit(b"not \xff\xc3 UTF-8").cast("string")))
     rows.withColumns(dict.fromkeys(CLASHING, F.lit("own"))).repartition(3).write.parquet(path)
     return spark.read.parquet(path)
 

@@ -71,10 +71,10 @@ def test_junk_is_rejected_and_prose_kept(spark):
     assert by_id(model.keep_good(documents(spark, corpus("test"))), "text") == corpus("test")[1::2]
 
 
-def test_without_examples_every_text_scores_one_half(spark):
+def test_without_examples_no_text_is_rejected(spark):
     texts = documents(spark, ["Some words.", None, ""])
     model = train_quality_model(texts, frame(spark, LABELS, []))
-    assert by_id(texts.withColumn("score", model.score(F.col("text"))), "score") == [0.5] * 3
+    assert by_id(texts.withColumn("score", model.score(F.col("text"))), "score") == [1.0] * 3
 
 
 def test_the_training_sample_is_bounded_and_independent_of_partitioning(spark):
