@@ -140,12 +140,13 @@ class SentenceSpans:
 
 
 def _mark_repeats(spans: pa.Table) -> pa.Table:
-    """Mark all but the first occurrence of each span as seen ``again``, and drop mere copies of that first row."""
+    """Mark all but the first occurrence of each span as seen ``again``. Repeated rows of a document count once."""
     spans = spans.sort_by([(name, "ascending") for name in ("hash", "doc_id", "key", "start")])
     hashes, keys, starts = (spans[name].to_numpy() for name in ("hash", "key", "start"))
     first = np.searchsorted(hashes, hashes)
     again = (keys != keys[first]) | (starts != starts[first])
-    return spans.append_column("again", pa.array(again)).filter(again | (first == np.arange(len(first))))
+    distinct = (first == np.arange(len(first))) | (keys != np.roll(keys, 1)) | (starts != np.roll(starts, 1))
+    return spans.append_column("again", pa.array(again)).filter(distinct)
 
 
 def _sentence_bounds(words: arrays.Words) -> np.ndarray:

@@ -63,9 +63,9 @@ def test_a_passage_without_whole_sentences_is_cut_out_of_the_middle_of_one(spark
 
 def test_copies_become_empty_and_odd_ids_have_their_rank(spark):
     text = prose("copied", 40)
-    rows = [(None, text), (5, text), (3, text), (3, text), (4, None), (6, "")]
+    rows = [(None, text), (5, text), (5, text), (3, text), (3, text), (4, None), (6, "")]
     result = SentenceSpans().remove_repeats(with_ids(spark, rows)).select("doc_id", "text")
-    assert rows_of(result) == [(None, ""), (3, text), (3, text), (4, None), (5, ""), (6, "")]
+    assert rows_of(result) == [(None, ""), (3, text), (3, text), (4, None), (5, ""), (5, ""), (6, "")]
 
 
 def test_a_passage_in_most_documents_stays_once(spark):
