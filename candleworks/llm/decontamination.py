@@ -9,6 +9,10 @@
 
 Searching needs no shuffle, so copies and frequent passages cause no skew. The benchmark is measured
 and broadcast; a large one is searched for in parts, one after another.
+
+Each row is judged by its whole text, whatever its id, so repeated rows get equal results. Other columns
+are left out of the report and handed on by the filter. Without documents there are no rows, and without
+items no leaks.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@
 Training counts the n-grams of all labelled texts in one pass. The model is a matrix of log
 probabilities, languages by hash buckets, whose size does not depend on the corpus. It is broadcast,
 and each slice of texts is scored as a sparse count matrix times that matrix, without a shuffle.
+
+Each text is scored whole and by itself, so repeated rows get equal results and no other column matters.
+A null or empty text is undetermined, and so is every text if the training table is empty.
 """
 
 from __future__ import annotations

@@ -4,6 +4,10 @@ One pass counts in how many documents each licence word occurs. The rarest words
 become its *anchors*, and the index lists the templates and positions of every anchor. In a second
 pass, each anchor in a document votes for the place where its template would begin. Only where
 enough anchors agree are the wording and the key phrases verified. No text is shuffled.
+
+Texts are scanned whole, and a null or empty one has no words. Every row is reported, also one with a
+null or repeated id; other columns are left out, and an empty table stays empty. Of equally rare words,
+a template's earlier ones become its anchors.
 """
 
 from __future__ import annotations

@@ -12,6 +12,9 @@ A piece longer than half a sequence opens one, and leaves a *gap*. The other pie
 A range fills a gap until none of its pieces fits, which at least halves it, so few steps are
 needed. The result is within a few sequences of sequential best-fit decreasing. Only sizes and
 row numbers take part in the steps, and every step is checkpointed.
+
+Columns other than ``length`` are handed on whatever they hold, and an empty table stays empty. See
+``tokens.token_pieces`` for what becomes of null, empty and very long texts.
 """
 
 from __future__ import annotations

@@ -2,6 +2,9 @@
 
 The statistics know no vocabulary, so one model serves all languages. The trees are fitted on a
 bounded sample of labelled documents and then score every document where it lies, without a shuffle.
+
+A score depends on the text alone, however long, so repeated rows get equal scores and other columns,
+null or not, are just handed on. A null text counts as empty, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -2,6 +2,10 @@
 
 Patterns find the secrets whose form is known. Any other long token is one if the character Markov
 models take it for random rather than for an identifier.
+
+Each text is scanned whole and by itself, whatever its id, so repeated rows get equal results. A null or
+empty text has no secrets. Other columns are left out of the report and handed on by the redaction, and
+an empty table stays empty.
 """
 
 from __future__ import annotations

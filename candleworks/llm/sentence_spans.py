@@ -5,6 +5,9 @@ The first occurrence of a span stays; the sentences of all later ones are cut ou
 
 Only hashes and positions are compared. An occurrence that is not the first in its own task cannot be
 the first of all, so each task enters one occurrence per span, however frequent the span is.
+
+Texts are read whole, and one too short for a span, or empty, is never changed. Every row is reported,
+other columns are left out, and an empty table stays empty.
 """
 
 from __future__ import annotations

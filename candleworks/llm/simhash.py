@@ -11,6 +11,9 @@
 
 The search is exact: no link is lost, whatever the sizes. A group's rows are never gathered. Its least
 id is aggregated map-side and joined back, and adaptive execution splits that join for a huge group.
+
+Texts are read whole. Repeated rows share a group, and a group whose ids are all null has a null id.
+Other columns are left out of the report and handed on by the filter, and an empty table stays empty.
 """
 
 from __future__ import annotations

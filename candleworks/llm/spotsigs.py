@@ -4,6 +4,10 @@ A *spot signature* is a common word together with the chain of content words tha
 words abound in prose and are rare in menus and advertisements, so the set of signatures describes a
 page's real content. Sets are compared by Jaccard similarity, which cannot exceed the ratio of their
 sizes. So they are partitioned by size, and only sets of the same or of neighbouring partitions meet.
+
+Texts are read whole, and a null or empty one has the empty set. Every row is reported, also one with a
+null or repeated id, and equal texts always share a class. Other columns are left out, and an empty
+table stays empty.
 """
 
 from __future__ import annotations

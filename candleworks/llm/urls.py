@@ -6,6 +6,9 @@ domain's, each by a beta-binomial prior whose strength is estimated from the dat
 only if even a lower bound on its posterior rate is too high.
 
 Pages are counted map-side, and every join is a measured lookup, so no host or suffix is a hot key.
+
+Every page gets a verdict, also one with a null or repeated id, and addresses and pages are read whole.
+Other columns are left out, and an empty table stays empty. Without outcomes, only rules block.
 """
 
 from __future__ import annotations
