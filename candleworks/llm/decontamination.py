@@ -179,17 +179,21 @@ class _Index:
         """Cosine, overlap and whether the answer is there, for the best of the hits that is a leak."""
         settings, best = self._settings, None
         margin = max(len(item.terms) - settings.block_words // 2, 0)
+        needed = min(math.floor(settings.paraphrase_overlap * len(item.terms)), settings.excerpt_words)
         for first_word, cosine in sorted(hits, key=lambda hit: -hit[1]):
             nearby = text[max(first_word - margin, 0) : first_word + 2 * settings.block_words + margin].tolist()
+            present = set(nearby)
+            # The words that are there in any order bound the subsequence, and are much quicker to count.
+            if sum(map(present.__contains__, item.terms)) < needed:
+                continue
             shared = common_subsequence(item.terms, nearby)
             overlap = shared / len(item.terms)
-            hopeless = overlap < settings.paraphrase_overlap and shared < settings.excerpt_words
-            if hopeless or (best and overlap <= best[1]):
+            if shared < needed or (best and overlap <= best[1]):
                 continue
-            answered = self._mostly_present(item.answer, nearby)
+            answered = self._mostly_present(item.answer, present)
             if (
                 overlap >= settings.copy_overlap
-                or (overlap >= settings.paraphrase_overlap and answered and self._mostly_present(item.terms, nearby))
+                or (overlap >= settings.paraphrase_overlap and answered and self._mostly_present(item.terms, present))
                 or not _runs(item.terms, settings.excerpt_words).isdisjoint(_runs(nearby, settings.excerpt_words))
             ):
                 best = min(cosine, 1.0), overlap, answered
@@ -197,8 +201,8 @@ class _Index:
                     break
         return best
 
-    def _mostly_present(self, terms: list[int], nearby: list[int]) -> bool:
-        weights, present = self._space.idf[columns_of(np.array(terms), self._width)], set(nearby)
+    def _mostly_present(self, terms: list[int], present: set[int]) -> bool:
+        weights = self._space.idf[columns_of(np.array(terms), self._width)]
         found = weights[[term in present for term in terms]]
         return bool(found.sum() >= self._settings.min_weight_share * weights.sum())
 
