@@ -1,14 +1,17 @@
 """Finding benchmark items in documents, word for word or reworded.
 
 1. Documents and items are cut into overlapping passages, which are weighted by TF-IDF and placed in
-   a latent space fitted to all of them. Only the benchmark's words count as terms: no other word
-   can pass the checks below, and this keeps the space's size independent of the corpus.
+   a latent space fitted to all of them. Each group of a few hundred items has its own space, in which
+   only its words count as terms. So a larger benchmark neither crowds a space nor gives more weight
+   to the words around a leak, and the space's size is independent of the corpus.
 2. Every passage of every document is compared with the items' passages by cosine, block by block.
+   Excerpts, and whole items shorter than an excerpt, are also looked up by hash, so a word-for-word
+   leak is a hit whatever its cosine.
 3. Around each hit, the item is aligned with the document by longest common subsequence. A close
    copy is a leak by itself; a loose one is if the item's answer is there too.
 
 Searching needs no shuffle, so copies and frequent passages cause no skew. The benchmark is measured
-and broadcast; a large one is searched for in parts, one after another.
+and broadcast; a large one is searched for in parts, one after another. The work grows with the number of groups.
 
 Each row is judged by its whole text, whatever its id, so repeated rows get equal results. Other columns
 are left out of the report and handed on by the filter. Without documents there are no rows, and without
@@ -49,10 +52,12 @@ class LeakSettings:
     block_words: int = 16
     """Passages have twice as many words, and start this many apart."""
     rank: int = 128
+    group_passages: int = 512
+    """About how many passages of items share a latent space. An item is never divided."""
     corpus_passes: int = 1
     """Passes of the randomised SVD; each one beyond the first is a power iteration."""
     max_columns: int = 1 << 15
-    """A benchmark with more distinct words than this folds several into one column of the TF-IDF matrix."""
+    """A group with more distinct words than this folds several into one column of the TF-IDF matrix."""
     min_cosine: float = 0.4
     min_reach: float = 0.25
     """How far a candidate must extend along the item's passage; one shared rare word gives the right direction only."""
@@ -117,63 +122,123 @@ class _Vocabulary:
         return arrays.split_words(plain, arrays.ASCII_NON_ALPHANUMERIC)
 
 
+class _Excerpts:
+    """The hashes of all runs of so many words in some items. A shorter item is one run."""
+
+    def __init__(self, items: Sequence[np.ndarray], excerpt_words: int):
+        terms, sizes = np.concatenate(items), np.array([*map(len, items)])
+        lengths = np.minimum(sizes, excerpt_words)
+        item, word = arrays.owners(sizes - lengths + 1), arrays.ranks(sizes - lengths + 1)
+        starts = arrays.offsets(sizes)[item] + word
+        self._by_length = {}
+        for length in np.unique(lengths).tolist():
+            own = lengths[item] == length
+            runs = pd.DataFrame({"hash": _hash_terms(terms, starts[own], length), "item": item[own], "word": word[own]})
+            runs = runs.drop_duplicates(["hash", "item"]).sort_values("hash")
+            is_opener = np.bincount(terms[starts[own]], minlength=terms.max() + 1) > 0
+            self._by_length[length] = is_opener, *(runs[name].to_numpy() for name in runs)
+
+    def find(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Text, word in it, item and word in it at which equal runs begin, for one length at a time."""
+        terms, bounds = np.concatenate(texts), arrays.offsets([*map(len, texts)])
+        # Only a stretch of the items' own words can hold a run.
+        edges = np.concatenate([[-1], np.flatnonzero(terms == 0), [len(terms)]])
+        gaps = np.diff(edges)
+        for length, (is_opener, hashes, items, words) in self._by_length.items():
+            wide = np.flatnonzero(gaps > length)
+            starts = np.repeat(edges[wide] + 1, gaps[wide] - length) + arrays.ranks(gaps[wide] - length)
+            starts = starts[is_opener[terms[starts]]]
+            text = np.searchsorted(bounds, starts, "right") - 1
+            sought = _hash_terms(terms, starts, length)
+            first, stop = (np.searchsorted(hashes, sought, side) for side in ("left", "right"))
+            counts = np.where(starts + length <= bounds[text + 1], stop - first, 0)
+            run = np.repeat(first, counts) + arrays.ranks(counts)
+            yield np.repeat(text, counts), np.repeat(starts - bounds[text], counts), items[run], words[run]
+
+
 class _Index:
     """Some items' ids, whole texts and answers, prepared for searching the given documents."""
 
     def __init__(self, documents: DataFrame, items: pa.Table, settings: LeakSettings):
-        self._settings = settings
         ids, texts, answers = (column.combine_chunks() for column in items.columns)
         self._vocabulary = vocabulary = _Vocabulary.of(texts)
-        self._items = [
+        worded = [
             _Item(item_id, terms.tolist(), (answer if len(answer) else terms[-settings.answer_words :]).tolist())
             for item_id, terms, answer in zip(ids.to_pylist(), vocabulary.encode(texts), vocabulary.encode(answers))
             if len(terms)
         ]
-        self._width = min(len(vocabulary.hashes) + 1, settings.max_columns)
-        passages = self._passages([np.array(item.terms) for item in self._items])
-        self._space = self._fit(documents, passages)
-        self._passage_items = passages.owner
-        self._directions, self._lengths = _directions_and_lengths(passages.times(self._space.projection))
-
-    def leaks(self, text: Column) -> Column:
-        """The items that a text gives away."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
-        return map_texts(text, lambda texts: shared.value._find_leaks(texts), _LEAKS)
-
-    def _fit(self, documents: DataFrame, passages: Passages) -> LatentSpace:
-        vocabulary, settings = self._vocabulary, self._settings
 
         def encode(texts: pa.Array) -> pa.Array:
             return pa.array([terms.tobytes() for terms in vocabulary.encode(texts)], pa.binary())
 
         corpus = materialize(documents.select(map_texts(F.col("text"), encode, "binary").alias("terms")))
-        return fit_latent_space(corpus, passages, self._width, settings.rank, settings.corpus_passes)
+        self._groups = [_Group(corpus, len(vocabulary.hashes), group, settings) for group in _groups(worded, settings)]
 
-    def _passages(self, texts: Sequence[np.ndarray]) -> Passages:
-        return Passages(texts, self._settings.block_words, self._width)
+    def leaks(self, text: Column) -> Column:
+        """The items that a text gives away."""
+        shared = SparkSession.active().sparkContext.broadcast(self)
+        return map_texts(text, lambda texts: shared.value._find_leaks(texts), _LEAKS)
 
     def _find_leaks(self, texts: pa.Array) -> pa.Array:
         encoded = self._vocabulary.encode(texts)
         leaks = [[] for _ in encoded]
+        for group in self._groups:
+            for text, leak in group.leaks(encoded):
+                leaks[text].append(leak)
+        return pa.array(leaks, pa.list_(_LEAK))
+
+
+class _Group:
+    """Items that share a latent space. Their words are numbered anew from 1, and all others become 0."""
+
+    def __init__(self, corpus: DataFrame, known_words: int, items: Sequence[_Item], settings: LeakSettings):
+        self._settings = settings
+        own = np.unique(np.concatenate([item.terms for item in items]))
+        self._renumbering = numbers = np.zeros(known_words + 1, TERM_TYPE)
+        numbers[own] = np.arange(1, len(own) + 1)
+        texts = [numbers[item.terms] for item in items]
+        self._items = [
+            _Item(item.item_id, terms.tolist(), numbers[item.answer].tolist()) for item, terms in zip(items, texts)
+        ]
+        self._excerpts = _Excerpts(texts, settings.excerpt_words)
+        self._width = min(len(own) + 1, settings.max_columns)
+        self._item_passages = passages = self._passages(texts)
+        self._space = fit_latent_space(
+            corpus, passages, self._width, settings.rank, settings.corpus_passes, renumbering=numbers
+        )
+        self._directions, self._lengths = _directions_and_lengths(passages.times(self._space.projection))
+
+    def leaks(self, encoded: Sequence[np.ndarray]) -> Iterator[tuple[int, tuple]]:
+        """Each leak of these items, after the number of its text."""
+        encoded = [*map(self._renumbering.take, encoded)]
         for (text, number), hits in groupby(sorted(self._candidates(encoded)), lambda hit: hit[:2]):
             item = self._items[number]
             if leak := self._verify(item, encoded[text], [hit[2:] for hit in hits]):
-                leaks[text].append((item.item_id, *leak))
-        return pa.array(leaks, pa.list_(_LEAK))
+                yield text, (item.item_id, *leak)
+
+    def _passages(self, texts: Sequence[np.ndarray]) -> Passages:
+        return Passages(texts, self._settings.block_words, self._width)
 
     def _candidates(self, encoded: Sequence[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
-        """Text, item, first word and cosine of each passage that resembles one of an item's."""
-        passages = self._passages(encoded)
+        """Text, item, first word and cosine of each passage that resembles or quotes one of an item's."""
+        passages, count = self._passages(encoded), len(self._directions)
         directions, lengths = _directions_and_lengths(passages.times(self._space.projection))
-        step = max(1, _COSINES_PER_BLOCK // max(len(self._directions), 1))
+        quotes = [
+            passages.at(text, word) * count + self._item_passages.at(item, item_word)
+            for text, word, item, item_word in self._excerpts.find(encoded)
+        ]
+        quoted = np.unique(np.concatenate(quotes))
+        step = max(1, _COSINES_PER_BLOCK // count)
         for first in range(0, len(directions), step):
-            cosines = directions[first : first + step] @ self._directions.T
+            cosines = (directions[first : first + step] @ self._directions.T).ravel()
             cells = np.flatnonzero(cosines >= self._settings.min_cosine)
-            row, sought = np.divmod(cells, len(self._directions))
-            row, cosine = row + first, cosines.ravel()[cells]
-            far = cosine * lengths[row] >= self._settings.min_reach * self._lengths[sought]
-            columns = passages.owner[row], self._passage_items[sought], passages.first_word[row], cosine
-            yield from zip(*(column[far].tolist() for column in columns))
+            row, sought = np.divmod(cells + first * count, count)
+            far = cosines[cells] * lengths[row] >= self._settings.min_reach * self._lengths[sought]
+            start, stop = np.searchsorted(quoted, [first * count, (first + step) * count])
+            cells = np.union1d(cells[far], quoted[start:stop] - first * count)
+            row, sought = np.divmod(cells + first * count, count)
+            columns = passages.owner[row], self._item_passages.owner[sought], passages.first_word[row], cosines[cells]
+            yield from zip(*(column.tolist() for column in columns))
 
     def _verify(self, item: _Item, text: np.ndarray, hits: list[tuple[int, float]]) -> tuple[float, float, bool] | None:
         """Cosine, overlap and whether the answer is there, for the best of the hits that is a leak."""
@@ -228,6 +293,28 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
         yield fetched.sort_by([(name, "ascending") for name in items.columns])
 
 
+def _groups(items: Sequence[_Item], settings: LeakSettings) -> Iterator[list[_Item]]:
+    """Consecutive runs of items with at most ``group_passages`` passages, or of one item that has more."""
+    group, size = [], 0
+    for item in items:
+        passages = max(math.ceil(len(item.terms) / settings.block_words) - 1, 1)
+        if group and size + passages > settings.group_passages:
+            yield group
+            group, size = [], 0
+        group.append(item)
+        size += passages
+    if group:
+        yield group
+
+
+def _hash_terms(terms: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The hash of so many terms from each start. Going word by word keeps overlapping runs from filling memory."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for skip in range(length):
+        hashes = arrays.mix(hashes + terms[starts + skip])
+    return hashes
+
+
 def _directions_and_lengths(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     vectors *= 1 / np.maximum(lengths, 1e-12)[:, None]

@@ -41,6 +41,11 @@ class Passages:
         self.owner = owners(counts - 1)
         self.first_word = ranks(counts - 1) * block_words
 
+    def at(self, texts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The number of the last passage that holds each of these words of these texts."""
+        first, stop = (np.searchsorted(self.owner, texts, side) for side in ("left", "right"))
+        return np.minimum(first + words // self.blocks.shape[1], stop - 1)
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The passages' term counts times a matrix with a row per term."""
         sums = _sum_rows(matrix, self.blocks)
@@ -74,25 +79,36 @@ class LatentSpace:
 
 
 def fit_latent_space(
-    corpus: DataFrame, focus: Passages, width: int, rank: int, corpus_passes: int, seed: int = 0
+    corpus: DataFrame,
+    focus: Passages,
+    width: int,
+    rank: int,
+    corpus_passes: int,
+    seed: int = 0,
+    renumbering: np.ndarray | None = None,
 ) -> LatentSpace:
     """Decompose all passages of ``corpus.terms`` together with the ``focus`` passages.
 
     The focus passages are the ones to be searched for. Together they weigh as much as the whole
     corpus, so that the space tells them apart however large the corpus is. Document frequencies are
-    counted over all rows of the corpus.
+    counted over all rows of the corpus. If the corpus numbers its terms differently from the focus,
+    ``renumbering`` has the focus's number for each of them.
     """
     block_words = focus.blocks.shape[1]
 
+    def terms_of(encoded: bytes | pa.Buffer) -> np.ndarray:
+        terms = np.frombuffer(encoded, TERM_TYPE)
+        return terms if renumbering is None else renumbering.take(terms)
+
     def passages_of(batch: pa.RecordBatch) -> Iterator[Passages]:
         for part in slices(batch["terms"]):
             encoded = batch["terms"][part].to_numpy(zero_copy_only=False)
-            yield Passages([np.frombuffer(terms, TERM_TYPE) for terms in encoded], block_words, width)
+            yield Passages([*map(terms_of, encoded)], block_words, width)
 
     def add_frequencies(total: np.ndarray, batch: pa.RecordBatch) -> None:
         total[width] += batch.num_rows
         for terms in batch["terms"]:
-            total[columns_of(np.frombuffer(terms.as_buffer(), TERM_TYPE), width)] += 1
+            total[columns_of(terms_of(terms.as_buffer()), width)] += 1
 
     *frequencies, documents = sum_over_tasks(corpus, add_frequencies, width + 1)
     idf = np.log((documents + 2) / (np.array(frequencies) + 0.5)).astype(np.float32)

@@ -107,6 +107,28 @@ def test_a_benchmark_with_more_words_than_columns_is_still_found(spark):
     assert leaked_items(spark, texts, benchmark(spark), max_columns=512) == [[at] for at in range(len(ITEMS))]
 
 
+def test_word_for_word_leaks_are_found_whatever_their_cosine(spark):
+    items = [*ITEMS, words("short", 5), words("longer", 12), ITEMS[0][:16] + words("twin", 20)]
+    excerpts = [planted(at, item[3:16]) for at, item in enumerate(ITEMS)]
+    whole = [" ".join(items[60]), planted(0, items[61])]
+    # The last two texts would hold an excerpt only if they were read as one.
+    too_short = [" ".join(part) for part in (ITEMS[29][:12], ITEMS[28][:7], ITEMS[28][7:14])]
+    corpus = documents(spark, excerpts + whole + too_short, partitions=1).sortWithinPartitions("doc_id")
+    report = find_leaks(corpus, benchmark(spark, items), LeakSettings(min_cosine=2))
+    found = [[leak["item_id"] for leak in leaks] for leaks in by_id(report, "leaks")]
+    assert found == [[0, 62], *([at] for at in range(1, 62)), [], [], []]
+
+
+def test_leaks_are_not_lost_among_thousands_of_items(spark):
+    items = [words(("many", at), 15 + at % 30) for at in range(2000)]
+    chosen = range(0, 2000, 13)
+    quoted = [planted(at % 32, items[at][1:14]) for at in chosen]
+    changed = [planted(at % 32, reworded(items[at], at)) for at in chosen]
+    found = leaked_items(spark, quoted + changed, benchmark(spark, items))
+    assert found[: len(chosen)] == [[at] for at in chosen]
+    assert sum(leaks == [at] for at, leaks in zip(chosen, found[len(chosen) :])) >= 0.98 * len(chosen)
+
+
 def test_odd_items(spark):
     text = " ".join(ITEMS[0])
     rows = [(1, text), (1, text), (None, text), (2, None), (3, "..."), (4, "")]
