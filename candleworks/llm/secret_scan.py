@@ -34,11 +34,17 @@ _OfText = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A token of ``min_length`` or more characters is random if the model scores it above ``min_score``."""
+    """A token of ``min_length`` or more characters is random if the model scores it above ``min_score``.
+
+    The score is a mean, which a few odd steps can carry in a short token such as a timestamp. So below
+    ``long_length`` characters, the sum of the log likelihood ratios must also exceed ``min_evidence``.
+    """
 
     model: RandomnessModel
-    min_length: int = 20
+    min_length: int = 12
     min_score: float = 0.3
+    long_length: int = 20
+    min_evidence: float = 10.0
 
     def spans(self, text: Column) -> Column:
         """All secrets as ``kind``, ``start`` and ``end``, in code points from 0 with the end excluded.
@@ -84,7 +90,9 @@ class SecretScanner:
             return F.when(F.length(value) >= _MIN_ASSIGNED, value)
 
         def random(token: Column) -> Column:
-            return F.when(self.model.score(token) > self.min_score, token)
+            size = F.length(token)
+            if_short = F.when(size < self.long_length, self.min_evidence / F.greatest(size - 1, F.lit(1)))
+            return F.when(self.model.score(token) > F.greatest(if_short, F.lit(self.min_score)), token)
 
         finders: list[tuple[str, _OfText]] = [
             (_ASSIGNMENT, assigned),

@@ -80,6 +80,21 @@ def test_random_keys_are_told_from_identifiers(spark, scanner):
     assert sum(("random", 4, 36) in spans for spans in found) >= 0.97 * len(keys)
 
 
+@pytest.mark.parametrize("length", [12, 16, 19])
+def test_short_random_keys_are_found(spark, scanner, length):
+    draw = random.Random(length)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=length)) for _ in range(300)]
+    found = scanned(spark, scanner, [f"Bearer {key}" for key in keys])
+    assert found.count([("random", 7, 7 + length)]) >= 0.9 * len(keys)
+
+
+def test_a_short_key_is_redacted_but_short_names_and_times_are_not(spark, scanner):
+    plain = "getElementById XMLHttpRequest MAX_BUFFER_SIZE x86_64-linux-gnu acknowledgement 2024-01-15T10:30:00"
+    # The key is made up for the test.
+    redacted = scanner.redact_documents(documents(spark, [f"pwd=q7Zk2VxR9mWb4JtY {plain}"]))
+    assert by_id(redacted, "text") == [f"pwd=[REDACTED] {plain}"]
+
+
 def test_the_score_is_the_mean_log_ratio_of_the_steps(spark):
     rows = [("ab" * 500, True), ("aa" * 500, False), (None, True), ("ba" * 500, None), ("a é", True)]
     model = train_randomness_model(frame(spark, "sample string, is_random boolean", rows))
