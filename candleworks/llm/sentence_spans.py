@@ -6,7 +6,7 @@ The first occurrence of a span stays; the sentences of all later ones are cut ou
 Only hashes and positions are compared. An occurrence that is not the first in its own task cannot be
 the first of all, so each task enters one occurrence per span, however frequent the span is.
 
-Texts are read whole, and one too short for a span, or empty, is never changed. Every row is reported,
+Texts are read whole, and one without words is never changed. Every row is reported,
 other columns are left out, and an empty table stays empty.
 """
 
@@ -38,7 +38,8 @@ class SentenceSpans:
     A sentence ends at a line break, or at white space after ``.``, ``!`` or ``?`` and maybe a closing
     quote or bracket. A span has ``sentences`` sentences. It takes more until it has ``min_words``
     words, because short phrases recur by chance, and fewer once it has ``enough_words``. One span
-    starts and one ends at every sentence where the text allows it.
+    starts and one ends at every sentence where the text allows it. A text of fewer than ``enough_words``
+    may hold none, so it is also a span as a whole, which matches its copies but no part of a longer text.
 
     Run-on text can go for ``passage_words`` words without a whole span. There, runs of four fifths as
     many words stand in for spans. So no repeated passage of that length survives, even if it is
@@ -99,7 +100,8 @@ class SentenceSpans:
         first, stop = self._sentence_runs(bounds, owner)
         sentence_hashes = arrays.hash_runs(words.hashes, bounds[:-1], np.diff(bounds))
         whole = bounds[first], bounds[stop], arrays.hash_runs(sentence_hashes, first, stop - first)
-        first, stop, hashes = map(np.concatenate, zip(whole, self._stand_ins(words, *whole[:2])))
+        short = self._short_texts(words)
+        first, stop, hashes = map(np.concatenate, zip(whole, self._stand_ins(words, *whole[:2]), short))
 
         text = np.searchsorted(words.bounds, first, "right") - 1
         places = np.append(words.starts, len(words.data))
@@ -141,6 +143,13 @@ class SentenceSpans:
         lengths = np.full(len(starts), self.passage_words - slack)
         return starts, starts + lengths, arrays.hash_runs(words.hashes, starts, lengths)
 
+    def _short_texts(self, words: arrays.Words) -> tuple[np.ndarray, ...]:
+        """First word, end and hash of every text that has words, but fewer than ``enough_words``."""
+        lengths = np.diff(words.bounds)
+        short = np.flatnonzero((lengths > 0) & (lengths < self.enough_words))
+        starts, lengths = words.bounds[short], lengths[short]
+        return starts, starts + lengths, arrays.hash_runs(words.hashes, starts, lengths)
+
 
 def _mark_repeats(spans: pa.Table) -> pa.Table:
     """Mark all but the first occurrence of each span as seen ``again``. Repeated rows of a document count once."""

@@ -21,6 +21,9 @@ def test_later_occurrences_are_cut_as_in_one_sequential_pass(spark):
     seen, expected = set(), []
     for sentences in corpus:
         covered = set()
+        if len(sentences) < 3:
+            covered |= {0, 1} if tuple(sentences) in seen else set()
+            seen.add(tuple(sentences))
         for at in range(len(sentences) - 2):
             span = tuple(sentences[at : at + 3])
             covered |= {at, at + 1, at + 2} if span in seen else set()
@@ -68,6 +71,15 @@ def test_copies_become_empty_and_odd_ids_have_their_rank(spark):
     assert rows_of(result) == [(None, ""), (3, text), (3, text), (4, None), (5, ""), (5, ""), (6, "")]
 
 
+def test_later_copies_of_a_text_too_short_for_a_span_are_cut(spark):
+    short = ["Hello", prose("three", 11, sentence_words=4), prose("two", 18, sentence_words=9)]
+    copies = [text.upper().replace(" ", "\n") for text in short]
+    others = [f"{short[1]} More.", f"{prose('host', 24)} {short[1]}", " ", " "]
+    result = SentenceSpans().remove_repeats(documents(spark, short + copies + others))
+    assert [row[1:] for row in rows_of(result.where("doc_id BETWEEN 3 AND 5"))] == [("", 1, len(t)) for t in copies]
+    assert by_id(result, "text") == [*short, "", "", "", *others]
+
+
 def test_a_passage_in_most_documents_stays_once(spark):
     passage, own = prose("frequent", 24), [prose(at, 24) for at in range(6000)]
     found = cleaned(spark, [f"{passage} {text}" for text in own])
