@@ -103,7 +103,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has secrets; those found by pattern are also counted and digested."""
+    """Where each document has secrets; those found by pattern are also counted and digested.
+
+    A pattern's span is its whole match, so that of an assignment starts at the name.
+    """
     documents = read_table(spark, data_dir, "documents")
     scanner = SecretScanner(train_randomness_model(labelled_samples(documents)))
 
@@ -114,7 +117,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(entries, ",")
 
-    return scanner.scan(documents).select(
+    return scanner.scan(documents, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

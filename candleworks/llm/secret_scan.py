@@ -46,23 +46,24 @@ class SecretScanner:
     long_length: int = 20
     min_evidence: float = 10.0
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, whole_matches: bool = False) -> Column:
         """All secrets as ``kind``, ``start`` and ``end``, in code points from 0 with the end excluded.
 
         They are ordered by start, then by kind: assign, access, hex, random. Of an assignment, the value
-        is the secret. Spans of one kind never overlap, but those of different kinds may. A null text has none.
+        is the secret; with ``whole_matches``, its span starts at the name instead. Spans of one kind never
+        overlap, but those of different kinds may. A null text has none.
         """
         kinds = F.lit([*PATTERN_KINDS, RANDOM_KIND])
         return F.transform(
-            F.sort_array(self._locate(text, F.length)),
+            F.sort_array(self._locate(text, F.length, whole_matches)),
             lambda span: F.struct(
                 kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
             ),
         )
 
-    def scan(self, documents: DataFrame) -> DataFrame:
+    def scan(self, documents: DataFrame, whole_matches: bool = False) -> DataFrame:
         """For every row, ``doc_id`` and its ``spans``."""
-        return documents.select("doc_id", self.spans(F.col("text")).alias("spans"))
+        return documents.select("doc_id", self.spans(F.col("text"), whole_matches).alias("spans"))
 
     def redact(self, text: Column, marker: str = REDACTED) -> Column:
         """The text with each secret, or run of overlapping ones, replaced by the marker. Null stays null."""
@@ -81,13 +82,13 @@ class SecretScanner:
             changes["n_chars"] = F.when(F.col(name) != F.col("text"), F.length(name)).otherwise(F.col("n_chars"))
         return documents.withColumn(name, self.redact(F.col("text"))).withColumns(changes).drop(name)
 
-    def _locate(self, text: Column, length: _OfText) -> Column:
+    def _locate(self, text: Column, length: _OfText, whole_matches: bool = False) -> Column:
         """The secrets of all kinds, at positions in the unit that ``length`` counts."""
         text = F.coalesce(text, F.lit(""))
 
         def assigned(match: Column) -> Column:
             value = F.regexp_extract(match, _ASSIGNMENT, 1)
-            return F.when(F.length(value) >= _MIN_ASSIGNED, value)
+            return F.when(F.length(value) >= _MIN_ASSIGNED, match if whole_matches else value)
 
         def random(token: Column) -> Column:
             size = F.length(token)

@@ -38,11 +38,11 @@ def scanner(spark, sample_dir):
     return SecretScanner(train_randomness_model(labelled_samples(read_table(spark, sample_dir, "documents"))))
 
 
-def by_pattern(text):
+def by_pattern(text, whole_matches=False):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -118,9 +118,28 @@ def test_the_sample_corpus_is_scanned_as_by_a_plain_search(spark, sample_dir):
     rows = queries.secret_findings(spark, sample_dir).join(texts, "doc_id").collect()
     assert len(rows) == texts.count() and any(row.spans for row in rows)
     for row in rows:
-        spans = by_pattern(row.text)
+        spans = by_pattern(row.text, whole_matches=True)
         entries = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert [row.n_assign, row.n_access, row.n_hex] == counts
         assert row.base_sha256 == hashlib.sha256(",".join(entries).encode()).hexdigest()
         assert set(entries) <= set(row.spans.split(","))
+
+
+def test_findings_give_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        (None, 0, 0, 0, ""),
+        ("password = abcde", 0, 0, 0, ""),
+        ("token=abcdef", 1, 0, 0, "assign:0:12"),
+        ('😀é {"API_Key" : "abc.def"}', 1, 0, 0, "assign:5:24"),
+        ("my_secret='" + "f" * 24 + "'", 1, 0, 1, "assign:3:35,hex:11:35"),
+        ("passwd:AKIA" + "Q" * 16 + " token=abcdef", 2, 1, 0, "assign:0:27,access:7:27,assign:28:40"),
+        ("0" * 23 + "apikey=abcdef", 1, 0, 1, "hex:0:24,assign:23:36"),
+    ]
+    documents(spark, [text for text, *_ in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (_, *counts, listed) in zip(rows, cases, strict=True):
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("random:")) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
