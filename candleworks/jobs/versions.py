candle_versions: trace most candles in one shuffle

Symptom: Updating the version history shuffled about fifteen times the size of its input.
Evidence: Each run shuffled whole rows six times, as deduplication, comparison, numbering, closing, the last-seen join and the write each had their own keys; 1.08 million raw rows cost 653 MB of shuffle.
Fix: Shuffle ordinary candles once by symbol and date and run all steps on that one sort. Only very large candles, whose number is bounded, are still trimmed map-side and cut into slices. A stored version is no longer entered twice for the same batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1409 -> 685 s, shuffle 7.47 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.69 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 151 MB; at 6 GB of input CPU 4136 -> 2086 s, shuffle 45.58 -> 12.00 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 9.30 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 1291 -> 804 s, shuffle 7.00 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -6,13 +6,14 @@ new version if any of its measures differs from the delivery before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candleworks import schemas
+from candleworks.functions.core import all_of
 from candleworks.operators.columns import union_all
 from candleworks.operators.joins import lookup_join
-from candleworks.operators.ordering import SlicedOrder
+from candleworks.operators.ordering import SlicedOrder, split_by_group_size
 from candleworks.operators.ranking import deduplicate
 from candleworks.scratch import materialize
 from candleworks.sources.tables import Table
@@ -47,9 +48,10 @@ def update_versions(versions: Table, arrived: DataFrame, history: DataFrame, tok
 
     def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
         current = stored.where("to_batch_id IS NULL")
+        delivered_again = current.where("seen_batch_id > from_batch_id")
         known = [
             stored.select(*schemas.CANDLE_COLUMNS, F.col("from_batch_id").alias("batch_id")),
-            current.select(*schemas.CANDLE_COLUMNS, F.col("seen_batch_id").alias("batch_id")),
+            delivered_again.select(*schemas.CANDLE_COLUMNS, F.col("seen_batch_id").alias("batch_id")),
         ]
         oldest = new.groupBy(*_KEY).agg(F.min("batch_id").alias("batch_id"))
         late = materialize(oldest.join(current, _KEY).where("batch_id <= seen_batch_id").select(*_KEY))
@@ -68,16 +70,33 @@ def follow_raw(raw: Table, versions: Table) -> int:
 
 
 def trace_versions(rows: DataFrame) -> DataFrame:
-    """The ``VERSIONS`` that raw rows describe. A candle that every batch delivers is spread over many tasks."""
-    deliveries = materialize(deduplicate(rows, schemas.VERSION_KEY, [F.desc(name) for name in schemas.MEASURES]))
-    measures = F.struct(*schemas.MEASURES)
-    compared = SlicedOrder(deliveries, _KEY, ["batch_id"]).with_previous(deliveries, {"_before": measures})
-    starts = materialize(compared.where(~measures.eqNullSafe(F.col("_before"))).drop("_before"))
-    order = SlicedOrder(starts, _KEY, ["batch_id"])
+    """The ``VERSIONS`` that raw rows describe.
+
+    Most candles have few rows, and one shuffle by candle serves all their steps. A candle that every
+    batch delivers, or that has very many copies, is spread over many tasks.
+    """
+    small, large = split_by_group_size(materialize(rows), _KEY)
+    return union_all([_trace(small.repartition(*_KEY), small_groups=True), _trace(large, small_groups=False)])
+
+
+def _trace(rows: DataFrame, small_groups: bool) -> DataFrame:
+    def in_batch_order(df: DataFrame) -> tuple[DataFrame, SlicedOrder]:
+        # Cutting groups into slices reads the rows more than once.
+        df = df if small_groups else materialize(df)
+        return df, SlicedOrder(df, _KEY, ["batch_id"], small_groups=small_groups, unique_keys=True)
+
+    measures, greatest_first = F.struct(*schemas.MEASURES), [F.desc(name) for name in schemas.MEASURES]
+    deliveries, order = in_batch_order(deduplicate(rows, schemas.VERSION_KEY, greatest_first))
+    compared = order.with_previous(deliveries, {"_before": measures})
+    if small_groups:
+        compared = compared.withColumn("_seen", F.max("batch_id").over(Window.partitionBy(*_KEY)))
+    else:
+        # The number of large candles is bounded, whatever the size of the table.
+        seen = deliveries.groupBy(*_KEY).agg(F.max("batch_id").alias("_seen"))
+        compared = compared.join(F.broadcast(seen), _KEY, "left")
+    starts, order = in_batch_order(compared.where(~measures.eqNullSafe(F.col("_before"))).drop("_before"))
     numbered = order.with_next(order.with_position(starts, "version_number"), {"to_batch_id": "batch_id"})
 
-    # Joining on the last version's own batch keeps a candle's many versions from meeting in one task.
-    last_starts = starts.groupBy(*_KEY).agg(F.max("batch_id").alias("batch_id"))
-    seen = deliveries.groupBy(*_KEY).agg(F.max("batch_id").alias("seen_batch_id")).join(last_starts, _KEY)
-    closed = numbered.join(seen, list(schemas.VERSION_KEY), "left")
+    is_current = F.isnull("to_batch_id") & all_of(F.isnotnull(name) for name in schemas.VERSION_KEY)
+    closed = numbered.withColumn("seen_batch_id", F.when(is_current, F.col("_seen")))
     return closed.withColumnRenamed("batch_id", "from_batch_id").select(VERSIONS.names)

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.core import Expression, as_column
 from candleworks.operators.joins import null_safe_join
+from candleworks.scratch import materialize
 from candleworks.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -31,6 +32,9 @@ class SlicedOrder:
     The fences are drawn from ``df`` in one scan of the key columns. The methods accept any table
     that has the same keys, such as ``df`` after its repeated rows were collapsed. Rows with equal
     keys always share a slice, so collapse them first if there can be many.
+
+    ``small_groups`` need no fences: each is one slice, and all methods share one shuffle by group.
+    With ``unique_keys`` there are no ties to break, so they can also share one sort.
     """
 
     def __init__(
@@ -39,17 +43,23 @@ class SlicedOrder:
         group_by: Sequence[str],
         order_by: Sequence[Expression],
         rows_per_slice: int | None = None,
+        *,
+        small_groups: bool = False,
+        unique_keys: bool = False,
     ):
+        self._small_groups, self._unique_keys = small_groups, unique_keys
         self._group_by = list(group_by)
         self._order_by = [as_column(column) for column in order_by]
         parts = [*map(F.col, group_by), *self._order_by]
         self._key = F.struct(*[part.alias(f"part_{position}") for position, part in enumerate(parts)])
 
-        fences = _draw_fences(df.select(self._key.alias("key")), rows_per_slice or ROWS_PER_SLICE)
-        # Fetching the fences fixes them for all later stages; Arrow does so without converting any value.
-        fetched = fences.toArrow()
-        self.fence_count = len(fetched["fences"][0])
-        self._fences = df.sparkSession.createDataFrame(fetched, fences.schema).scalar()
+        self.fence_count = 0
+        if not small_groups:
+            fences = _draw_fences(df.select(self._key.alias("key")), rows_per_slice or ROWS_PER_SLICE)
+            # Fetching the fences fixes them for all later stages; Arrow does so without converting any value.
+            fetched = fences.toArrow()
+            self.fence_count = len(fetched["fences"][0])
+            self._fences = df.sparkSession.createDataFrame(fetched, fences.schema).scalar()
 
     def with_slice(self, df: DataFrame) -> DataFrame:
         """Add ``_slice``: the number of fences below the row's key, found by binary search."""
@@ -62,6 +72,9 @@ class SlicedOrder:
 
     def with_position(self, df: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, from 1: its rank in its slice plus the group's rows in earlier ones."""
+        if self._small_groups:
+            whole = Window.partitionBy(*self._group_by).orderBy(*self._order_by)
+            return df.withColumn(name, F.row_number().over(whole))
         sliced, cell = self.with_slice(df), [*self._group_by, SLICE]
         earlier = Window.partitionBy(*self._group_by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         sizes = sliced.groupBy(*cell).agg(F.count("*").alias("_rows"))
@@ -86,6 +99,12 @@ class SlicedOrder:
         shift: Callable[[Column], Column],
         speaking_copy: int,
     ) -> DataFrame:
+        values = {name: as_column(column) for name, column in columns.items()}
+        order_by = self._order_by if self._unique_keys else [*self._order_by, *values.values()]
+        if self._small_groups:
+            whole = Window.partitionBy(*self._group_by).orderBy(*order_by)
+            return df.withColumns({name: shift(value).over(whole) for name, value in values.items()})
+
         # A row on a fence ends one slice (copy 0) and also opens the next (copy 1). So each pair
         # of neighbours meets in some slice, and only the copy that sees the wanted one is kept.
         on_fence = F.get(self._fences, F.col(SLICE)).eqNullSafe(self._key)
@@ -95,8 +114,7 @@ class SlicedOrder:
             .withColumn("_copy", F.explode(F.when(F.col("_on_fence"), F.lit([0, 1])).otherwise(F.lit([0]))))
             .withColumn(SLICE, F.col(SLICE) + F.col("_copy"))
         )
-        values = {name: as_column(column) for name, column in columns.items()}
-        window = Window.partitionBy(*self._group_by, SLICE).orderBy(*self._order_by, *values.values())
+        window = Window.partitionBy(*self._group_by, SLICE).orderBy(*order_by)
         return (
             overlapping.withColumns({name: shift(value).over(window) for name, value in values.items()})
             .where(~F.col("_on_fence") | (F.col("_copy") == speaking_copy))
@@ -104,13 +122,30 @@ class SlicedOrder:
         )
 
 
+def split_by_group_size(df: DataFrame, group_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that fit into about one slice, and the rows of the larger groups.
+
+    The sizes are estimated from a sample, which only decides on which side a whole group goes. No
+    more groups can be large than a table has slices, so at most ``MAX_FENCES`` keys are broadcast.
+    """
+    drawn = df.select(*group_by).sample(min(1.0, DRAWS_PER_FENCE / ROWS_PER_SLICE), seed=0)
+    sizes = drawn.groupBy(*group_by).agg(F.count("*").alias("_draws")).where(F.col("_draws") > DRAWS_PER_FENCE)
+    largest = sizes.orderBy(F.desc("_draws")).limit(_max_slices(df.sparkSession))
+    large = F.broadcast(materialize(largest.drop("_draws")))
+    return null_safe_join(df, large, group_by, "anti"), null_safe_join(df, large, group_by, "semi")
+
+
+def _max_slices(spark: SparkSession) -> int:
+    return min(MAX_FENCES, SLICES_PER_PARTITION * shuffle_partitions(spark))
+
+
 def _draw_fences(keys: DataFrame, rows_per_slice: int) -> DataFrame:
     """One row with a sorted array of at most ``MAX_FENCES`` keys.
 
     Sampled keys compete for a fixed number of seats, which bounds the draw without counting the
     table first. Only every few of them become fences, which evens out the sizes of the slices.
     """
-    seats = DRAWS_PER_FENCE * min(MAX_FENCES, SLICES_PER_PARTITION * shuffle_partitions(keys.sparkSession))
+    seats = DRAWS_PER_FENCE * _max_slices(keys.sparkSession)
     drawn = (
         keys.sample(min(1.0, DRAWS_PER_FENCE / rows_per_slice), seed=0)
         .withColumn("ticket", F.xxhash64("key"))

@@ -11,6 +11,7 @@ from candleworks import schemas
 from candleworks.jobs import ingest, models, versions
 from candleworks.jobs.refresh import Warehouse
 from candleworks.jobs.repair import repair_warehouse
+from candleworks.operators import ordering
 from candleworks.sources.tables import Compaction, Table
 from tests.support import assert_rows, rows_of
 from tests.test_jobs import CLOSES, DEC, FEB, JAN, landed, responses
@@ -116,3 +117,33 @@ def test_versions_do_not_depend_on_the_order_of_arrival(spark, warehouse, tmp_pa
         warehouse.raw.append(landed(spark, *part))
         versions.follow_raw(warehouse.raw, table)
     assert_rows(table.read(), rows_of(versions.trace_versions(landed(spark, *rows).select(schemas.STAGING.names))))
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_small_and_large_candles_treat_nulls_and_copies_alike(spark, small_slices, copies):
+    rows = [("A", JAN, 1, None), ("A", JAN, 1, 2), (None, JAN, 1, 1), (None, JAN, 2, 2), ("B", None, 1, 1)]
+    rows += [("C", JAN, 1, None), ("C", JAN, None, 1), ("C", JAN, None, 2), ("C", JAN, 1, 2), ("C", JAN, 1, 3)]
+    traced = versions.trace_versions(models.stage(landed(spark, *rows * copies)))
+    assert_rows(
+        traced.select("symbol", *VERSION_COLUMNS, "seen_batch_id"),
+        [
+            ("A", 1, 1.0, None, None, None),
+            (None, 1, 1.0, 1, 2, None),
+            (None, 2, 2.0, 2, None, None),
+            ("B", 1, 1.0, 1, None, None),
+            ("C", 1, 1.0, None, 1, None),
+            ("C", 2, None, 1, 2, None),
+            ("C", 3, 1.0, 2, None, 3),
+        ],
+    )
+
+
+def test_no_rows_have_no_versions(spark):
+    assert_rows(versions.trace_versions(models.stage(landed(spark))), [])
+
+
+def test_many_batches_or_many_copies_make_a_candle_large(spark, small_slices):
+    rows = [*(("A", JAN, 1, batch) for batch in range(30)), *[(None, JAN, 1, 1)] * 30, *[("A", FEB, 1, 1)] * 2]
+    small, large = ordering.split_by_group_size(landed(spark, *rows), schemas.CANDLE_KEY)
+    assert_rows(small.groupBy(*schemas.CANDLE_KEY).count(), [("A", FEB, 2)])
+    assert_rows(large.groupBy(*schemas.CANDLE_KEY).count(), [("A", JAN, 30), (None, JAN, 30)])

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from candleworks.analytics.visuals import Slicer
-from candleworks.jobs import models
+from candleworks.jobs import models, versions
 from candleworks.plans.catalog import all_queries
 from candleworks.plans.common import read_candles
 from candleworks.quality.suite import suite_report
@@ -53,6 +53,12 @@ def test_versions_are_pruned_filtered_and_reduced_before_the_shuffle(spark, dirt
     assert "volume" not in plan
 
 
+def test_the_versions_of_small_candles_take_one_shuffle_and_one_sort(spark, dirty_dir):
+    plan = physical_plan(versions.trace_versions(models.stage(read_input(spark, dirty_dir, "raw_ohlcv"))))
+    small_candles = plan.partition("Scan ExistingRDD")[0]
+    assert (count_shuffles(small_candles), small_candles.count("Sort [")) == (1, 1)
+
+
 def test_a_payload_is_parsed_and_validated_once(spark, dirty_dir):
     assert physical_plan(QUERIES["ticker_ingest"](spark, dirty_dir)).count("from_json") == 1
     assert len(re.findall(r"RLIKE\(payload#\d+, \\A", physical_plan(QUERIES["kline_ingest"](spark, dirty_dir)))) == 1
