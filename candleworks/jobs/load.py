@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candleworks import schemas
@@ -12,6 +12,7 @@ from candleworks.jobs.batches import HistoryTable, folders_of
 from candleworks.operators.candles import with_event_date
 from candleworks.operators.joins import lookup_join
 from candleworks.quality.structure import has_columns
+from candleworks.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +44,18 @@ def load_from_raw(raw: HistoryTable, landing: HistoryTable) -> int:
     increments is loaded whole and once. Only the raw writes that bring something new are read.
     """
     state = raw.snapshot()
-    streamed_since = F.col("streamed_in") > int(landing.snapshot().progress.get(RAW_WRITER, 0))
-    index = raw.batches(state)
-    wanted = index.join(landing.batches(), "batch_id", "anti").unionByName(index.where(streamed_since))
-    rows = raw.read_folders(folders_of(state, wanted))
-    new = landing.without_stored_batches(rows.where("streamed_in IS NULL"))
-    if state.progress:
-        new = new.unionByName(rows.where(streamed_since))
-    loaded = landing.append(to_landing_columns(new), f"{RAW_WRITER}/{state.version}")
+    caught_up_with = int(landing.snapshot().progress.get(RAW_WRITER, 0))
+    streamed_since = F.col("streamed_in") > caught_up_with if state.progress else F.lit(False)
+    wanted, origins = _entries_to_load(raw.batches(state), landing.batches(), streamed_since)
+    loaded = 0
+    if origins:
+        rows = raw.read_folders(folders_of(state, wanted))
+        new = rows.where(streamed_since)
+        if origins != {"stream"}:
+            new = landing.without_stored_batches(rows.where("streamed_in IS NULL")).unionByName(new)
+        # The entries name the loaded batches, but only the rows can tell whether a mixed one brings any.
+        batches = None if "mixed" in origins else wanted.select("batch_id")
+        loaded = landing.append(to_landing_columns(new), f"{RAW_WRITER}/{state.version}", batches=batches)
     log.info("Loaded %d rows into %s", loaded, landing.path)
     return loaded
 
@@ -67,3 +72,21 @@ def load_into_catalog(source: DataFrame, table_name: str) -> int:
     rows.observe(loaded, F.count("*").alias("rows")).write.saveAsTable(table_name, mode="append")
     log.info("Loaded %d rows into %s", loaded.get["rows"], table_name)
     return loaded.get["rows"]
+
+
+def _entries_to_load(index: DataFrame, landed: DataFrame, streamed_since: Column) -> tuple[DataFrame, set[str]]:
+    """The entries of the raw index whose batch has not landed or was streamed since, and their origins.
+
+    An entry's rows come from a 'batch' job, or are a new increment of a 'stream' that still lies in
+    its own write. Any other entry, as after a compaction, may be 'mixed' from both.
+    """
+    has_landed = landed.alias("landed").where(F.col("landed.batch_id").eqNullSafe(F.col("raw.batch_id").outer()))
+    wanted = index.alias("raw").where(streamed_since | ~has_landed.exists())
+    origin = (
+        F.when(F.isnull("streamed_in"), "batch")
+        .when(streamed_since & (F.col("streamed_in") == F.col("version")), "stream")
+        .otherwise("mixed")
+    )
+    found = Observation()
+    entries = materialize(wanted.observe(found, F.collect_set(origin).alias("origins")))
+    return entries, set(found.get["origins"])

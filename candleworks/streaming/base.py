@@ -71,6 +71,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str, id_column: str, time_column: str):
         self._id = id_column
+        self._day = F.col(time_column).cast("date").alias(time_column)
         self._hour = F.coalesce(F.hour(time_column), F.lit(0))
         schema = schemas.struct(**{id_column: schemas.LONG}, seen_hour=schemas.INT)
         self._table = Table(spark, path, schema, {"seen_on": f"date({time_column})"}, sort_by=["seen_hour"])
@@ -78,8 +79,7 @@ class Ledger:
     def look_up(self, increment: DataFrame) -> DataFrame:
         """One row per message, with its ``copies`` in the increment and whether it ``is_new``."""
         rest = [F.any_value(name).alias(name) for name in increment.columns if name != self._id]
-        hours = increment.agg(F.collect_set(self._hour)).first()[0]
-        known = self._table.read_partitions_of(increment).where(F.col("seen_hour").isin(hours))
+        known = self._seen_in_hours_of(increment)
         return (
             increment.groupBy(self._id)
             .agg(F.count("*").alias("copies"), *rest)
@@ -91,3 +91,12 @@ class Ledger:
         """Enter looked-up messages. Do this last, so that a replay finds the same ones new."""
         self._table.append(messages.where("is_new").withColumn("seen_hour", self._hour), token)
         self._table.gather(MAX_WRITES_PER_PARTITION)
+
+    def _seen_in_hours_of(self, increment: DataFrame) -> DataFrame:
+        if not self._table.snapshot().folders:
+            return self._table.read()
+        # Every pass over an increment reads all its columns, so a single one finds both days and hours.
+        times = increment.select(self._day, self._hour.alias("seen_hour")).distinct()
+        fetched = times.toArrow()
+        same_days = self._table.read_partitions_of(self._table.spark.createDataFrame(fetched, times.schema))
+        return same_days.where(F.col("seen_hour").isin(fetched["seen_hour"].unique().to_pylist()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 from candleworks import schemas
 from candleworks.jobs import load, models
 from candleworks.sources.tables import Table
+from candleworks.streaming.base import Ledger
 from candleworks.streaming.monitoring import FeedSessions, QualityMonitor
 from candleworks.streaming.prices import DailyCandles, LatestPrices
 from candleworks.streaming.warehouse import CandleIngest, FactUpsert, WarehouseRefresh
 from tests.dirty_tables import epoch_ms, payload_candle
-from tests.support import arrow_table, assert_rows, frame
+from tests.support import arrow_table, assert_rows, frame, physical_plan
 
 DAY = dt.date(2025, 3, 9)
 MAX_RESTARTS = 5
@@ -102,6 +104,57 @@ def test_streams_and_batch_jobs_take_turns_on_one_warehouse(spark, tmp_path):
     assert_rows(warehouse.fact.read().select("symbol", "close"), [("A", 2.0), ("B1", 9.0), ("B2", 9.0)])
 
 
+def test_a_load_scans_new_rows_once_and_reads_none_back(spark, tmp_path, monkeypatch):
+    ingest = CandleIngest(spark, str(tmp_path))
+    raw, landing = ingest.warehouse.raw, ingest.warehouse.landing
+    for method in ("draft", "read_folders"):
+        monkeypatch.setattr(landing, method, Mock(wraps=getattr(landing, method)))
+    raw.append(frame(spark, schemas.HISTORY, [{"symbol": "A", "event_date": DAY, "batch_id": 7}]))
+    assert load.load_from_raw(raw, landing) == 1
+    ingest.absorb(frame(spark, schemas.CANDLE_RESPONSES, [response(1)]), "ingest/1")
+    assert [load.load_from_raw(raw, landing) for _ in range(2)] == [2, 0]
+    assert [physical_plan(call.args[0]).count("FileScan") for call in landing.draft.call_args_list] == [1, 1]
+    landing.read_folders.assert_not_called()
+    assert_rows(landing.batches(), [(7, None, 1), (1, None, 2)])
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_load_of_batch_and_streamed_rows_keeps_null_batches_and_copies(spark, tmp_path, compacted):
+    def history(*batches):
+        return frame(spark, schemas.HISTORY, [{"symbol": "A", "event_date": DAY, "batch_id": n} for n in batches])
+
+    ingest = CandleIngest(spark, str(tmp_path))
+    raw, landing = ingest.warehouse.raw, ingest.warehouse.landing
+    assert load.load_from_raw(raw, landing) == 0
+    raw.append(history(None, None, 1))
+    assert load.load_from_raw(raw, landing) == 3
+    raw.append(history(None, 1, 2, 2))
+    ingest.absorb(frame(spark, schemas.CANDLE_RESPONSES, [response(1)]), "ingest/1")
+    if compacted:
+        raw.compact()
+    assert [load.load_from_raw(raw, landing) for _ in range(2)] == [4, 0]
+    assert_rows(landing.read().groupBy("batch_id").count(), [(None, 2), (1, 3), (2, 2)])
+    assert_rows(landing.batches().select("batch_id"), zip([None, 1, 1, 2]))
+
+
+def test_the_ledger_finds_days_and_hours_in_one_pass(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(*rows):
+        source = spark.sparkContext.parallelize(rows, 1).map(lambda row: rows_read.add(1) or row)
+        return spark.createDataFrame(source, "id long, time timestamp_ntz")
+
+    ledger, first = Ledger(spark, str(tmp_path), "id", "time"), [(1, at(150)), (2, None)]
+    messages = ledger.look_up(counted(*first))
+    assert rows_read.value == 0
+    ledger.record(messages, "feed/0")
+    rows_read.value = 0
+    messages = ledger.look_up(counted(*first, (2, None), (3, at(1500))))
+    assert rows_read.value == 4
+    assert_rows(messages.select("id", "copies", "is_new"), [(1, 1, False), (2, 2, False), (3, 1, True)])
+    assert_rows(ledger.look_up(counted()), [])
+
+
 @pytest.mark.parametrize(("job_type", "state"), [(FeedSessions, "table"), (DailyCandles, "hours")])
 def test_one_message_rewrites_only_its_own_cell(spark, tmp_path, job_type, state):
     job = job_type(spark, str(tmp_path))
