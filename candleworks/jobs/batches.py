raw_compaction: split the history by load date once

Symptom: Each daily append scanned the whole history twice, so the cost grew with days times rows.
Evidence: For 1.08 million rows and twelve load dates the job read 31,775,482 rows. 24 of its 26 scans of the input only picked out one day's rows or batches.
Fix: List the batches of all days in one scan, and file the rows by load date in the shared folder, up to 31 dates per scan and without a sort or shuffle. The appends still run day by day, and each reads only its own files.
Effect: at 1 GB of input CPU 768 -> 654 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 3.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1892 -> 1648 s, shuffle 8.81 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 42.62 -> 17.87 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 796 -> 662 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 3.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks import schemas
 from candleworks.operators.joins import lookup_join
+from candleworks.scratch import materialize, scratch_folder
+from candleworks.session import setting
 from candleworks.sources.tables import Draft, Snapshot, Table, empty_frame
 
 # A stream adds a batch piece by piece. Its rows name their response and the version that added them.
@@ -24,6 +26,9 @@ RAW_LAYOUTS = {
 }
 # Jobs that append gather a partition once it is spread over this many writes.
 MAX_WRITES_PER_PARTITION = 16
+# Splitting a history keeps a file open for each day of a scan, and each file buffers one row group.
+DAYS_PER_SCAN = 31
+_SMALL_BUFFERS = {"parquet.block.size": 1024 * 1024, "parquet.page.size": 64 * 1024, "parquet.enable.dictionary": False}
 
 _INDEX_FOLDER = "_index/batches"
 _INDEX = schemas.struct(batch_id=schemas.LONG, streamed_in=schemas.INT, version=schemas.INT)
@@ -90,12 +95,37 @@ def landing_table(spark: SparkSession, path: str) -> HistoryTable:
     return HistoryTable(spark, path, schemas.HISTORY)
 
 
+def split_by_day(history: DataFrame, date: Column) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The rows and the batch list of each ``date``, oldest first, as ``HistoryTable.append`` takes them.
+
+    One scan lists the batches of all days, and one more files the rows of up to ``DAYS_PER_SCAN`` days
+    in the shared folder. So reading a day's rows opens no others. Every row must have a date.
+    """
+    dated, day_of_row = history.withColumn("split_day", date), F.col("split_day")
+    batches = materialize(_with_stream_columns(dated).select(day_of_row, "batch_id", "streamed_in").distinct())
+    days = sorted(day for (day,) in batches.select(day_of_row).distinct().collect())
+    for first in range(0, len(days), DAYS_PER_SCAN):
+        scanned = days[first : first + DAYS_PER_SCAN]
+        filed = _file_by_day(dated.where(day_of_row.isin(scanned)))
+        for day in scanned:
+            yield filed.where(day_of_row == day).drop("split_day"), batches.where(day_of_row == day).drop("split_day")
+
+
 def folders_of(state: Snapshot, entries: DataFrame) -> list[str]:
     """The folders of those writes that some entries of ``HistoryTable.batches`` point to."""
     wanted = {f"version={row.version}" for row in entries.select("version").distinct().collect()}
     return [folder for folder in state.folders if _version_folder(folder) in wanted]
 
 
+def _file_by_day(rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "days")
+    # Below this limit a task writes its rows as they come, instead of sorting all its input by day.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", DAYS_PER_SCAN + 1):
+        rows.write.options(**_SMALL_BUFFERS).parquet(folder, partitionBy="split_day")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _with_stream_columns(rows: DataFrame) -> DataFrame:
     absent = {name: F.lit(None).cast(kind) for name, kind in _STREAM_TYPES.items() if name not in rows.columns}
     return rows.withColumns(absent)

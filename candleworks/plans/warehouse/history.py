@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candleworks import schemas
 from candleworks.analytics.audits import drift
 from candleworks.functions.times import moment
-from candleworks.jobs.batches import raw_table
+from candleworks.jobs.batches import raw_table, split_by_day
 from candleworks.jobs.ingest import AUDIT_PIN
 from candleworks.jobs.versions import update_versions, versions_table
 from candleworks.plans.common import labelled
@@ -31,8 +31,8 @@ def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current and the pinned rows of a raw table that was filled day by day and then compacted."""
     history, load_date = read_input(spark, data_dir, "raw_ohlcv"), F.col("loaded_at").cast("date")
     raw = raw_table(spark, scratch_folder(spark, "raw"))
-    for (day,) in sorted(history.select(load_date).distinct().collect()):
-        raw.append(history.where(load_date == day), batches=history.where(load_date == day))
+    for rows, batches in split_by_day(history, load_date):
+        raw.append(rows, batches=batches)
         raw.pin(AUDIT_PIN)
     log.info("%s leaves %d folders unused", raw.compact(), len(raw.unused_folders()))
     raw.append(raw.without_stored_batches(history))

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from candleworks import schemas
-from candleworks.jobs import ingest, models, versions
+from candleworks.jobs import batches, ingest, models, versions
 from candleworks.jobs.refresh import Warehouse
 from candleworks.jobs.repair import repair_warehouse
 from candleworks.operators import ordering
+from candleworks.plans.warehouse import history
 from candleworks.sources.tables import Compaction, Table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, frame, rows_of
 from tests.test_jobs import CLOSES, DEC, FEB, JAN, landed, responses
 
 VERSION_COLUMNS = ("version_number", "close", "from_batch_id", "to_batch_id")
@@ -55,6 +58,32 @@ def test_compaction_keeps_rows_batches_and_the_pin(spark, warehouse, stop_before
     assert raw.append(raw.without_stored_batches(appends[0].union(appends[1]))) == 0
 
 
+def test_daily_appends_do_not_scan_the_history_again(spark, monkeypatch):
+    rows = [("A", JAN, *[None] * len(schemas.MEASURES), day, dt.datetime(2024, 2, day)) for day in (1, 2, 3)]
+    rows_read = spark.sparkContext.accumulator(0)
+    source = spark.sparkContext.parallelize(rows, 1).map(lambda row: rows_read.add(1) or row)
+    monkeypatch.setattr(history, "read_input", lambda *_: spark.createDataFrame(source, schemas.HISTORY))
+    assert_rows(history.raw_compaction(spark, "unused").groupBy("state").count(), [("audit_branch", 1), ("current", 3)])
+    # One scan lists the batches, one files the rows by day, and one offers them all again.
+    assert rows_read.value == 3 * len(rows)
+
+
+def test_splitting_by_day_keeps_nulls_copies_and_batches_that_span_days(spark, monkeypatch):
+    monkeypatch.setattr(batches, "DAYS_PER_SCAN", 2)
+    loads = [(3, "B", FEB, 2), (1, " a", dt.date(1, 1, 1), 1), (2, None, None, None), *[(2, "A", JAN, 1)] * 2]
+    rows = [
+        (symbol, date, *[None] * len(schemas.MEASURES), batch, dt.datetime(2024, 2, day, 23, 59))
+        for day, symbol, date, batch in loads
+    ]
+    load_date = F.col("loaded_at").cast("date")
+    days = batches.split_by_day(frame(spark, schemas.HISTORY, rows), load_date)
+    expected = [(rows[1:2], [1]), (rows[2:], [None, 1]), (rows[:1], [2])]
+    for (part, listed), (wanted_rows, wanted_batches) in zip(days, expected, strict=True):
+        assert_rows(part, wanted_rows)
+        assert_rows(listed.select("batch_id"), zip(wanted_batches))
+    assert list(batches.split_by_day(landed(spark), load_date)) == []
+
+
 def test_reading_one_day_lists_only_that_days_few_folders(spark, warehouse, monkeypatch):
     monkeypatch.setattr(ingest, "MAX_WRITES_PER_PARTITION", 3)
     for batch in range(1, 5):
